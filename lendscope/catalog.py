@@ -5,7 +5,7 @@ Each entry is a function of ``(spark, base_dir)`` returning a DataFrame.
 
 from __future__ import annotations
 
-from lendscope.plans import cleaning, lenders, market, metrics, quality
+from lendscope.plans import cleaning, lenders, market, metrics, prepare, quality
 
 JOBS = {
     # market size and share
@@ -56,4 +56,15 @@ JOBS = {
     "amount_population_stats": quality.amount_population_stats,
     "duplicate_loan_keys": quality.duplicate_loan_keys,
     "duplicate_institution_keys": quality.duplicate_institution_keys,
+    # preparation and export
+    "ingest_loan_records": prepare.ingest_loan_records,
+    "ingest_institutions": prepare.ingest_institutions,
+    "enrich_loans": prepare.enrich_loans,
+    "prepare_enriched_loans": prepare.prepare_enriched_loans,
+    "loan_size_deciles": prepare.loan_size_deciles,
+    "decile_edges": prepare.decile_edges,
+    "decile_mix_by_state": prepare.decile_mix_by_state,
+    "json_records": prepare.json_records,
+    "export_state_selection": prepare.export_state_selection,
+    "export_loans_json_by_state": prepare.export_loans_json_by_state,
 }
