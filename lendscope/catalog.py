@@ -5,7 +5,8 @@ Each entry is a function of ``(spark, base_dir)`` returning a DataFrame.
 
 from __future__ import annotations
 
-from lendscope.plans import cleaning, lenders, market, metrics, prepare, quality
+from lendscope.streaming import queries as streaming
+from lendscope.plans import approx, cleaning, filings, lenders, market, metrics, prepare, quality
 
 JOBS = {
     # market size and share
@@ -67,4 +68,20 @@ JOBS = {
     "json_records": prepare.json_records,
     "export_state_selection": prepare.export_state_selection,
     "export_loans_json_by_state": prepare.export_loans_json_by_state,
+    # filings
+    "apply_resubmissions": filings.apply_resubmissions,
+    "validate_filing_batches": filings.validate_filing_batches,
+    "late_filing_report": filings.late_filing_report,
+    "filing_summary": filings.filing_summary,
+    "incremental_batch_load": filings.incremental_batch_load,
+    # approximate versions for very large inputs
+    "approx_loan_size_deciles": approx.approx_loan_size_deciles,
+    "approx_amount_quartiles_by_state_year": approx.approx_amount_quartiles_by_state_year,
+    "approx_distinct_lenders_by_state": approx.approx_distinct_lenders_by_state,
+    "approx_median_income_by_state": approx.approx_median_income_by_state,
+    # streaming
+    "streaming_state_volume": streaming.streaming_state_volume,
+    "streaming_daily_arrivals": streaming.streaming_daily_arrivals,
+    "streaming_duplicate_keys": streaming.streaming_duplicate_keys,
+    "streaming_current_loans": streaming.streaming_current_loans,
 }
