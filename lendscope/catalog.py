@@ -57,6 +57,7 @@ JOBS = {
     "amount_population_stats": quality.amount_population_stats,
     "duplicate_loan_keys": quality.duplicate_loan_keys,
     "duplicate_institution_keys": quality.duplicate_institution_keys,
+    "recheck_quality_after_append": quality.recheck_quality_after_append,
     # preparation and export
     "ingest_loan_records": prepare.ingest_loan_records,
     "ingest_institutions": prepare.ingest_institutions,

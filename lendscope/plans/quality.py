@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import fill_then_parse
+from lendscope.functions.time import is_late
+from lendscope.operators.joins import bounded_broadcast, null_safe_on
 from lendscope.operators import outliers
 from lendscope.operators.duplicates import duplicate_keys
 from lendscope.operators.stats import population_stats_by, quartiles_by
@@ -57,6 +59,79 @@ def duplicate_institution_keys_df(panel: DataFrame) -> DataFrame:
     return duplicate_keys(panel, FILING_KEY)
 
 
+RECHECK_SCHEMA = ("check string, rows_before bigint, rows_after bigint, flagged_before bigint, "
+                  "flagged_after bigint, new_rows_flagged bigint, old_rows_newly_flagged bigint, "
+                  "old_rows_cleared bigint")
+
+_FLAG_RULES = {
+    "iqr_amount": outliers.iqr_flag_column,
+    "zscore_amount": outliers.zscore_flag_column,
+    "mad_amount": outliers.mad_flag_column,
+}
+
+
+def _outlier_changes(base: DataFrame, after: DataFrame, value: str) -> DataFrame:
+    """One row per outlier rule: flags over the old rows alone versus over the grown table."""
+    rows = []
+    tagged = after.select(value, "_new")
+    for name, rule in _FLAG_RULES.items():
+        old_flag = rule(base, value)
+        new_flag = rule(after, value)
+        flags = tagged.select("_new", F.coalesce(F.when(~F.col("_new"), old_flag), F.lit(False)).alias("o"),
+                              F.coalesce(new_flag, F.lit(False)).alias("n"))
+        rows.append(flags.agg(
+            F.lit(name).alias("check"),
+            F.count_if(~F.col("_new")).alias("rows_before"),
+            F.count(F.lit(1)).alias("rows_after"),
+            F.count_if(F.col("o")).alias("flagged_before"),
+            F.count_if(F.col("n")).alias("flagged_after"),
+            F.count_if(F.col("_new") & F.col("n")).alias("new_rows_flagged"),
+            F.count_if(~F.col("_new") & F.col("n") & ~F.col("o")).alias("old_rows_newly_flagged"),
+            F.count_if(~F.col("_new") & F.col("o") & ~F.col("n")).alias("old_rows_cleared")))
+    out = rows[0]
+    for r in rows[1:]:
+        out = out.unionByName(r)
+    return out
+
+
+def _duplicate_changes(after: DataFrame) -> DataFrame:
+    """Duplicate record keys before and after the append, and the rows they cover."""
+    per_key = after.groupBy(*LOAN_KEY).agg(
+        F.count_if(~F.col("_new")).alias("old_n"), F.count(F.lit(1)).alias("all_n"),
+        F.count_if(F.col("_new")).alias("new_n"))
+    return per_key.agg(
+        F.lit("duplicate_keys").alias("check"),
+        F.sum("old_n").alias("rows_before"), F.sum("all_n").alias("rows_after"),
+        F.count_if(F.col("old_n") > 1).alias("flagged_before"),
+        F.count_if(F.col("all_n") > 1).alias("flagged_after"),
+        F.sum(F.when(F.col("all_n") > 1, F.col("new_n")).otherwise(0)).alias("new_rows_flagged"),
+        F.sum(F.when((F.col("all_n") > 1) & (F.col("old_n") <= 1), F.col("old_n")).otherwise(0))
+        .alias("old_rows_newly_flagged"),
+        F.lit(0).alias("old_rows_cleared"))
+
+
+def recheck_after_append_df(base: DataFrame, appended: DataFrame, value: str = AMOUNT) -> DataFrame:
+    """Rerun the duplicate-key and outlier checks after ``appended`` rows join ``base``.
+
+    For each check: rows before and after, what was flagged before (over the
+    old rows alone) and after (over the grown table), how many of the new rows
+    are flagged, and how many old rows the new statistics flag or clear. For
+    duplicate keys the flagged counts are keys and the row counts are rows in
+    repeated keys.
+    """
+    cols = [*LOAN_KEY, value]
+    after = (base.select(*cols).withColumn("_new", F.lit(False))
+             .unionByName(appended.select(*cols).withColumn("_new", F.lit(True))))
+    out = _duplicate_changes(after).unionByName(_outlier_changes(base.select(*cols), after, value))
+    return out.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RECHECK_SCHEMA.split(", ")])
+
+
+def split_late_rows(loans: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of files received in time, rows of files received after the filing deadline)."""
+    late = bounded_broadcast(batches.where(is_late("received_at", "as_of_year")).select("batch_id"))
+    return (loans.join(late, "batch_id", "left_anti"), loans.join(late, "batch_id", "left_semi"))
+
+
 # ---- queries over a folder of tables -------------------------------------------------
 
 def iqr_outlier_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,3 +172,9 @@ def duplicate_loan_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 def duplicate_institution_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lender-panel keys that occur on more than one row."""
     return duplicate_institution_keys_df(tables.institutions(spark, base_dir))
+
+
+def recheck_quality_after_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What the late filings changed in the duplicate-key and outlier checks of the on-time register."""
+    base, appended = split_late_rows(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    return recheck_after_append_df(base, appended)
