@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.sources.schema import SCHEMAS
 
@@ -25,7 +26,7 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
     Every field is read as text first, so that leading zeros and hand-typed
     values survive; columns are then cast by name, and unknown columns pass
-    through as text.
+    through as text after them; declared columns missing from the file are null.
     """
     raw = (spark.read
            .option("header", True)
@@ -36,14 +37,11 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
            .option("emptyValue", "")
            .csv(path))
     declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
-    cols = []
-    for c in raw.columns:
-        key = c.strip().lower()
-        if key in declared:
-            cols.append(raw[f"`{c}`"].try_cast(declared[key]).alias(key))
-        else:
-            cols.append(raw[f"`{c}`"].alias(key))
-    return raw.select(*cols)
+    present = {c.strip().lower(): c for c in raw.columns}
+    typed = [(raw[f"`{present[k]}`"].try_cast(t) if k in present else F.lit(None).cast(t)).alias(k)
+             for k, t in declared.items()]
+    extra = [raw[f"`{c}`"].alias(k) for k, c in present.items() if k not in declared]
+    return raw.select(*typed, *extra)
 
 
 def loans(spark: SparkSession, base_dir: str) -> DataFrame:
