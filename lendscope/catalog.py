@@ -39,6 +39,7 @@ JOBS = {
     "top_lender_counts": lenders.top_lender_counts,
     "lender_count_by_state_year": lenders.lender_count_by_state_year,
     "lender_share_by_state_year": lenders.lender_share_by_state_year,
+    "lender_concentration": lenders.lender_concentration,
     "unmatched_loans": lenders.unmatched_loans,
     "lender_name_variants": lenders.lender_name_variants,
     # cleaning and profiling
@@ -75,6 +76,7 @@ JOBS = {
     "late_filing_report": filings.late_filing_report,
     "filing_summary": filings.filing_summary,
     "incremental_batch_load": filings.incremental_batch_load,
+    "resubmission_changes": filings.resubmission_changes,
     # approximate versions for very large inputs
     "approx_loan_size_deciles": approx.approx_loan_size_deciles,
     "approx_amount_quartiles_by_state_year": approx.approx_amount_quartiles_by_state_year,

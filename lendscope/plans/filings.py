@@ -77,6 +77,50 @@ def filing_summary_df(batches: DataFrame, loans: DataFrame) -> DataFrame:
         F.max("received_at").alias("last_received_at"))
 
 
+def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
+    """What each resubmission changed against the submission it replaced, by record key.
+
+    For every filing with more than one submission, the current (highest)
+    submission is compared with the one before it: rows in each, record keys
+    only in the previous one (dropped), only in the current one (added), and
+    in both with a different multiset of loan amounts (changed).
+    """
+    ranked = batches.withColumn("_rank", F.dense_rank().over(
+        Window.partitionBy(*FILING_KEY).orderBy(F.col("submission_no").desc())))
+    pairs = ranked.where(F.col("_rank") <= 2)
+    resubmitted = (pairs.groupBy(*FILING_KEY).agg(F.max("_rank").alias("_n"))
+                   .where(F.col("_n") == 2).drop("_n"))
+    tagged = (pairs.join(resubmitted, FILING_KEY, "left_semi")
+              .select("batch_id", *[F.col(k).alias(f"f_{k}") for k in FILING_KEY],
+                      "submission_no", F.col("_rank").alias("rank")))
+    rows = loans.join(bounded_broadcast(tagged), "batch_id")
+    filing = [f"f_{k}" for k in FILING_KEY]
+    per_key = (rows.groupBy(*filing, "sequence_number", "as_of_year", "respondent_id", "agency_code", "rank")
+               .agg(F.count(F.lit(1)).alias("n"),
+                    F.array_sort(F.collect_list(F.coalesce(F.col("loan_amount_000"), F.lit(-1)))).alias("amounts")))
+    both = (per_key.groupBy(*filing, "sequence_number", "as_of_year", "respondent_id", "agency_code")
+            .agg(F.sum(F.when(F.col("rank") == 2, F.col("n"))).alias("prev_n"),
+                 F.sum(F.when(F.col("rank") == 1, F.col("n"))).alias("cur_n"),
+                 F.max(F.when(F.col("rank") == 2, F.col("amounts"))).alias("prev_amounts"),
+                 F.max(F.when(F.col("rank") == 1, F.col("amounts"))).alias("cur_amounts")))
+    numbers = (tagged.groupBy(*filing)
+               .agg(F.max(F.when(F.col("rank") == 2, F.col("submission_no"))).alias("previous_submission_no"),
+                    F.max(F.when(F.col("rank") == 1, F.col("submission_no"))).alias("current_submission_no")))
+    diff = both.groupBy(*filing).agg(
+        F.coalesce(F.sum("prev_n"), F.lit(0)).cast("long").alias("rows_previous"),
+        F.coalesce(F.sum("cur_n"), F.lit(0)).cast("long").alias("rows_current"),
+        F.count_if(F.col("prev_n").isNotNull() & F.col("cur_n").isNull()).alias("keys_dropped"),
+        F.count_if(F.col("prev_n").isNull() & F.col("cur_n").isNotNull()).alias("keys_added"),
+        F.count_if(F.col("prev_n").isNotNull() & F.col("cur_n").isNotNull()
+                   & (F.col("prev_amounts") != F.col("cur_amounts"))).alias("keys_changed"))
+    out = numbers.join(diff, filing, "left")
+    return out.select(*[F.col(f"f_{k}").alias(k) for k in FILING_KEY],
+                      "previous_submission_no", "current_submission_no",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                        for c in ("rows_previous", "rows_current", "keys_dropped", "keys_added",
+                                  "keys_changed")])
+
+
 def register_report(store: RegisterStore) -> DataFrame:
     """Per loaded filing: current submission, its batch count and its rows in the register."""
     state = store.filing_state()
@@ -142,3 +186,8 @@ def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     store = run_incremental_load(spark, loans, batches, root, arrival_year_cutoffs(batches))
     store.write_current(f"{root}/current")
     return register_report(store)
+
+
+def resubmission_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and record keys each resubmission dropped, added or changed."""
+    return resubmission_changes_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import percent
+from lendscope.functions.numeric import percent, round_half_even
 from lendscope.operators.joins import (
     attach_lender_names, bounded_broadcast, null_safe_on,
 )
@@ -146,6 +146,29 @@ def lender_share_by_state_year_df(loans: DataFrame, panel: DataFrame) -> DataFra
         F.rank().over(ranked).cast("int").alias("rank_in_state"))
 
 
+def lender_concentration_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
+    """Market concentration of conforming lending per (year, state).
+
+    ``hhi`` is the Herfindahl-Hirschman index, the sum of squared lender
+    shares in percent (0 to 10000); ``top1_share`` and ``top3_share`` are the
+    percent of loans made by the largest and the three largest lenders.
+    """
+    counts = lender_counts(loans, panel, ["as_of_year", "state"])
+    cell = Window.partitionBy("as_of_year", "state")
+    ranked = Window.partitionBy("as_of_year", "state").orderBy(F.col("loans_count").desc(),
+                                                               F.col("lender").asc())
+    shares = counts.select(
+        "as_of_year", "state", "loans_count",
+        (F.col("loans_count") / F.sum("loans_count").over(cell) * 100).alias("_share"),
+        F.row_number().over(ranked).alias("_rn"))
+    return (shares.groupBy("as_of_year", "state")
+            .agg(F.count(F.lit(1)).alias("n_lenders"),
+                 F.sum("loans_count").cast("long").alias("n_loans"),
+                 round_half_even(F.sum(F.col("_share") * F.col("_share")), 2).alias("hhi"),
+                 round_half_even(F.max(F.when(F.col("_rn") == 1, F.col("_share"))), 2).alias("top1_share"),
+                 round_half_even(F.sum(F.when(F.col("_rn") <= 3, F.col("_share"))), 2).alias("top3_share")))
+
+
 def unmatched_loans_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
     """Lender-years whose loans find no panel row, with their row counts."""
     per_filing = loans.groupBy(*FILING_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
@@ -232,6 +255,11 @@ def lender_share_by_state_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return lender_share_by_state_year_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
 
 
+def lender_concentration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Herfindahl index and top-lender shares of conforming lending per state and year."""
+    return lender_concentration_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+
+
 def unmatched_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lender-years whose loans have no lender-panel row."""
     return unmatched_loans_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
