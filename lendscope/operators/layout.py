@@ -1,0 +1,21 @@
+"""Partition layout guards for jobs that do heavy per-row work, such as writing files."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_if_narrow(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the session's parallelism when its scan gives fewer partitions.
+
+    A table stored as one large Parquet row group is read by a single task,
+    and every narrow step after the scan (joins to broadcast dimensions,
+    binning, encoding the output) then runs in that task alone. When the
+    input already has at least as many partitions as there are cores, as a
+    large table on a cluster does, ``df`` is returned unchanged and no
+    shuffle is added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

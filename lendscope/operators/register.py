@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lendscope.operators.joins import bounded_broadcast
+from lendscope.operators.layout import spread_if_narrow
 from lendscope.session import checkpoint_root
 from lendscope.sources.schema import FILING_KEY, LOAN_COLUMNS, LOAN_RECORDS
 
@@ -124,7 +125,8 @@ def load_increment(store: RegisterStore, loans: DataFrame, batches: DataFrame,
     n = chosen.count()
     if n == 0:
         return 0
-    rows = loans.join(bounded_broadcast(chosen.select("batch_id")), "batch_id", "left_semi")
+    rows = spread_if_narrow(loans).join(bounded_broadcast(chosen.select("batch_id")), "batch_id",
+                                        "left_semi")
     increment = new_increment_id()
     if fail_before_commit:
         rows.select(*LOAN_COLUMNS).write.partitionBy("as_of_year").parquet(

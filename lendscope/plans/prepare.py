@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import percent
 from lendscope.operators.deciles import edge_table, with_loan_size
 from lendscope.operators.joins import enrich_with_lenders
+from lendscope.operators.layout import spread_if_narrow
 from lendscope.operators.shares import conforming, non_null
 from lendscope.session import run_folder
 from lendscope.sources import export, ingest, tables
@@ -70,7 +71,7 @@ def enrich_loans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def prepare_enriched_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the enriched, class-labelled loans table that the reports read, and return it."""
-    enriched = enriched_with_classes(tables.loans(spark, base_dir),
+    enriched = enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
                                      tables.institutions(spark, base_dir))
     return write_enriched(enriched, run_folder(spark, "prepare"))
 
@@ -105,7 +106,8 @@ def export_loans_json_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Prepare the enriched loans, export the conforming ones as JSON per state, return the manifest."""
     folder = run_folder(spark, "export")
     enriched = write_enriched(
-        enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir)),
+        enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
+                              tables.institutions(spark, base_dir)),
         folder)
     _, manifest = export.export_json_by_state(enriched, f"{folder}/json")
     return manifest

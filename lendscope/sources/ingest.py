@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendscope.functions.text import null_missing_tokens
+from lendscope.operators.layout import spread_if_narrow
 from lendscope.sources.schema import FILING_KEY, INSTITUTIONS, LOAN_KEY, LOAN_RECORDS
 from lendscope.sources.tables import read_csv_table
 
@@ -47,7 +48,7 @@ def land(spark: SparkSession, source: str, out_dir: str, name: str, schema: T.St
     ``<out_dir>/<name>_quarantine``; returns the typed table as read back,
     columns in declared order.
     """
-    cleaned = null_tokens_in_text(_read(spark, source, name, schema, fmt))
+    cleaned = null_tokens_in_text(spread_if_narrow(_read(spark, source, name, schema, fmt)))
     good, bad = split_on_key(cleaned, key)
     writer = good.write.mode("errorifexists")
     if partition_by:
