@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import math
 import datetime as dt
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["loan_records", "institutions", "filing_batches"]
+NULL = "\x00null"
 
 
 def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
@@ -19,52 +20,69 @@ def duckdb_result(base_dir: str, sql: str) -> pd.DataFrame:
     return con.sql(sql).df()
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
+def spark_rows(df) -> pd.DataFrame:
+    rows = df.collect()
+    return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
+
+
+def _timestamp_text(v) -> str:
     if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime()
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
+        return v.isoformat()
     if isinstance(v, dt.date):
-        return dt.datetime(v.year, v.month, v.day)
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    if isinstance(v, int) and not isinstance(v, bool):
-        return float(v)
-    return v
+        return dt.datetime(v.year, v.month, v.day).isoformat()
+    return str(v)
 
 
-def normalized_rows(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    rows = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        rows.append(tuple(_norm(None if (not isinstance(x, (list, str)) and pd.isna(x)) else x)
-                          for x in rec))
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+def _canon(pdf: pd.DataFrame) -> tuple[pd.DataFrame, list[str]]:
+    """Columns as comparable values: numbers as floats, everything else as text; null marked."""
+    out = pd.DataFrame(index=range(len(pdf)))
+    numeric = []
+    for c in pdf.columns:
+        s = pdf[c].reset_index(drop=True)
+        values = s.dropna()
+        sample = values.iloc[0] if len(values) else None
+        if isinstance(sample, (bool, np.bool_)):
+            out[c] = s.map(lambda v: NULL if v is None or (isinstance(v, float) and np.isnan(v)) else str(bool(v)))
+        elif isinstance(sample, (int, float, np.integer, np.floating)) or \
+                (len(values) == 0 and pd.api.types.is_numeric_dtype(s)):
+            out[c] = pd.to_numeric(s, errors="coerce").astype(float)
+            numeric.append(c)
+        elif isinstance(sample, (dt.date, pd.Timestamp)) or pd.api.types.is_datetime64_any_dtype(s):
+            out[c] = s.map(lambda v: NULL if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v))
+                           else _timestamp_text(v))
+        else:
+            out[c] = s.map(lambda v: NULL if v is None or (isinstance(v, float) and np.isnan(v)) else str(v))
+    return out, numeric
 
 
-def spark_rows(df) -> pd.DataFrame:
-    rows = df.collect()
-    return pd.DataFrame([r.asDict() for r in rows], columns=df.columns)
+def _sorted(pdf: pd.DataFrame, numeric: list[str]) -> pd.DataFrame:
+    keys = pd.DataFrame(index=pdf.index)
+    for c in pdf.columns:
+        keys[c] = pdf[c].round(6).map(lambda v: NULL if np.isnan(v) else repr(v)) if c in numeric else pdf[c]
+    order = keys.sort_values(list(keys.columns), kind="mergesort").index
+    return pdf.loc[order].reset_index(drop=True)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, tol: float = 1e-6):
     got = spark_rows(spark_df)
     assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    a = normalized_rows(got, list(got.columns))
-    b = normalized_rows(expected, list(expected.columns))
-    assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
-    for ra, rb in zip(a, b):
-        for x, y in zip(ra, rb):
-            if isinstance(x, float) and isinstance(y, float):
-                assert abs(x - y) <= tol * max(1.0, abs(y)), (ra, rb)
-            else:
-                assert x == y, (ra, rb)
+    assert len(got) == len(expected), f"row count {len(got)} != {len(expected)}"
+    a, na = _canon(got)
+    b, nb = _canon(expected.astype(object).where(pd.notna(expected), None))
+    numeric = sorted(set(na) | set(nb))
+    for c in numeric:
+        a[c] = pd.to_numeric(a[c], errors="coerce").astype(float)
+        b[c] = pd.to_numeric(b[c], errors="coerce").astype(float)
+    a, b = _sorted(a, numeric), _sorted(b, numeric)
+    for c in a.columns:
+        if c in numeric:
+            x, y = a[c].to_numpy(), b[c].to_numpy()
+            same = (np.isnan(x) & np.isnan(y)) | (np.abs(x - y) <= tol * np.maximum(1.0, np.abs(y)))
+            bad = np.flatnonzero(~same)
+        else:
+            bad = np.flatnonzero(a[c].to_numpy() != b[c].to_numpy())
+        assert len(bad) == 0, (c, a.iloc[bad[:3]].to_dict("records"), b.iloc[bad[:3]].to_dict("records"))
