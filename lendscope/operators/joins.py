@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.sources.schema import FILING_KEY, LOAN_COLUMNS, PANEL_COLUMNS
+from lendscope.sources.schema import FILING_KEY, PANEL_COLUMNS
 
 # Rows a dimension may hold and still be broadcast to every task.
 BROADCAST_ROW_LIMIT = 2_000_000
@@ -49,8 +49,7 @@ def enrich_with_lenders(loans: DataFrame, panel: DataFrame,
     cond = reduce(lambda a, b: a & b,
                   [loans[k].eqNullSafe(right[f"_p_{k}"]) for k in FILING_KEY])
     joined = loans.join(right, cond, "left")
-    loan_cols = [c for c in loans.columns]
-    return joined.select(*[loans[c] for c in loan_cols], *[right[c] for c in panel_columns])
+    return joined.select(*[loans[c] for c in loans.columns], *[right[c] for c in panel_columns])
 
 
 def lender_names(panel: DataFrame) -> DataFrame:
@@ -78,8 +77,3 @@ def attach_lender_names(counts: DataFrame, panel: DataFrame,
     return counts.join(names, cond, "inner").select(*[counts[k] for k in FILING_KEY],
                                                      *out_cols, names["lender"])
 
-
-__all__ = [
-    "BROADCAST_ROW_LIMIT", "has_at_most", "bounded_broadcast", "null_safe_on",
-    "enrich_with_lenders", "lender_names", "attach_lender_names", "LOAN_COLUMNS",
-]

@@ -64,24 +64,3 @@ def mad_repair(df: DataFrame, value: str, threshold: float = 3.0,
         .otherwise(x)
     return with_m.withColumn("_mad", mad).withColumn(name, repaired).drop("_m", "_mad")
 
-
-def iqr_flag_column(df: DataFrame, value: str, k: float = 1.5) -> Column:
-    """Per-row Tukey-fence flag over ``df``'s own quartiles (null for a null value)."""
-    q = _stats(df, value, q=F.percentile(F.col(value), [0.25, 0.75]))["q"]
-    x = F.col(value)
-    return F.when(x.isNotNull(), tukey_flag(x, q[0], q[1], k))
-
-
-def zscore_flag_column(df: DataFrame, value: str, z: float = 1.96) -> Column:
-    """Per-row z-score flag over ``df``'s own mean and population std (null for a null value)."""
-    s = _stats(df, value, mean=F.avg(value), std=F.stddev_pop(value))
-    x = F.col(value)
-    return F.when(x.isNotNull(), F.abs(x - s["mean"]) > z * s["std"])
-
-
-def mad_flag_column(df: DataFrame, value: str, threshold: float = 3.0) -> Column:
-    """Per-row flag of values the MAD rule would replace, over ``df``'s own median and MAD."""
-    m = _stats(df, value, m=F.median(value))["m"]
-    mad = _stats(df.select(F.abs(F.col(value) - m).alias("_d")), "_d", mad=F.median("_d"))["mad"]
-    x = F.col(value)
-    return F.when(x.isNotNull(), (mad > 0) & (F.abs(x - m) / mad > threshold))

@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent, round_half_even
-from lendscope.operators.joins import (
-    attach_lender_names, bounded_broadcast, null_safe_on,
-)
+from lendscope.operators.joins import attach_lender_names, bounded_broadcast
 from lendscope.operators.shares import conforming, in_values, non_null, with_running_total
 from lendscope.operators.topk import rows_of_selected, top_rows_per_group
 from lendscope.sources import tables

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import fill_then_parse
 from lendscope.functions.time import is_late
-from lendscope.operators.joins import bounded_broadcast, null_safe_on
+from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators import outliers
 from lendscope.operators.duplicates import duplicate_keys
 from lendscope.operators.stats import population_stats_by, quartiles_by
@@ -63,35 +63,54 @@ RECHECK_SCHEMA = ("check string, rows_before bigint, rows_after bigint, flagged_
                   "flagged_after bigint, new_rows_flagged bigint, old_rows_newly_flagged bigint, "
                   "old_rows_cleared bigint")
 
-_FLAG_RULES = {
-    "iqr_amount": outliers.iqr_flag_column,
-    "zscore_amount": outliers.zscore_flag_column,
-    "mad_amount": outliers.mad_flag_column,
-}
-
-
-def _outlier_changes(base: DataFrame, after: DataFrame, value: str) -> DataFrame:
-    """One row per outlier rule: flags over the old rows alone versus over the grown table."""
-    rows = []
-    tagged = after.select(value, "_new")
-    for name, rule in _FLAG_RULES.items():
-        old_flag = rule(base, value)
-        new_flag = rule(after, value)
-        flags = tagged.select("_new", F.coalesce(F.when(~F.col("_new"), old_flag), F.lit(False)).alias("o"),
-                              F.coalesce(new_flag, F.lit(False)).alias("n"))
-        rows.append(flags.agg(
+def _rule_flags(x, q, mean, std, median, mad):
+    """The three outlier rules' flags of ``x`` under one set of statistics (False for null)."""
+    iqr = q[1] - q[0]
+    flags = {
+        "iqr_amount": (x <= q[0] - 1.5 * iqr) | (x >= q[1] + 1.5 * iqr),
+        "zscore_amount": F.abs(x - mean) > 1.96 * std,
+        "mad_amount": (mad > 0) & (F.abs(x - median) / mad > 3),
+    }
+    return {k: F.coalesce(x.isNotNull() & v, F.lit(False)) for k, v in flags.items()}
+
+
+def _outlier_changes(after: DataFrame, value: str) -> DataFrame:
+    """One row per outlier rule: flags over the old rows alone versus over the grown table.
+
+    Both sets of statistics come from one pass over the grown table (old rows
+    picked out with a conditional column), the two MADs from a second, and
+    every count from a third.
+    """
+    x = F.col(value).cast("double")
+    old_x = F.when(~F.col("_new"), x)
+    first = after.select(F.struct(
+        F.percentile(old_x, [0.25, 0.75, 0.5]).alias("old_q"),
+        F.percentile(x, [0.25, 0.75, 0.5]).alias("all_q"),
+        F.avg(old_x).alias("old_mean"), F.stddev_pop(old_x).alias("old_std"),
+        F.avg(x).alias("all_mean"), F.stddev_pop(x).alias("all_std"))).scalar()
+    with_stats = after.withColumn("_s", first)
+    second = with_stats.select(F.struct(
+        F.median(F.abs(old_x - F.col("_s.old_q")[2])).alias("old_mad"),
+        F.median(F.abs(x - F.col("_s.all_q")[2])).alias("all_mad"))).scalar()
+    rows = with_stats.withColumn("_m", second)
+    s, m = F.col("_s"), F.col("_m")
+    old = _rule_flags(x, s["old_q"], s["old_mean"], s["old_std"], s["old_q"][2], m["old_mad"])
+    new = _rule_flags(x, s["all_q"], s["all_mean"], s["all_std"], s["all_q"][2], m["all_mad"])
+    is_new = F.col("_new")
+    counts = []
+    for name in old:
+        o = old[name] & ~is_new
+        n = new[name]
+        counts.append(F.struct(
             F.lit(name).alias("check"),
-            F.count_if(~F.col("_new")).alias("rows_before"),
+            F.count_if(~is_new).alias("rows_before"),
             F.count(F.lit(1)).alias("rows_after"),
-            F.count_if(F.col("o")).alias("flagged_before"),
-            F.count_if(F.col("n")).alias("flagged_after"),
-            F.count_if(F.col("_new") & F.col("n")).alias("new_rows_flagged"),
-            F.count_if(~F.col("_new") & F.col("n") & ~F.col("o")).alias("old_rows_newly_flagged"),
-            F.count_if(~F.col("_new") & F.col("o") & ~F.col("n")).alias("old_rows_cleared")))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+            F.count_if(o).alias("flagged_before"),
+            F.count_if(n).alias("flagged_after"),
+            F.count_if(is_new & n).alias("new_rows_flagged"),
+            F.count_if(~is_new & n & ~o).alias("old_rows_newly_flagged"),
+            F.count_if(o & ~n).alias("old_rows_cleared")))
+    return rows.agg(F.array(*counts).alias("_c")).select(F.inline("_c"))
 
 
 def _duplicate_changes(after: DataFrame) -> DataFrame:
@@ -122,7 +141,7 @@ def recheck_after_append_df(base: DataFrame, appended: DataFrame, value: str = A
     cols = [*LOAN_KEY, value]
     after = (base.select(*cols).withColumn("_new", F.lit(False))
              .unionByName(appended.select(*cols).withColumn("_new", F.lit(True))))
-    out = _duplicate_changes(after).unionByName(_outlier_changes(base.select(*cols), after, value))
+    out = _duplicate_changes(after).unionByName(_outlier_changes(after, value))
     return out.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RECHECK_SCHEMA.split(", ")])
 
 

@@ -5,7 +5,6 @@ import json
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from fixtures import market_loans
