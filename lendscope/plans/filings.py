@@ -19,7 +19,7 @@ from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.register import RegisterStore, load_increment
 from lendscope.session import run_folder
 from lendscope.sources import tables
-from lendscope.sources.schema import FILING_KEY
+from lendscope.sources.schema import FILING_KEY, LOAN_KEY
 
 
 def rows_per_batch(loans: DataFrame) -> DataFrame:
@@ -95,24 +95,27 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
                       "submission_no", F.col("_rank").alias("rank")))
     rows = loans.join(bounded_broadcast(tagged), "batch_id")
     filing = [f"f_{k}" for k in FILING_KEY]
-    per_key = (rows.groupBy(*filing, "sequence_number", "as_of_year", "respondent_id", "agency_code", "rank")
-               .agg(F.count(F.lit(1)).alias("n"),
-                    F.array_sort(F.collect_list(F.coalesce(F.col("loan_amount_000"), F.lit(-1)))).alias("amounts")))
-    both = (per_key.groupBy(*filing, "sequence_number", "as_of_year", "respondent_id", "agency_code")
-            .agg(F.sum(F.when(F.col("rank") == 2, F.col("n"))).alias("prev_n"),
-                 F.sum(F.when(F.col("rank") == 1, F.col("n"))).alias("cur_n"),
-                 F.max(F.when(F.col("rank") == 2, F.col("amounts"))).alias("prev_amounts"),
-                 F.max(F.when(F.col("rank") == 1, F.col("amounts"))).alias("cur_amounts")))
+    key = [*filing, *LOAN_KEY]
+    # Compare each key's amounts as multisets: count rows per (key, amount) on each side.
+    # Every step is a combinable aggregate, so a key typed on a third of all rows
+    # still moves one partial count per task and amount.
+    amount = F.coalesce(F.col("loan_amount_000"), F.lit(-1)).alias("_amount")
+    per_amount = (rows.groupBy(*key, amount)
+                  .agg(F.count_if(F.col("rank") == 2).alias("_prev"),
+                       F.count_if(F.col("rank") == 1).alias("_cur")))
+    both = (per_amount.groupBy(*key)
+            .agg(F.sum("_prev").alias("prev_n"), F.sum("_cur").alias("cur_n"),
+                 F.count_if(F.col("_prev") != F.col("_cur")).alias("_differs")))
     numbers = (tagged.groupBy(*filing)
                .agg(F.max(F.when(F.col("rank") == 2, F.col("submission_no"))).alias("previous_submission_no"),
                     F.max(F.when(F.col("rank") == 1, F.col("submission_no"))).alias("current_submission_no")))
     diff = both.groupBy(*filing).agg(
-        F.coalesce(F.sum("prev_n"), F.lit(0)).cast("long").alias("rows_previous"),
-        F.coalesce(F.sum("cur_n"), F.lit(0)).cast("long").alias("rows_current"),
-        F.count_if(F.col("prev_n").isNotNull() & F.col("cur_n").isNull()).alias("keys_dropped"),
-        F.count_if(F.col("prev_n").isNull() & F.col("cur_n").isNotNull()).alias("keys_added"),
-        F.count_if(F.col("prev_n").isNotNull() & F.col("cur_n").isNotNull()
-                   & (F.col("prev_amounts") != F.col("cur_amounts"))).alias("keys_changed"))
+        F.sum("prev_n").cast("long").alias("rows_previous"),
+        F.sum("cur_n").cast("long").alias("rows_current"),
+        F.count_if((F.col("prev_n") > 0) & (F.col("cur_n") == 0)).alias("keys_dropped"),
+        F.count_if((F.col("prev_n") == 0) & (F.col("cur_n") > 0)).alias("keys_added"),
+        F.count_if((F.col("prev_n") > 0) & (F.col("cur_n") > 0)
+                   & (F.col("_differs") > 0)).alias("keys_changed"))
     out = numbers.join(diff, filing, "left")
     return out.select(*[F.col(f"f_{k}").alias(k) for k in FILING_KEY],
                       "previous_submission_no", "current_submission_no",

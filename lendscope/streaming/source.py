@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -46,10 +46,15 @@ def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the highest epoch for every key: the current value of an update-mode result."""
-    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
-    return (updates.withColumn("_rn", F.row_number().over(w))
-            .where(F.col("_rn") == 1).drop("_rn", "epoch"))
+    """The row of the highest epoch for every key: the current value of an update-mode result.
+
+    ``max_by`` combines map-side, so a key updated in every micro-batch does
+    not gather its whole history in one task.
+    """
+    values = [c for c in updates.columns if c not in keys and c != "epoch"]
+    latest = updates.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("epoch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
 def run_to_end(writer, checkpoint: str):
