@@ -59,6 +59,7 @@ JOBS = {
     "duplicate_loan_keys": quality.duplicate_loan_keys,
     "duplicate_institution_keys": quality.duplicate_institution_keys,
     "recheck_quality_after_append": quality.recheck_quality_after_append,
+    "conforming_limit_check": quality.conforming_limit_check,
     # preparation and export
     "ingest_loan_records": prepare.ingest_loan_records,
     "ingest_institutions": prepare.ingest_institutions,

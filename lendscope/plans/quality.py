@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import fill_then_parse
+from lendscope.functions.numeric import fill_then_parse, percent
 from lendscope.functions.time import is_late
 from lendscope.operators.joins import bounded_broadcast
+from lendscope.operators.shares import conforming
 from lendscope.operators import outliers
 from lendscope.operators.duplicates import duplicate_keys
 from lendscope.operators.stats import population_stats_by, quartiles_by
@@ -59,6 +60,20 @@ def duplicate_institution_keys_df(panel: DataFrame) -> DataFrame:
     return duplicate_keys(panel, FILING_KEY)
 
 
+def conforming_limit_check_df(loans: DataFrame) -> DataFrame:
+    """Loans flagged conforming whose amount is above the county conforming limit, per year and state.
+
+    Over conforming rows with a state, an amount and a limit: ``n_loans``,
+    ``n_over_limit`` (amount strictly above the limit) and their percent.
+    """
+    base = conforming(loans).where(F.col("state").isNotNull() & F.col(AMOUNT).isNotNull()
+                                   & F.col("conforming_limit_000").isNotNull())
+    over = F.col(AMOUNT) > F.col("conforming_limit_000")
+    counts = base.groupBy("as_of_year", "state").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.count_if(over).alias("n_over_limit"))
+    return counts.withColumn("percent", percent(F.col("n_over_limit"), F.col("n_loans")))
+
+
 RECHECK_SCHEMA = ("check string, rows_before bigint, rows_after bigint, flagged_before bigint, "
                   "flagged_after bigint, new_rows_flagged bigint, old_rows_newly_flagged bigint, "
                   "old_rows_cleared bigint")
@@ -197,3 +212,8 @@ def recheck_quality_after_append(spark: SparkSession, base_dir: str) -> DataFram
     """What the late filings changed in the duplicate-key and outlier checks of the on-time register."""
     base, appended = split_late_rows(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
     return recheck_after_append_df(base, appended)
+
+
+def conforming_limit_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Conforming-flagged loans above the county conforming limit, per year and state."""
+    return conforming_limit_check_df(tables.loans(spark, base_dir))
