@@ -59,6 +59,10 @@ class RegisterStore:
         except AnalysisException:
             return self.spark.createDataFrame([], schema)
 
+    def has_increment(self, prefix: str) -> bool:
+        """True when a committed increment id starts with ``prefix``."""
+        return self.ledger().where(F.col("increment").startswith(prefix)).limit(1).count() > 0
+
     def loaded_batch_ids(self) -> DataFrame:
         return self.ledger().select("batch_id").distinct()
 
@@ -88,19 +92,16 @@ class RegisterStore:
                 .select(*LOAN_COLUMNS))
 
     # -- writing -------------------------------------------------------------------
-    def append(self, rows: DataFrame, batches: DataFrame, increment: str | None = None,
-               replace_own: bool = False) -> str:
+    def append(self, rows: DataFrame, batches: DataFrame, increment: str | None = None) -> str:
         """Store ``rows`` and commit the ``batches`` they came in as one increment.
 
-        ``replace_own`` lets a retried streaming epoch, whose id is fixed,
-        rewrite what an earlier attempt of the same epoch left behind.
+        The increment id must be new; nothing already stored is replaced.
         """
         increment = increment or new_increment_id()
-        mode = "overwrite" if replace_own else "errorifexists"
-        (rows.select(*LOAN_COLUMNS).write.mode(mode).partitionBy("as_of_year")
+        (rows.select(*LOAN_COLUMNS).write.mode("errorifexists").partitionBy("as_of_year")
          .parquet(f"{self.rows_path}/increment={increment}"))
         (batches.select(*LEDGER_COLUMNS).distinct().coalesce(1)
-         .write.mode(mode).parquet(f"{self.ledger_path}/increment={increment}"))
+         .write.mode("errorifexists").parquet(f"{self.ledger_path}/increment={increment}"))
         return increment
 
     def write_current(self, out_path: str) -> DataFrame:

@@ -2,8 +2,10 @@
 
 Every job reads the loan rows as a stream, keeps its running state in
 Spark's state store (checkpointed, so a restarted query resumes without
-counting a row twice), and writes what each micro-batch changed to a folder
-keyed by the micro-batch id. A retried micro-batch rewrites only its own
-folder, so the output stays exactly-once; the ``*_result`` functions read
-the latest value of every key back as an ordinary DataFrame.
+counting a row twice), and writes what each micro-batch changed to an
+attempt folder keyed by the micro-batch id, committed by a marker written
+after the data. A micro-batch run again after a restart is skipped once an
+attempt has committed, so the output stays exactly-once without removing
+anything; the ``*_result`` functions read the latest committed value of
+every key back as an ordinary DataFrame.
 """

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.time import is_late, utc_date, year_start
 from lendscope.operators.joins import bounded_broadcast
-from lendscope.operators.register import RegisterStore
+from lendscope.operators.register import RegisterStore, new_increment_id
 from lendscope.operators.shares import conforming, non_null, with_share
 from lendscope.sources.schema import LOAN_KEY
-from lendscope.streaming.source import latest_per_key, read_epochs, run_to_end, write_epoch
+from lendscope.streaming.source import (
+    epoch_committed, latest_per_key, read_epochs, run_to_end, write_epoch,
+)
 
 STATE_COUNT_SCHEMA = "as_of_year int, state string, total_confirmed_loans bigint"
 ARRIVAL_SCHEMA = "arrival_date date, as_of_year int, n_rows bigint, n_late bigint"
@@ -85,12 +87,14 @@ def key_counts_stream(rows: DataFrame) -> DataFrame:
 def _write_duplicates(updated: DataFrame, epoch: int, out_dir: str, alerts_dir: str) -> None:
     """Keep updated keys that now repeat; alert those not seen repeating in earlier epochs."""
     spark = updated.sparkSession
-    repeated = updated.where(F.col("row_count") > 1)
-    write_epoch(repeated, out_dir, epoch)
-    earlier = (read_epochs(spark, out_dir, DUPLICATE_SCHEMA)
-               .where(F.col("epoch") < epoch).select(*LOAN_KEY).distinct())
-    fresh = _anti_on_keys(spark.read.parquet(f"{out_dir}/epoch={epoch}"), earlier)
-    write_epoch(fresh.withColumn("alert_epoch", F.lit(epoch)), alerts_dir, epoch)
+    write_epoch(updated.where(F.col("row_count") > 1), out_dir, epoch)
+    if epoch_committed(spark, alerts_dir, epoch):
+        return
+    written = read_epochs(spark, out_dir, DUPLICATE_SCHEMA)
+    earlier = written.where(F.col("epoch") < epoch).select(*LOAN_KEY).distinct()
+    current = written.where(F.col("epoch") == epoch).drop("epoch")
+    fresh = _anti_on_keys(current, earlier)
+    write_epoch(fresh.withColumn("alert_epoch", F.lit(epoch).cast("long")), alerts_dir, epoch)
 
 
 def _anti_on_keys(df: DataFrame, keys_df: DataFrame) -> DataFrame:
@@ -119,12 +123,20 @@ def duplicate_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
 # ---- current loans --------------------------------------------------------------------
 
 def _upsert_current(rows: DataFrame, epoch: int, store: RegisterStore, batches: DataFrame) -> None:
-    """Store a micro-batch's rows of known batches and commit their batches to the ledger."""
+    """Store a micro-batch's rows of known batches and commit their batches to the ledger.
+
+    A micro-batch run again after a restart is skipped when an earlier attempt
+    committed; each attempt writes under its own increment id, so an attempt
+    that stopped half-way is never read.
+    """
+    prefix = f"epoch-{epoch}-"
+    if store.has_increment(prefix):
+        return
     known = bounded_broadcast(batches.select("batch_id", "as_of_year", "respondent_id", "agency_code",
                                              "submission_no", "received_at"))
     kept = rows.join(known.select("batch_id"), "batch_id", "left_semi")
     seen = known.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
-    store.append(kept, seen, increment=f"epoch-{epoch}", replace_own=True)
+    store.append(kept, seen, increment=prefix + new_increment_id())
 
 
 def start_current_loans(rows: DataFrame, batches: DataFrame, root: str, checkpoint: str):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -32,17 +34,46 @@ def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(file_source_path(path))
 
 
+def _read_commits(spark: SparkSession, out_dir: str) -> DataFrame:
+    schema = "committed string, epoch bigint, attempt string"
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/commits")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def epoch_committed(spark: SparkSession, out_dir: str, epoch_id: int) -> bool:
+    """True when an attempt of micro-batch ``epoch_id`` has already committed its output."""
+    return _read_commits(spark, out_dir).where(F.col("epoch") == epoch_id).limit(1).count() > 0
+
+
 def write_epoch(df: DataFrame, out_dir: str, epoch_id: int) -> None:
-    """Write one micro-batch's output to ``<out_dir>/epoch=<id>``, replacing a failed attempt's."""
-    df.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch_id}")
+    """Write one micro-batch's output exactly once, without removing anything.
+
+    A micro-batch that a restarted query runs again is skipped when an
+    earlier attempt committed. Otherwise the rows go to a fresh attempt
+    folder, ``<out_dir>/data/epoch=<id>/attempt=<uuid>``, and a one-file
+    marker under ``<out_dir>/commits`` then commits that attempt; readers
+    take only committed attempts, so a half-written one is never read.
+    """
+    spark = df.sparkSession
+    if epoch_committed(spark, out_dir, epoch_id):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{out_dir}/data/epoch={epoch_id}/attempt={attempt}")
+    (spark.createDataFrame([(attempt,)], "committed string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{out_dir}/commits/epoch={epoch_id}/attempt={attempt}"))
 
 
 def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Every micro-batch output under ``out_dir``, with its ``epoch`` column (empty if none yet)."""
+    """Every committed micro-batch output under ``out_dir``, with its ``epoch`` (empty if none yet)."""
+    full = f"{schema}, epoch bigint, attempt string"
     try:
-        return spark.read.schema(f"{schema}, epoch bigint").parquet(out_dir)
+        data = spark.read.schema(full).parquet(f"{out_dir}/data")
     except AnalysisException:
-        return spark.createDataFrame([], f"{schema}, epoch bigint")
+        data = spark.createDataFrame([], full)
+    commits = _read_commits(spark, out_dir).select("epoch", "attempt")
+    return data.join(F.broadcast(commits), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:

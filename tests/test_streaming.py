@@ -89,3 +89,26 @@ def test_daily_arrivals_stream_matches_sql(spark, arriving):
     from lendscope.plans import sql
     assert_same(jobs.daily_arrivals_result(spark, out),
                 duckdb_result(data_dir("odd"), sql.load("streaming_daily_arrivals")))
+
+
+def test_rerun_micro_batch_writes_once(spark):
+    from lendscope.streaming.source import read_epochs, write_epoch
+    out = tempfile.mkdtemp(dir="/tmp")
+    df = spark.createDataFrame([(2012, "VA", 3), (2013, "MD", 1)], jobs.STATE_COUNT_SCHEMA)
+    write_epoch(df, out, 0)
+    write_epoch(df, out, 0)
+    # An attempt that wrote its rows but never committed is not read.
+    df.write.parquet(f"{out}/data/epoch=1/attempt=unfinished")
+    assert read_epochs(spark, out, jobs.STATE_COUNT_SCHEMA).count() == 2
+
+
+def test_rerun_register_micro_batch_loads_once(spark):
+    from lendscope.operators.register import RegisterStore
+    loans = tables.loans(spark, data_dir("odd"))
+    batches = tables.filing_batches(spark, data_dir("odd"))
+    first = batches.orderBy("batch_id").limit(3)
+    rows = loans.join(first.select("batch_id"), "batch_id", "left_semi")
+    store = RegisterStore(spark, tempfile.mkdtemp(dir="/tmp"))
+    jobs._upsert_current(rows, 0, store, batches)
+    jobs._upsert_current(rows, 0, store, batches)
+    assert store.current_rows().count() == rows.count()
