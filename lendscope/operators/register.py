@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from lendscope.operators.joins import bounded_broadcast
+from lendscope.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from lendscope.operators.layout import spread_if_narrow
 from lendscope.session import checkpoint_root
 from lendscope.sources.schema import FILING_KEY, LOAN_COLUMNS, LOAN_RECORDS
@@ -126,8 +126,10 @@ def load_increment(store: RegisterStore, loans: DataFrame, batches: DataFrame,
     n = chosen.count()
     if n == 0:
         return 0
-    rows = spread_if_narrow(loans).join(bounded_broadcast(chosen.select("batch_id")), "batch_id",
-                                        "left_semi")
+    # The chosen list's size is known from its count, so no second check is needed.
+    ids = chosen.select("batch_id")
+    ids = F.broadcast(ids) if n <= BROADCAST_ROW_LIMIT else ids
+    rows = spread_if_narrow(loans).join(ids, "batch_id", "left_semi")
     increment = new_increment_id()
     if fail_before_commit:
         rows.select(*LOAN_COLUMNS).write.partitionBy("as_of_year").parquet(

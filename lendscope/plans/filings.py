@@ -124,10 +124,15 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
                                   "keys_changed")])
 
 
-def register_report(store: RegisterStore) -> DataFrame:
-    """Per loaded filing: current submission, its batch count and its rows in the register."""
+def register_report(store: RegisterStore, current: DataFrame | None = None) -> DataFrame:
+    """Per loaded filing: current submission, its batch count and its rows in the register.
+
+    ``current`` may pass the materialised register to count from instead of
+    resolving it from the stored increments again.
+    """
     state = store.filing_state()
-    rows = store.current_rows().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    current = store.current_rows() if current is None else current
+    rows = current.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
     return (state.join(rows, "batch_id", "left")
             .groupBy(*FILING_KEY)
             .agg(F.max("current_submission_no").alias("current_submission_no"),
@@ -187,8 +192,8 @@ def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     batches = tables.filing_batches(spark, base_dir)
     root = run_folder(spark, "register")
     store = run_incremental_load(spark, loans, batches, root, arrival_year_cutoffs(batches))
-    store.write_current(f"{root}/current")
-    return register_report(store)
+    current = store.write_current(f"{root}/current")
+    return register_report(store, current)
 
 
 def resubmission_changes(spark: SparkSession, base_dir: str) -> DataFrame:
