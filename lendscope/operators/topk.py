@@ -16,9 +16,17 @@ def top_rows_per_group(df: DataFrame, group: list[str], order: list[Column], k:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k).drop("_rn")
 
 
-def rows_of_selected(df: DataFrame, selected: DataFrame, keys: list[str]) -> DataFrame:
-    """Every row of ``df`` whose ``keys`` appear in ``selected`` (a semi-join)."""
-    return df.join(selected.select(*keys).distinct(), on=keys, how="left_semi")
+def rows_of_top_members(df: DataFrame, group: list[str], member: list[str],
+                        order: list[Column], k: int) -> DataFrame:
+    """Every row of the members named by the first ``k`` rows of each ``group`` under ``order``.
+
+    A member (a lender, say) is chosen when any of its rows ranks within the
+    first ``k`` of its group. Both windows cluster on ``group``, so the input
+    is shuffled once and read once: no self-join of the input is needed.
+    """
+    ranked = df.withColumn("_rn", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    best = F.min("_rn").over(Window.partitionBy(*group, *member))
+    return ranked.withColumn("_best", best).where(F.col("_best") <= k).drop("_rn", "_best")
 
 
 def top_values(df: DataFrame, value: str, weight: str, k: int) -> DataFrame:

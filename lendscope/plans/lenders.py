@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import percent, round_half_even
 from lendscope.operators.joins import attach_lender_names, bounded_broadcast
 from lendscope.operators.shares import conforming, in_values, non_null, with_running_total
-from lendscope.operators.topk import rows_of_selected, top_rows_per_group
+from lendscope.operators.topk import rows_of_top_members, top_rows_per_group
 from lendscope.sources import tables
 from lendscope.sources.schema import FILING_KEY
 
@@ -52,10 +52,8 @@ def top_lenders_by_year_df(loans: DataFrame, panel: DataFrame, top: int = 10,
     """
     loans = in_values(loans, "state", states)
     counts = lender_counts(loans, panel, ["state", "as_of_year"])
-    chosen = top_rows_per_group(
-        counts, ["state"],
-        [F.col("as_of_year").desc(), F.col("loans_count").desc(), F.col("lender").asc()], top)
-    return (rows_of_selected(counts, chosen, ["state", "lender"])
+    order = [F.col("as_of_year").desc(), F.col("loans_count").desc(), F.col("lender").asc()]
+    return (rows_of_top_members(counts, ["state"], ["lender"], order, top)
             .select("state", "lender", "as_of_year", "loans_count"))
 
 
@@ -82,11 +80,14 @@ def lender_running_total_df(loans: DataFrame, panel: DataFrame, top: int = 10,
                               "stack_offset")
 
 
+def _purpose_order():
+    """Ranking of (lender, purpose) counts within a state: count, then name, then purpose."""
+    return [F.col("loans_count").desc(), F.col("lender").asc(),
+            F.col("loan_purpose_description").asc()]
+
+
 def _purpose_selection(counts: DataFrame, top: int) -> DataFrame:
-    return top_rows_per_group(
-        counts, ["state"],
-        [F.col("loans_count").desc(), F.col("lender").asc(),
-         F.col("loan_purpose_description").asc()], top)
+    return top_rows_per_group(counts, ["state"], _purpose_order(), top)
 
 
 def top_lenders_by_purpose_df(loans: DataFrame, panel: DataFrame, top: int = 10,
@@ -99,8 +100,7 @@ def top_lenders_by_purpose_df(loans: DataFrame, panel: DataFrame, top: int = 10,
     """
     loans = in_values(loans, "state", states)
     counts = lender_counts(loans, panel, ["state", "loan_purpose_description"])
-    chosen = _purpose_selection(counts, top)
-    return (rows_of_selected(counts, chosen, ["state", "lender"])
+    return (rows_of_top_members(counts, ["state"], ["lender"], _purpose_order(), top)
             .select("state", "lender", "loan_purpose_description",
                     F.col("loans_count").alias("loan_purpose")))
 
