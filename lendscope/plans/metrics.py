@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import percent
 from lendscope.operators.shares import amount_total, conforming, non_null
 from lendscope.operators.topk import top_values
+from lendscope.session import checkpoint_root
 from lendscope.sources import tables
 
 TOP = 10
@@ -39,8 +40,14 @@ def top_groups_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
 
 
 def market_metrics_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
-    """Per (year, top value): amount, volume, both in thousands, and both within-top shares."""
-    agg = _by_year_and_value(loans, column)
+    """Per (year, top value): amount, volume, both in thousands, and both within-top shares.
+
+    The (year, value) aggregate is the only pass over the loans; it is
+    checkpointed (one row per year and value) so that choosing the top values
+    and keeping their rows both read it instead of scanning the loans twice.
+    """
+    checkpoint_root(loans.sparkSession)
+    agg = _by_year_and_value(loans, column).checkpoint(eager=True)
     chosen = top_values(agg, column, "_with_amount", top).select(column)
     kept = agg.join(F.broadcast(chosen), on=column, how="left_semi")
     year = Window.partitionBy("as_of_year")
