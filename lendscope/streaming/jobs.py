@@ -22,7 +22,7 @@ from lendscope.operators.register import RegisterStore, new_increment_id
 from lendscope.operators.shares import conforming, non_null, with_share
 from lendscope.sources.schema import LOAN_KEY
 from lendscope.streaming.source import (
-    epoch_committed, latest_per_key, read_epochs, run_to_end, write_epoch,
+    epoch_committed, latest_per_key, read_epochs, start_query, write_epoch,
 )
 
 STATE_COUNT_SCHEMA = "as_of_year int, state string, total_confirmed_loans bigint"
@@ -40,11 +40,11 @@ def state_counts_stream(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_confirmed_loans")))
 
 
-def start_state_volume(rows: DataFrame, out_dir: str, checkpoint: str):
-    """Run the per-(year, state) count over all present input, writing changed counts per micro-batch."""
+def start_state_volume(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
+    """Run the per-(year, state) count, writing the counts each micro-batch changed."""
     writer = (state_counts_stream(rows).writeStream.outputMode("update")
               .foreachBatch(lambda df, epoch: write_epoch(df, out_dir, epoch)))
-    return run_to_end(writer, checkpoint)
+    return start_query(writer, checkpoint, available_now)
 
 
 def state_volume_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -64,10 +64,10 @@ def arrivals_stream(rows: DataFrame) -> DataFrame:
                  F.count_if(is_late("received_at", "as_of_year")).alias("n_late")))
 
 
-def start_daily_arrivals(rows: DataFrame, out_dir: str, checkpoint: str):
+def start_daily_arrivals(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
     writer = (arrivals_stream(rows).writeStream.outputMode("update")
               .foreachBatch(lambda df, epoch: write_epoch(df, out_dir, epoch)))
-    return run_to_end(writer, checkpoint)
+    return start_query(writer, checkpoint, available_now)
 
 
 def daily_arrivals_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -105,10 +105,11 @@ def _anti_on_keys(df: DataFrame, keys_df: DataFrame) -> DataFrame:
     return df.join(keys_df, cond, "left_anti")
 
 
-def start_duplicate_keys(rows: DataFrame, out_dir: str, alerts_dir: str, checkpoint: str):
+def start_duplicate_keys(rows: DataFrame, out_dir: str, alerts_dir: str, checkpoint: str,
+                         available_now: bool = True):
     writer = (key_counts_stream(rows).writeStream.outputMode("update")
               .foreachBatch(lambda df, epoch: _write_duplicates(df, epoch, out_dir, alerts_dir)))
-    return run_to_end(writer, checkpoint)
+    return start_query(writer, checkpoint, available_now)
 
 
 def duplicate_keys_result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -139,11 +140,12 @@ def _upsert_current(rows: DataFrame, epoch: int, store: RegisterStore, batches:
     store.append(kept, seen, increment=prefix + new_increment_id())
 
 
-def start_current_loans(rows: DataFrame, batches: DataFrame, root: str, checkpoint: str):
+def start_current_loans(rows: DataFrame, batches: DataFrame, root: str, checkpoint: str,
+                        available_now: bool = True):
     store = RegisterStore(rows.sparkSession, root)
     writer = (rows.writeStream.outputMode("append")
               .foreachBatch(lambda df, epoch: _upsert_current(df, epoch, store, batches)))
-    return run_to_end(writer, checkpoint)
+    return start_query(writer, checkpoint, available_now)
 
 
 def current_loans_result(spark: SparkSession, root: str) -> DataFrame:

@@ -88,9 +88,18 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def run_to_end(writer, checkpoint: str):
-    """Start a query with ``availableNow``, wait for it to consume all present input, and return it."""
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return query
+def start_query(writer, checkpoint: str, available_now: bool = True,
+                interval: str = "1 minute"):
+    """Start a streaming write with its checkpoint.
+
+    With ``available_now`` the query consumes everything present, in as many
+    micro-batches as the source options give, and returns once done (a
+    scheduled run); otherwise it keeps running on a processing-time trigger
+    of ``interval`` and the running query is returned.
+    """
+    writer = writer.option("checkpointLocation", checkpoint)
+    if available_now:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+        return query
+    return writer.trigger(processingTime=interval).start()
