@@ -2,9 +2,11 @@
 
 Every text column has the usual missing-value tokens nulled (after leading
 blanks are removed; trailing blanks are kept). Rows whose key has a null
-part go to a quarantine folder instead of the typed table, so that the
-reports can rely on the key. Both outputs are written in one pass over a
-tagged input, and the typed loans table is partitioned by filing year.
+part go to a quarantine instead of the typed table, so that the reports can
+rely on the key. Both outputs come from one pass: each row is tagged with
+its landing status and one write partitions by that tag, giving
+``<out_dir>/<name>/landing_status=ok`` (the typed table, partitioned further
+by filing year for loans) and ``.../landing_status=quarantine``.
 """
 
 from __future__ import annotations
@@ -14,12 +16,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from lendscope.functions.text import null_missing_tokens
 from lendscope.operators.layout import spread_if_narrow
 from lendscope.sources.schema import FILING_KEY, INSTITUTIONS, LOAN_KEY, LOAN_RECORDS
 from lendscope.sources.tables import read_csv_table
 
+# Partition column that separates typed rows from quarantined ones in a landing run.
+STATUS = "landing_status"
+OK = "ok"
+QUARANTINE = "quarantine"
+
 
 def null_tokens_in_text(df: DataFrame) -> DataFrame:
     """Apply the missing-value tokens to every text column; other columns pass unchanged."""
@@ -28,12 +36,6 @@ def null_tokens_in_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def split_on_key(df: DataFrame, key: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows with a complete key, rows with a null key part)."""
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
-    return df.where(complete), df.where(~complete)
-
-
 def _read(spark: SparkSession, path: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
         return read_csv_table(spark, path, name).select(*schema.fieldNames())
@@ -42,20 +44,25 @@ def _read(spark: SparkSession, path: str, name: str, schema: T.StructType, fmt:
 
 def land(spark: SparkSession, source: str, out_dir: str, name: str, schema: T.StructType,
          key: list[str], partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read ``source`` with ``schema``, null tokens, write typed rows and the quarantine.
+    """Read ``source`` with ``schema``, null tokens, and write typed rows and the quarantine in one pass.
 
-    Writes ``<out_dir>/<name>`` (Parquet, partitioned by ``partition_by``) and
-    ``<out_dir>/<name>_quarantine``; returns the typed table as read back,
-    columns in declared order.
+    Returns the typed table as read back, columns in declared order.
     """
     cleaned = null_tokens_in_text(spread_if_narrow(_read(spark, source, name, schema, fmt)))
-    good, bad = split_on_key(cleaned, key)
-    writer = good.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{out_dir}/{name}")
-    bad.write.mode("errorifexists").parquet(f"{out_dir}/{name}_quarantine")
-    return spark.read.schema(schema).parquet(f"{out_dir}/{name}").select(*schema.fieldNames())
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    tagged = cleaned.withColumn(STATUS, F.when(complete, F.lit(OK)).otherwise(F.lit(QUARANTINE)))
+    (tagged.write.mode("errorifexists").partitionBy(STATUS, *(partition_by or []))
+     .parquet(f"{out_dir}/{name}"))
+    return read_landed(spark, out_dir, name, schema)
+
+
+def read_landed(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The typed table of a landing run (empty when every row was quarantined)."""
+    try:
+        return spark.read.schema(schema).parquet(f"{out_dir}/{name}/{STATUS}={OK}").select(
+            *schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def ingest_loan_records(spark: SparkSession, source: str, out_dir: str,
@@ -72,4 +79,10 @@ def ingest_institutions(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/{name}_quarantine")
+    """The rows a landing run set aside (empty when there were none)."""
+    schema = {"loan_records": LOAN_RECORDS, "institutions": INSTITUTIONS}[name]
+    path = f"{out_dir}/{name}/{STATUS}={QUARANTINE}"
+    try:
+        return spark.read.parquet(path).select(*schema.fieldNames())
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
