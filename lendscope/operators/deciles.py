@@ -61,6 +61,7 @@ def edge_table(df: DataFrame, value: str = "loan_amount_000") -> DataFrame:
     counts = (with_loan_size(df.select(value), value)
               .where(F.col("loan_amount_bin").isNotNull())
               .groupBy("loan_amount_bin").agg(F.count(F.lit(1)).alias("n_loans")))
+    # ``counts`` has one row per bin, at most ten.
     joined = edges.join(F.broadcast(counts), edges["edge_no"] == counts["loan_amount_bin"], "left")
     return joined.select(
         F.col("edge_no").cast("int").alias("edge_no"), F.col("edge").cast("double").alias("edge"),

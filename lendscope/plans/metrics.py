@@ -49,6 +49,7 @@ def market_metrics_df(loans: DataFrame, column: str, top: int = TOP) -> DataFram
     checkpoint_root(loans.sparkSession)
     agg = _by_year_and_value(loans, column).checkpoint(eager=True)
     chosen = top_values(agg, column, "_with_amount", top).select(column)
+    # ``chosen`` is a limit of ``top`` rows, so its broadcast size is bounded.
     kept = agg.join(F.broadcast(chosen), on=column, how="left_semi")
     year = Window.partitionBy("as_of_year")
     return kept.select(

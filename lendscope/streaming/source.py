@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from lendscope.operators.joins import bounded_broadcast
 from lendscope.sources.schema import LOAN_RECORDS
 
 GLOB_CHARS = set("*?[]{}")
@@ -73,7 +74,7 @@ def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
     except AnalysisException:
         data = spark.createDataFrame([], full)
     commits = _read_commits(spark, out_dir).select("epoch", "attempt")
-    return data.join(F.broadcast(commits), ["epoch", "attempt"], "left_semi").drop("attempt")
+    return data.join(bounded_broadcast(commits), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
