@@ -20,6 +20,7 @@ JOBS = {
     "purpose_by_state_preview": market.purpose_by_state_preview,
     "purpose_running_total": market.purpose_running_total,
     "purpose_by_year": market.purpose_by_year,
+    "income_ratio_by_state": market.income_ratio_by_state,
     "distinct_states": market.distinct_states,
     "distinct_years": market.distinct_years,
     # any-column metrics

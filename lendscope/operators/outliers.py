@@ -58,7 +58,7 @@ def mad_repair(df: DataFrame, value: str, threshold: float = 3.0,
     mad = _stats(with_m.select(F.abs(F.col(value) - F.col("_m")).alias("_d")), "_d",
                  mad=F.median("_d"))["mad"]
     x = F.col(value).cast("double")
-    score = F.abs(x - F.col("_m")) / F.col("_mad")
+    score = F.try_divide(F.abs(x - F.col("_m")), F.col("_mad"))
     repaired = F.when(x.isNull(), F.lit(None).cast("double")) \
         .when((F.col("_mad") > 0) & (score > threshold), F.col("_m")) \
         .otherwise(x)

@@ -157,7 +157,7 @@ def lender_concentration_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
                                                                F.col("lender").asc())
     shares = counts.select(
         "as_of_year", "state", "loans_count",
-        (F.col("loans_count") / F.sum("loans_count").over(cell) * 100).alias("_share"),
+        (F.try_divide(F.col("loans_count"), F.sum("loans_count").over(cell)) * 100).alias("_share"),
         F.row_number().over(ranked).alias("_rn"))
     return (shares.groupBy("as_of_year", "state")
             .agg(F.count(F.lit(1)).alias("n_lenders"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.numeric import percent
+from lendscope.functions.numeric import parse_number, percent, round_half_even
 from lendscope.functions.time import year_start
 from lendscope.operators.shares import (
     amount_total, conforming, in_values, non_null, with_running_total, with_share,
@@ -125,6 +125,34 @@ def purpose_by_year_df(loans: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_loan_volume")))
 
 
+# Applicants below this percent of the area median family income count as low or moderate income.
+LOW_INCOME_PCT = 80
+
+
+def income_ratio_by_state_df(loans: DataFrame) -> DataFrame:
+    """Applicant income against the area's median family income, per (year, state).
+
+    Over conforming rows with a state whose applicant income and area income
+    both read as numbers (no zero fill; the area income must be positive):
+    ``ratio_pct`` = income (thousands) * 1000 / area income * 100. Output:
+    ``n_loans``, the exact median ratio and the percent of loans to applicants
+    below ``LOW_INCOME_PCT`` of the area median, both rounded half to even.
+    """
+    income = parse_number("applicant_income_000")
+    area = parse_number("ffiec_median_family_income")
+    ratio = (F.try_divide(income * 1000, area) * 100).alias("ratio_pct")
+    base = (non_null(conforming(loans), "as_of_year", "state")
+            .select("as_of_year", "state", ratio, area.alias("_area"))
+            .where(F.col("ratio_pct").isNotNull() & (F.col("_area") > 0)))
+    return (base.groupBy("as_of_year", "state")
+            .agg(F.count(F.lit(1)).alias("n_loans"),
+                 F.median("ratio_pct").alias("_median"),
+                 F.count_if(F.col("ratio_pct") < LOW_INCOME_PCT).alias("_low"))
+            .select("as_of_year", "state", "n_loans",
+                    round_half_even(F.col("_median"), 2).alias("median_ratio_pct"),
+                    percent(F.col("_low"), F.col("n_loans")).alias("low_income_percent")))
+
+
 def distinct_states_df(loans: DataFrame) -> DataFrame:
     """Each distinct non-null state text with its row count, conforming or not."""
     return (loans.where(F.col("state").isNotNull())
@@ -191,6 +219,11 @@ def purpose_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     return purpose_by_year_df(tables.loans(spark, base_dir))
 
 
+def income_ratio_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Applicant income as a percent of the area median, and the low-income share, per state and year."""
+    return income_ratio_by_state_df(tables.loans(spark, base_dir))
+
+
 def distinct_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """State codes present in the loan data with their row counts."""
     return distinct_states_df(tables.loans(spark, base_dir))

@@ -84,7 +84,7 @@ def _rule_flags(x, q, mean, std, median, mad):
     flags = {
         "iqr_amount": (x <= q[0] - 1.5 * iqr) | (x >= q[1] + 1.5 * iqr),
         "zscore_amount": F.abs(x - mean) > 1.96 * std,
-        "mad_amount": (mad > 0) & (F.abs(x - median) / mad > 3),
+        "mad_amount": (mad > 0) & (F.try_divide(F.abs(x - median), mad) > 3),
     }
     return {k: F.coalesce(x.isNotNull() & v, F.lit(False)) for k, v in flags.items()}
 
