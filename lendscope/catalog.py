@@ -72,6 +72,7 @@ JOBS = {
     "json_records": prepare.json_records,
     "export_state_selection": prepare.export_state_selection,
     "export_loans_json_by_state": prepare.export_loans_json_by_state,
+    "export_loans_json_selected": prepare.export_loans_json_selected,
     # filings
     "apply_resubmissions": filings.apply_resubmissions,
     "validate_filing_batches": filings.validate_filing_batches,

@@ -111,3 +111,21 @@ def export_loans_json_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
         folder)
     _, manifest = export.export_json_by_state(enriched, f"{folder}/json")
     return manifest
+
+
+def export_loans_json_selected(spark: SparkSession, base_dir: str,
+                               states: str = " va, md ,XX, Tx,va") -> DataFrame:
+    """Export every enriched loan (no conforming filter) of the states in an argument string.
+
+    The argument is split on commas, trimmed and upper-cased; codes that are
+    not stored states are ignored. Returns the manifest of rows written per
+    selected state.
+    """
+    folder = run_folder(spark, "export")
+    enriched = write_enriched(
+        enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
+                              tables.institutions(spark, base_dir)),
+        folder)
+    _, manifest = export.export_json_by_state(enriched, f"{folder}/json", states=states,
+                                              conforming_only=False)
+    return manifest
