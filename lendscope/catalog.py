@@ -77,6 +77,7 @@ JOBS = {
     "apply_resubmissions": filings.apply_resubmissions,
     "validate_filing_batches": filings.validate_filing_batches,
     "late_filing_report": filings.late_filing_report,
+    "late_filing_effect": filings.late_filing_effect,
     "filing_summary": filings.filing_summary,
     "incremental_batch_load": filings.incremental_batch_load,
     "resubmission_changes": filings.resubmission_changes,

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 import datetime as dt
 
+from lendscope.functions.numeric import percent, round_half_even
 from lendscope.functions.time import days_late, is_late, utc_date
 from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.register import RegisterStore, load_increment
+from lendscope.operators.shares import conforming, non_null
 from lendscope.session import run_folder
 from lendscope.sources import tables
 from lendscope.sources.schema import FILING_KEY, LOAN_KEY
@@ -124,6 +126,29 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
                                   "keys_changed")])
 
 
+def late_filing_effect_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
+    """How much each state's volume share moves when files received after the deadline count.
+
+    Per (year, state) of conforming loans with a state: loans from files in
+    time and from late files, the share of the year's loans counting only the
+    files in time, counting all files, and the change in points.
+    """
+    late_ids = bounded_broadcast(batches.where(is_late("received_at", "as_of_year"))
+                                 .select("batch_id", F.lit(True).alias("_late")))
+    base = non_null(conforming(loans), "as_of_year", "state").join(late_ids, "batch_id", "left")
+    counts = base.groupBy("as_of_year", "state").agg(
+        F.count_if(F.col("_late").isNull()).alias("on_time_loans"),
+        F.count_if(F.col("_late")).alias("late_loans"))
+    year = Window.partitionBy("as_of_year")
+    all_loans = F.col("on_time_loans") + F.col("late_loans")
+    shares = counts.select(
+        "as_of_year", "state", "on_time_loans", "late_loans",
+        percent(F.col("on_time_loans"), F.sum("on_time_loans").over(year)).alias("on_time_percent"),
+        percent(all_loans, F.sum(all_loans).over(year)).alias("percent"))
+    return shares.withColumn("change_points",
+                             round_half_even(F.col("percent") - F.col("on_time_percent"), 2))
+
+
 def register_report(store: RegisterStore, current: DataFrame | None = None) -> DataFrame:
     """Per loaded filing: current submission, its batch count and its rows in the register.
 
@@ -199,3 +224,8 @@ def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def resubmission_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows and record keys each resubmission dropped, added or changed."""
     return resubmission_changes_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+
+
+def late_filing_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each state's volume share with and without the files received after the deadline."""
+    return late_filing_effect_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
