@@ -39,18 +39,19 @@ def top_groups_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
     return ranked.select("group_rank", column, F.col("_w").cast("long").alias("n_loans"))
 
 
-def market_metrics_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
-    """Per (year, top value): amount, volume, both in thousands, and both within-top shares.
+def _year_value_totals(loans: DataFrame, column: str, top: int) -> tuple[DataFrame, DataFrame]:
+    """The checkpointed (year, value) aggregate and its ``top`` values, ranked.
 
-    The (year, value) aggregate is the only pass over the loans; it is
-    checkpointed (one row per year and value) so that choosing the top values
-    and keeping their rows both read it instead of scanning the loans twice.
+    The aggregate is the only pass over the loans; it has one row per year
+    and value, so it is checkpointed and both choosing the top values and
+    keeping their rows read it instead of scanning the loans twice.
     """
     checkpoint_root(loans.sparkSession)
     agg = _by_year_and_value(loans, column).checkpoint(eager=True)
-    chosen = top_values(agg, column, "_with_amount", top).select(column)
-    # ``chosen`` is a limit of ``top`` rows, so its broadcast size is bounded.
-    kept = agg.join(F.broadcast(chosen), on=column, how="left_semi")
+    return agg, top_values(agg, column, "_with_amount", top)
+
+
+def _with_shares(kept: DataFrame, column: str) -> DataFrame:
     year = Window.partitionBy("as_of_year")
     return kept.select(
         "as_of_year", column, "total_loan_amount", "total_loan_volume",
@@ -60,16 +61,27 @@ def market_metrics_df(loans: DataFrame, column: str, top: int = TOP) -> DataFram
         percent(F.col("total_loan_volume"), F.sum("total_loan_volume").over(year)).alias("volume_share"))
 
 
+def _top_rows(agg: DataFrame, ranked: DataFrame, column: str) -> DataFrame:
+    # ``ranked`` is a limit of ``top`` rows, so its broadcast size is bounded.
+    return agg.join(F.broadcast(ranked.select(column)), on=column, how="left_semi")
+
+
+def market_metrics_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
+    """Per (year, top value): amount, volume, both in thousands, and both within-top shares."""
+    agg, ranked = _year_value_totals(loans, column, top)
+    return _with_shares(_top_rows(agg, ranked, column), column)
+
+
 def metrics_wide_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
     """The top-value metrics as a year-by-value cross-tab.
 
     One row per year; for each top value ``v`` the columns ``v_volume_000``,
     ``v_amount_000`` and ``v_volume_share``. The pivot values are the (at most
-    ``top``) chosen values, collected from the ranked list.
+    ``top``) chosen values, collected in rank order to name the columns.
     """
-    long = market_metrics_df(loans, column, top)
-    values = [r[0] for r in top_groups_df(loans, column, top).orderBy("group_rank")
-              .select(column).collect()]
+    agg, ranked = _year_value_totals(loans, column, top)
+    values = [r[0] for r in ranked.orderBy("group_rank").select(column).collect()]
+    long = _with_shares(_top_rows(agg, ranked, column), column)
     return (long.groupBy("as_of_year").pivot(column, values)
             .agg(F.first("volume_000").alias("volume_000"),
                  F.first("amount_000").alias("amount_000"),
