@@ -29,6 +29,7 @@ STATE_COUNT_SCHEMA = "as_of_year int, state string, total_confirmed_loans bigint
 ARRIVAL_SCHEMA = "arrival_date date, as_of_year int, n_rows bigint, n_late bigint"
 DUPLICATE_SCHEMA = ("as_of_year int, respondent_id string, agency_code int, sequence_number bigint, "
                     "row_count bigint, first_received_at timestamp, last_received_at timestamp")
+ALERT_SCHEMA = DUPLICATE_SCHEMA + ", alert_epoch bigint"
 
 
 # ---- state volume share ---------------------------------------------------------------
@@ -85,15 +86,19 @@ def key_counts_stream(rows: DataFrame) -> DataFrame:
 
 
 def _write_duplicates(updated: DataFrame, epoch: int, out_dir: str, alerts_dir: str) -> None:
-    """Keep updated keys that now repeat; alert those not seen repeating in earlier epochs."""
+    """Keep updated keys that now repeat; alert those that no earlier micro-batch alerted.
+
+    The earlier alerts hold each repeated key once, so the check reads the
+    set of keys that have repeated so far, not every earlier update.
+    """
     spark = updated.sparkSession
     write_epoch(updated.where(F.col("row_count") > 1), out_dir, epoch)
     if epoch_committed(spark, alerts_dir, epoch):
         return
-    written = read_epochs(spark, out_dir, DUPLICATE_SCHEMA)
-    earlier = written.where(F.col("epoch") < epoch).select(*LOAN_KEY).distinct()
-    current = written.where(F.col("epoch") == epoch).drop("epoch")
-    fresh = _anti_on_keys(current, earlier)
+    current = read_epochs(spark, out_dir, DUPLICATE_SCHEMA).where(F.col("epoch") == epoch).drop("epoch")
+    alerted = (read_epochs(spark, alerts_dir, ALERT_SCHEMA)
+               .where(F.col("epoch") < epoch).select(*LOAN_KEY))
+    fresh = _anti_on_keys(current, alerted)
     write_epoch(fresh.withColumn("alert_epoch", F.lit(epoch).cast("long")), alerts_dir, epoch)
 
 
@@ -118,7 +123,7 @@ def duplicate_keys_result(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def duplicate_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     """One alert per key, from the micro-batch in which it first repeated."""
-    return read_epochs(spark, alerts_dir, DUPLICATE_SCHEMA + ", alert_epoch bigint").drop("epoch")
+    return read_epochs(spark, alerts_dir, ALERT_SCHEMA).drop("epoch")
 
 
 # ---- current loans --------------------------------------------------------------------
