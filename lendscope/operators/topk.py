@@ -30,7 +30,11 @@ def rows_of_top_members(df: DataFrame, group: list[str], member: list[str],
 
 
 def top_values(df: DataFrame, value: str, weight: str, k: int) -> DataFrame:
-    """The ``k`` values with the largest total ``weight``, ties by value ascending, ranked 1..k."""
+    """The ``k`` values with the largest total ``weight``, ties by value ascending, ranked 1..k.
+
+    The limit runs as a distributed top-k (each task keeps its best ``k``);
+    the ranking window then sees at most ``k`` rows.
+    """
     totals = df.groupBy(value).agg(F.sum(weight).alias("_w"))
     w = Window.orderBy(F.col("_w").desc(), F.col(value).asc())
     ranked = totals.orderBy(F.col("_w").desc(), F.col(value).asc()).limit(k)
