@@ -68,14 +68,18 @@ def top_lenders_year_pivot_df(loans: DataFrame, panel: DataFrame, top: int = 10,
 
 def lender_running_total_df(loans: DataFrame, panel: DataFrame, top: int = 10,
                             years: list[int] = YEARS) -> DataFrame:
-    """Per selected (state, lender) and year: the count (0 when none) and the sum of earlier years."""
+    """Per selected (state, lender) and year: the count (0 when none) and the sum of earlier years.
+
+    The selected lenders' yearly counts are folded into one row per lender
+    (one column per year) and unfolded again with zeros filled, so every
+    year appears without joining the report to itself.
+    """
     long = top_lenders_by_year_df(loans, panel, top)
-    pairs = long.select("state", "lender").distinct()
-    grid = pairs.select("state", "lender",
-                        F.explode(F.array(*[F.lit(y) for y in years])).alias("as_of_year"))
-    filled = (grid.join(long, ["state", "lender", "as_of_year"], "left")
-              .select("state", "lender", "as_of_year",
-                      F.coalesce("loans_count", F.lit(0)).cast("long").alias("loans_count")))
+    wide = long.groupBy("state", "lender").pivot("as_of_year", years).agg(F.sum("loans_count"))
+    cells = F.array(*[F.struct(F.lit(y).alias("as_of_year"),
+                               F.coalesce(F.col(str(y)), F.lit(0)).cast("long").alias("loans_count"))
+                      for y in years])
+    filled = wide.select("state", "lender", F.inline(cells))
     return with_running_total(filled, "loans_count", ["state", "lender"], "as_of_year",
                               "stack_offset")
 
