@@ -144,6 +144,13 @@ def _duplicate_changes(after: DataFrame) -> DataFrame:
         F.lit(0).alias("old_rows_cleared"))
 
 
+def recheck_tagged_df(tagged: DataFrame, value: str = AMOUNT) -> DataFrame:
+    """The recheck over one table whose boolean ``_new`` column marks the appended rows."""
+    after = tagged.select(*LOAN_KEY, value, "_new")
+    out = _duplicate_changes(after).unionByName(_outlier_changes(after, value))
+    return out.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RECHECK_SCHEMA.split(", ")])
+
+
 def recheck_after_append_df(base: DataFrame, appended: DataFrame, value: str = AMOUNT) -> DataFrame:
     """Rerun the duplicate-key and outlier checks after ``appended`` rows join ``base``.
 
@@ -154,16 +161,21 @@ def recheck_after_append_df(base: DataFrame, appended: DataFrame, value: str = A
     repeated keys.
     """
     cols = [*LOAN_KEY, value]
-    after = (base.select(*cols).withColumn("_new", F.lit(False))
-             .unionByName(appended.select(*cols).withColumn("_new", F.lit(True))))
-    out = _duplicate_changes(after).unionByName(_outlier_changes(after, value))
-    return out.select(*[F.col(c.split()[0]).cast(c.split()[1]) for c in RECHECK_SCHEMA.split(", ")])
+    tagged = (base.select(*cols).withColumn("_new", F.lit(False))
+              .unionByName(appended.select(*cols).withColumn("_new", F.lit(True))))
+    return recheck_tagged_df(tagged, value)
 
 
-def split_late_rows(loans: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows of files received in time, rows of files received after the filing deadline)."""
-    late = bounded_broadcast(batches.where(is_late("received_at", "as_of_year")).select("batch_id"))
-    return (loans.join(late, "batch_id", "left_anti"), loans.join(late, "batch_id", "left_semi"))
+def tag_late_rows(loans: DataFrame, batches: DataFrame) -> DataFrame:
+    """Loans with ``_new`` true for rows of files received after the filing deadline.
+
+    One pass over the loans: the late files' ids are broadcast (after a size
+    check) and joined to every row.
+    """
+    late = bounded_broadcast(batches.where(is_late("received_at", "as_of_year"))
+                             .select("batch_id", F.lit(True).alias("_late")))
+    return (loans.join(late, "batch_id", "left")
+            .withColumn("_new", F.coalesce(F.col("_late"), F.lit(False))).drop("_late"))
 
 
 # ---- queries over a folder of tables -------------------------------------------------
@@ -210,8 +222,8 @@ def duplicate_institution_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def recheck_quality_after_append(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the late filings changed in the duplicate-key and outlier checks of the on-time register."""
-    base, appended = split_late_rows(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
-    return recheck_after_append_df(base, appended)
+    tagged = tag_late_rows(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    return recheck_tagged_df(tagged)
 
 
 def conforming_limit_check(spark: SparkSession, base_dir: str) -> DataFrame:
