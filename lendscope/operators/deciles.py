@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.session import checkpoint_root
 from lendscope.sources.schema import LOAN_SIZE_LABELS
 
 PROBABILITIES = [i / 10 for i in range(11)]
@@ -53,16 +54,25 @@ def with_loan_size(df: DataFrame, value: str = "loan_amount_000",
 
 
 def edge_table(df: DataFrame, value: str = "loan_amount_000") -> DataFrame:
-    """Eleven rows: edge number, edge, the label of the bin it closes, and that bin's loans."""
-    edges = (df.where(F.col(value).isNotNull())
-             .select(F.transform(F.percentile(F.col(value), PROBABILITIES),
-                                 lambda e: F.round(e, 9)).alias("edges"))
-             .select(F.posexplode("edges").alias("edge_no", "edge")))
-    counts = (with_loan_size(df.select(value), value)
-              .where(F.col("loan_amount_bin").isNotNull())
-              .groupBy("loan_amount_bin").agg(F.count(F.lit(1)).alias("n_loans")))
+    """Eleven rows: edge number, edge, the label of the bin it closes, and that bin's loans.
+
+    One pass over ``df`` builds the histogram of distinct amounts (combined
+    map-side, checkpointed: one row per distinct amount); the edges are the
+    frequency-weighted exact quantiles of that histogram, and the bin counts
+    are sums over it, so the loans are read once.
+    """
+    checkpoint_root(df.sparkSession)
+    hist = (df.where(F.col(value).isNotNull()).groupBy(value)
+            .agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True))
+    edges = (hist.select(F.transform(F.percentile(F.col(value), PROBABILITIES, F.col("_n")),
+                                     lambda e: F.round(e, 9)).alias("edges")))
+    edges_col = edges.scalar()
+    counts = (hist.withColumn("_edges", edges_col)
+              .withColumn("loan_amount_bin", bin_of(F.col(value), F.col("_edges")))
+              .groupBy("loan_amount_bin").agg(F.sum("_n").alias("n_loans")))
+    rows = edges.select(F.posexplode("edges").alias("edge_no", "edge"))
     # ``counts`` has one row per bin, at most ten.
-    joined = edges.join(F.broadcast(counts), edges["edge_no"] == counts["loan_amount_bin"], "left")
+    joined = rows.join(F.broadcast(counts), rows["edge_no"] == counts["loan_amount_bin"], "left")
     return joined.select(
         F.col("edge_no").cast("int").alias("edge_no"), F.col("edge").cast("double").alias("edge"),
         F.when(F.col("edge_no") > 0, label_of(F.col("edge_no"))).alias("loan_amount_size"),

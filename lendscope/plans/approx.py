@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import parse_number
 from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.shares import conforming, non_null
+from lendscope.session import checkpoint_root
 from lendscope.sources import tables
 
 # Sketch accuracy: the rank error is at most 1 / ACCURACY of the group's row count.
@@ -70,8 +71,12 @@ def approx_distinct_lenders_by_state_df(loans: DataFrame, rsd: float = DISTINCT_
     """
     base = non_null(conforming(loans), "as_of_year", "state").select(
         "as_of_year", "state", F.struct("respondent_id", "agency_code").alias("lender"))
+    # One row per (year, state): checkpointed so the size check and the final
+    # join read it instead of re-running the sketch over the loans.
+    checkpoint_root(loans.sparkSession)
     estimate = (base.groupBy("as_of_year", "state")
-                .agg(F.approx_count_distinct("lender", rsd).alias("estimate")))
+                .agg(F.approx_count_distinct("lender", rsd).alias("estimate"))
+                .checkpoint(eager=True))
     small = bounded_broadcast(estimate.where(F.col("estimate") < exact_below)
                               .select("as_of_year", "state"))
     exact = (base.join(small, ["as_of_year", "state"], "left_semi")
