@@ -13,11 +13,13 @@ of keys; the session uses the RocksDB state store so it can exceed memory.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.time import is_late, utc_date, year_start
 from lendscope.operators.joins import bounded_broadcast
+from lendscope.operators.layout import spread_if_narrow
 from lendscope.operators.register import RegisterStore, new_increment_id
 from lendscope.operators.shares import conforming, non_null, with_share
 from lendscope.sources.schema import LOAN_KEY
@@ -140,9 +142,14 @@ def _upsert_current(rows: DataFrame, epoch: int, store: RegisterStore, batches:
         return
     known = bounded_broadcast(batches.select("batch_id", "as_of_year", "respondent_id", "agency_code",
                                              "submission_no", "received_at"))
-    kept = rows.join(known.select("batch_id"), "batch_id", "left_semi")
-    seen = known.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
-    store.append(kept, seen, increment=prefix + new_increment_id())
+    # The micro-batch is read twice (its rows, then its batch ids); keep it for both.
+    rows = spread_if_narrow(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = rows.join(known.select("batch_id"), "batch_id", "left_semi")
+        seen = known.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
+        store.append(kept, seen, increment=prefix + new_increment_id())
+    finally:
+        rows.unpersist()
 
 
 def start_current_loans(rows: DataFrame, batches: DataFrame, root: str, checkpoint: str,
