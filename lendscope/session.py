@@ -54,6 +54,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            # DataFrame.checkpoint() writes to the context's folder; point it at the setting.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
