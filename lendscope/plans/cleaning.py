@@ -15,7 +15,9 @@ from lendscope.functions.numeric import fill_then_parse, parse_number
 from lendscope.functions.text import is_missing_marker
 from lendscope.operators.joins import enrich_with_lenders
 from lendscope.operators.stats import null_counts, numeric_summary
+from lendscope.session import run_folder
 from lendscope.sources import tables
+from lendscope.sources.sinks import write_table
 from lendscope.sources.schema import LOAN_ROW_ID, TYPED_MEASURES
 
 # Columns whose stored nulls are counted before any fill.
@@ -63,8 +65,9 @@ def null_counts_df(enriched: DataFrame, columns: list[str] = NULL_COUNT_COLUMNS)
 # ---- queries over a folder of tables -------------------------------------------------
 
 def clean_loan_measures(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four hand-typed loan measures as numbers."""
-    return clean_measures_df(tables.loans(spark, base_dir))
+    """Write the cleaned loans table (the four hand-typed measures as numbers) and return it."""
+    cleaned = clean_measures_df(tables.loans(spark, base_dir))
+    return write_table(cleaned, f"{run_folder(spark, 'clean')}/clean_loans", ["as_of_year"])
 
 
 def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:

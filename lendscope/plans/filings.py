@@ -21,6 +21,7 @@ from lendscope.operators.register import RegisterStore, load_increment
 from lendscope.operators.shares import conforming, non_null
 from lendscope.session import run_folder
 from lendscope.sources import tables
+from lendscope.sources.sinks import write_table
 from lendscope.sources.schema import FILING_KEY, LOAN_KEY
 
 
@@ -192,13 +193,23 @@ def run_incremental_load(spark: SparkSession, loans: DataFrame, batches: DataFra
 # ---- queries over a folder of tables -------------------------------------------------
 
 def apply_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current loan register: each filing's rows from its highest submission."""
-    return apply_resubmissions_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    """Merge every filing batch into a current-loans table and return it.
+
+    The batches go through the register store in one increment, so each
+    filing keeps only the rows of its highest submission; the materialised
+    table equals ``apply_resubmissions_df`` of the same inputs.
+    """
+    root = run_folder(spark, "resubmissions")
+    store = RegisterStore(spark, root)
+    load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    return store.write_current(f"{root}/current")
 
 
 def validate_filing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files whose declared row count is missing or wrong."""
-    return validate_filing_batches_df(tables.filing_batches(spark, base_dir), tables.loans(spark, base_dir))
+    """Write the list of files whose declared row count is missing or wrong, and return it."""
+    rejected = validate_filing_batches_df(tables.filing_batches(spark, base_dir),
+                                          tables.loans(spark, base_dir))
+    return write_table(rejected, f"{run_folder(spark, 'validation')}/rejected_files")
 
 
 def late_filing_report(spark: SparkSession, base_dir: str) -> DataFrame:
