@@ -67,6 +67,7 @@ def test_export_state_argument(spark):
 def test_csv_landing_keeps_padded_markers(spark):
     folder = tempfile.mkdtemp(dir="/tmp")
     path = os.path.join(folder, "loans.csv")
+    # A made-up two-line register: padded markers, a leading-zero id and a row without an id.
     with open(path, "w") as fh:
         fh.write("as_of_year,respondent_id,agency_code,sequence_number,state,applicant_income_000\n")
         fh.write("2012,0012,1,1, NA,NA   \n")

@@ -94,6 +94,7 @@ def test_daily_arrivals_stream_matches_sql(spark, arriving):
 def test_rerun_micro_batch_writes_once(spark):
     from lendscope.streaming.source import read_epochs, write_epoch
     out = tempfile.mkdtemp(dir="/tmp")
+    # Made-up counts standing in for one micro-batch's output.
     df = spark.createDataFrame([(2012, "VA", 3), (2013, "MD", 1)], jobs.STATE_COUNT_SCHEMA)
     write_epoch(df, out, 0)
     write_epoch(df, out, 0)
