@@ -196,13 +196,12 @@ def apply_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every filing batch into a current-loans table and return it.
 
     The batches go through the register store in one increment, so each
-    filing keeps only the rows of its highest submission; the materialised
-    table equals ``apply_resubmissions_df`` of the same inputs.
+    filing keeps only the rows of its highest submission; the stored register
+    read as current rows equals ``apply_resubmissions_df`` of the same inputs.
     """
-    root = run_folder(spark, "resubmissions")
-    store = RegisterStore(spark, root)
+    store = RegisterStore(spark, run_folder(spark, "resubmissions"))
     load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
-    return store.write_current(f"{root}/current")
+    return store.current_rows()
 
 
 def validate_filing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
