@@ -1,0 +1,15 @@
+"""The partition-spreading guard only acts on inputs narrower than the session's cores."""
+
+from lendscope.operators.layout import spread_if_narrow
+
+
+def test_narrow_input_is_spread(spark):
+    one = spark.range(100).coalesce(1)
+    spread = spread_if_narrow(one)
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert sorted(r.id for r in spread.collect()) == list(range(100))
+
+
+def test_wide_input_is_left_alone(spark):
+    wide = spark.range(100).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_if_narrow(wide) is wide
