@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import packing, sentencepiece_bpe
+from lendscope.llm import packing, quality, sentencepiece_bpe
+from lendscope.llm.sampling import remainder
 from lendscope.llm.shipping import ship_library
 from lendscope.session import checkpoint_root
 
@@ -27,6 +28,16 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from two thirds of the labels."""
+    documents = table(spark, folder, "documents")
+    held_out = remainder("doc_id", 3) == 1
+    model = quality.fit(documents, table(spark, folder, "labels").where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"), quality.quality_score(F.col("text"), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of each document."""
     documents = table(spark, folder, "documents")
