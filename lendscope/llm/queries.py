@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import packing, quality, sentencepiece_bpe
+from lendscope.llm import language, packing, quality, sentencepiece_bpe, toxicity
 from lendscope.llm.sampling import remainder
 from lendscope.llm.shipping import ship_library
 from lendscope.session import checkpoint_root
@@ -38,6 +38,32 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from four fifths of the rows."""
+    documents = table(spark, folder, "documents")
+    held_out = remainder("doc_id", 5) == 0
+    model = language.fit(documents, documents.where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"),
+        language.predicted_language(F.col("text"), model).alias("found")
+    ).select("doc_id", "held_out", "found.*")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, with the examples that speak for it.
+
+    Learnt from four fifths of the labels.
+    """
+    documents = table(spark, folder, "documents")
+    held_out = remainder("doc_id", 5) == 0
+    model = toxicity.fit(documents, table(spark, folder, "labels").where(~held_out))
+    return documents.select(
+        "doc_id", held_out.alias("held_out"),
+        toxicity.toxicity_score(F.col("text"), model).alias("found")
+    ).select("doc_id", "held_out", "found.score",
+             (F.col("found.score") >= 0.5).cast("int").alias("predicted"), "found.examples")
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of each document."""
     documents = table(spark, folder, "documents")
