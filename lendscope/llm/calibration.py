@@ -10,20 +10,22 @@ def logistic(values: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(raw: np.ndarray, labels: np.ndarray, weights: np.ndarray,
-                 ridge: float = 1e-3, steps: int = 50) -> tuple[float, float]:
-    """Slope and offset of the weighted logistic fit of 0/1 labels to one raw output.
+                 ridge: float = 1e-3, steps: int = 50) -> tuple[np.ndarray, float]:
+    """Slopes and offset of the weighted logistic fit of 0/1 labels to raw outputs.
 
-    The slope never turns negative. One class alone, or no rows, gives slope 0.
+    ``raw`` has a row for each example and a column for each output. No slope is
+    negative. One class alone, or no rows, gives slopes of 0.
     """
-    if len(raw) == 0:
-        return 0.0, 0.0
+    rows, outputs = raw.shape
+    if rows == 0:
+        return np.zeros(outputs), 0.0
     positive = (weights @ labels + 1) / (weights.sum() + 2)
+    solution = np.append(np.zeros(outputs), np.log(positive / (1 - positive)))
     if len(set(labels.tolist())) < 2:
-        return 0.0, float(np.log(positive / (1 - positive)))
-    scale = float(raw.std()) or 1.0
-    inputs = np.stack([raw / scale, np.ones(len(raw))], axis=1)
-    solution = np.array([0.0, np.log(positive / (1 - positive))])
-    penalty = ridge * weights.sum() * np.diag([1.0, 0.0])
+        return solution[:-1], float(solution[-1])
+    scale = np.where(raw.std(axis=0) > 0, raw.std(axis=0), 1.0)
+    inputs = np.column_stack([raw / scale, np.ones(rows)])
+    penalty = ridge * weights.sum() * np.diag(np.append(np.ones(outputs), 0.0))
 
     def loss(point: np.ndarray) -> float:
         margin = inputs @ point
@@ -34,10 +36,10 @@ def fit_logistic(raw: np.ndarray, labels: np.ndarray, weights: np.ndarray,
         chance = logistic(inputs @ solution)
         slope = inputs.T @ (weights * (chance - labels)) + penalty @ solution
         curve = (inputs * (weights * chance * (1 - chance))[:, None]).T @ inputs + penalty
-        step = np.linalg.solve(curve + 1e-9 * np.eye(2), slope)
+        step = np.linalg.solve(curve + 1e-9 * np.eye(outputs + 1), slope)
         while loss(solution - step) > loss(solution) and np.abs(step).max() > 1e-9:
             step = step / 2
         solution = solution - step
         if np.abs(step).max() < 1e-8:
             break
-    return max(0.0, float(solution[0] / scale)), float(solution[1])
+    return np.maximum(solution[:-1] / scale, 0.0), float(solution[-1])

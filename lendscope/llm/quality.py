@@ -111,9 +111,9 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "quality", key:
     held_back = learning.where(F.col("part") % 2 == 0).select(
         size_difference(F.col("text"), model).alias("raw"), F.col(label).alias("label"),
         "weight").toPandas()
-    slope, offset = fit_logistic(held_back["raw"].to_numpy(float), held_back["label"].to_numpy(float),
+    (slope,), offset = fit_logistic(held_back[["raw"]].to_numpy(float), held_back["label"].to_numpy(float),
                                  held_back["weight"].to_numpy(float))
-    return QualityModel(bad, good, slope, offset)
+    return QualityModel(bad, good, float(slope), offset)
 
 
 def score_text(text: str, model: QualityModel) -> float:

@@ -3,8 +3,10 @@
 Examples and documents are TF-IDF vectors over the terms that tell the two classes
 apart. Nearness is the exact cosine, found with an inverted index that keeps the
 largest weight of each term for each block of examples: blocks that cannot reach
-the current nearest ones are skipped. Votes are weighted by similarity and
-calibrated on the examples themselves, each left out of its own vote.
+the current nearest ones are skipped. Votes are weighted by similarity. Their
+calibration also takes the length of the document's own TF-IDF vector, since one
+chance word says less than several; it is fitted on the examples themselves, each
+left out of its own vote.
 """
 
 from __future__ import annotations
@@ -88,7 +90,7 @@ class ToxicityModel:
     labels: list[int] = field(default_factory=list)
     vectors: list[dict[int, float]] = field(default_factory=list)
     neighbours: int = 15
-    slope: float = 0.0
+    slopes: np.ndarray = field(default_factory=lambda: np.zeros(2))
     offset: float = 0.0
     without_terms: float = 0.5
 
@@ -96,11 +98,11 @@ class ToxicityModel:
     def index(self) -> BlockMaxIndex:
         return BlockMaxIndex(self.vectors, len(self.vocabulary))
 
-    def vector(self, counts: tuple[tuple[int, int], ...]) -> dict[int, float]:
-        """Unit TF-IDF vector of term counts."""
+    def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[dict[int, float], float]:
+        """Unit TF-IDF vector of term counts, and its length before."""
         weights = {term: (1 + np.log(count)) * self.idf[term] for term, count in counts}
-        norm = sum(weight * weight for weight in weights.values()) ** 0.5
-        return {term: float(weight / norm) for term, weight in weights.items()}
+        norm = float(sum(weight * weight for weight in weights.values()) ** 0.5)
+        return {term: float(weight / norm) for term, weight in weights.items()}, norm
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic examples among the near ones, by similarity."""
@@ -109,10 +111,11 @@ class ToxicityModel:
 
     def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
         """Probability of toxicity and the keys of the examples that speak for it."""
-        near = self.index.nearest(self.vector(counts), self.neighbours) if counts else []
+        vector, norm = self.vector(counts)
+        near = self.index.nearest(vector, self.neighbours)
         if not near:
             return self.without_terms, []
-        chance = float(logistic(np.array(self.slope * self.vote(near) + self.offset)))
+        chance = float(logistic(self.slopes @ [self.vote(near), norm] + self.offset))
         return chance, [self.keys[row] for _, row in near]
 
 
@@ -140,38 +143,35 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
 
 
 def select_terms(examples: DataFrame, label: str, most: int, association: float,
-                 strength: float) -> pd.DataFrame:
-    """The terms whose presence depends most on the 0/1 label, by the chi-square statistic.
+                 support: float) -> pd.DataFrame:
+    """The terms whose presence raises the chance of label 1 most, by the chi-square statistic.
 
-    ``examples`` has ``text`` and the label. Returns at most ``most`` rows of term
-    and document frequency. Terms in under 3 texts are left out, as are those below
-    ``association`` or below the part ``strength`` of the strongest term: words that
-    a few near copies share come out far weaker than words that make texts toxic.
+    ``examples`` has ``text`` and the 0/1 label. Returns at most ``most`` rows of term
+    and document frequency. Terms below ``association``, in under 3 texts or in less
+    than the part ``support`` of the texts with label 1 are left out: a few near copies
+    share chance words.
     """
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
         return pd.Series([list(set(_WORDS.findall(text.lower()))) for text in texts], dtype=object)
 
-    totals = examples.agg(F.count("*").alias("texts"), F.sum(label).alias("toxic_texts"))
-    with_term = F.col("with_term").cast("double")
-    toxic_with = F.col("toxic_with").cast("double")
-    clean_with = with_term - toxic_with
-    toxic, clean = F.col("toxic_texts"), F.col("texts") - F.col("toxic_texts")
-    chi_square = F.try_divide(
-        F.col("texts") * F.pow(toxic_with * (clean - clean_with) - clean_with * (toxic - toxic_with), F.lit(2.0)),
-        with_term * (F.col("texts") - with_term) * toxic * clean)
-    terms = (examples.select(label, F.explode(distinct_terms("text")).alias("term"))
+    totals = examples.agg(F.count("*").alias("texts"), F.sum(label).alias("toxic"))
+    lift = F.col("toxic_with") * F.col("texts") - F.col("with_term") * F.col("toxic")
+    spread = (F.col("with_term") * (F.col("texts") - F.col("with_term")) * F.col("toxic")
+              * (F.col("texts") - F.col("toxic")).cast("double"))
+    return (examples.select(label, F.explode(distinct_terms("text")).alias("term"))
             .groupBy("term").agg(F.count("*").alias("with_term"), F.sum(label).alias("toxic_with"))
             .where("with_term >= 3").crossJoin(F.broadcast(totals))
-            .withColumn("chi_square", chi_square).where(F.col("chi_square") >= association)
+            .where((lift > 0) & (F.col("toxic_with") >= support * F.col("toxic")))
+            .withColumn("chi_square", F.try_divide(F.col("texts") * F.pow(lift, F.lit(2.0)), spread))
+            .where(F.col("chi_square") >= association)
             .orderBy(F.desc("chi_square"), "term").limit(most)
-            .toPandas())
-    return terms[terms["chi_square"] >= strength * terms["chi_square"].max()]
+            .select("term", "with_term", "texts").toPandas())
 
 
 def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
         per_class: int = 6000, terms: int = 512, association: float = 20.0,
-        strength: float = 0.25, neighbours: int = 15) -> ToxicityModel:
+        support: float = 0.01, neighbours: int = 15) -> ToxicityModel:
     """Learn from at most ``per_class`` documents of each class (0 clean, 1 toxic).
 
     ``labelled`` holds the keys and labels to learn from; other labels are ignored.
@@ -183,7 +183,7 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: st
                 .join(F.broadcast(chosen), key)
                 .groupBy("text", label).agg(F.min(key).alias(key), F.max("weight").alias("weight"))
                 .checkpoint())
-    selected = select_terms(examples, label, terms, association, strength)
+    selected = select_terms(examples, label, terms, association, support)
     vocabulary = {term: number for number, term in enumerate(selected["term"])}
 
     @F.pandas_udf("array<array<int>>")
@@ -202,10 +202,12 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: st
     with_terms = np.flatnonzero(~bare)
     model.keys = [int(value) for value in rows[key].to_numpy()[with_terms]]
     model.labels = [int(value) for value in labels[with_terms]]
-    model.vectors = [model.vector(counts[row]) for row in with_terms]
-    votes = np.array([model.vote([entry for entry in model.index.nearest(vector, neighbours + 1)
-                                  if entry[1] != row][:neighbours])
-                      for row, vector in enumerate(model.vectors)])
-    model.slope, model.offset = fit_logistic(votes, labels[with_terms], weights[with_terms])
+    vectors = [model.vector(counts[row]) for row in with_terms]
+    model.vectors = [vector for vector, _ in vectors]
+    outputs = [(model.vote([entry for entry in model.index.nearest(vector, neighbours + 1)
+                            if entry[1] != row][:neighbours]), norm)
+               for row, (vector, norm) in enumerate(vectors)]
+    model.slopes, model.offset = fit_logistic(np.array(outputs).reshape(-1, 2), labels[with_terms],
+                                              weights[with_terms])
     model.__dict__.pop("index", None)  # built anew in each Python worker
     return model
