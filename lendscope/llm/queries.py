@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import language, packing, quality, sentencepiece_bpe, toxicity
+from lendscope.llm import language, packing, quality, sentencepiece_bpe, sharding, toxicity
 from lendscope.llm.sampling import remainder
 from lendscope.llm.shipping import ship_library
 from lendscope.session import checkpoint_root
@@ -76,3 +76,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 1024 tokens; one row for each piece."""
     return packing.pack_documents(table(spark, folder, "documents"),
                                   tokenizer_file("byte_bpe_50k.json"), capacity=1024)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents on 16 shards whose row counts are at most one apart."""
+    documents = table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit(""))
+    sized = documents.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                             F.crc32(text).alias("text_crc32"))
+    return sharding.assign_shards(sized, shards=16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
