@@ -12,15 +12,29 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.llm import language, packing, quality, sentencepiece_bpe, sharding, toxicity
+from lendscope.llm import (
+    exact_dedup,
+    language,
+    packing,
+    quality,
+    sentencepiece_bpe,
+    sharding,
+    simhash,
+    toxicity,
+)
 from lendscope.llm.sampling import remainder
 from lendscope.llm.shipping import ship_library
 from lendscope.session import checkpoint_root
 
 
-def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Make checkpoints and this library's functions work in a session."""
     checkpoint_root(spark)
     ship_library(spark)
+
+
+def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -87,3 +101,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(sized, shards=16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the row that stays of those with the same text."""
+    return exact_dedup.find_copies(table(spark, folder, "documents"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and group of near copies of each document."""
+    return simhash.near_groups(table(spark, folder, "documents"), shingle=4, distance=4)
