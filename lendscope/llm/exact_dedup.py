@@ -29,6 +29,9 @@ BUCKET_BYTES = 32 << 20
 #: Most doublings of the directory, which bounds its size; buckets grow beyond it.
 MAX_DEPTH = 16
 
+#: Documents whose copies are merged at a time.
+MERGED_ROWS = 2000
+
 #: Hex digits of the digest that make up the key of a text.
 KEY_DIGITS = 8
 
@@ -71,8 +74,9 @@ def directory(digests: DataFrame, capacity: int) -> tuple[DataFrame, int]:
 
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each different text of a batch, with its rows and largest key."""
-    for batch in batches:
+    """One row for each different text among MERGED_ROWS, with its rows and largest key."""
+    for batch in (whole.slice(start, MERGED_ROWS) for whole in batches
+                  for start in range(0, whole.num_rows, MERGED_ROWS)):
         rows, largest = Counter(), {}
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             data = normalised(text)

@@ -30,8 +30,8 @@ _WORDS = re.compile(r"[^\W\d_]+")
 
 SCORE_SCHEMA = "score double, examples array<long>"
 
-#: Times the expected number of toxic texts that must have a term.
-MIN_LIFT = 2
+#: How many times commoner a term must be in toxic texts than in clean ones.
+MIN_LIFT = 5
 
 #: Examples in a block of the index.
 BLOCK = 128
@@ -159,14 +159,15 @@ def select_terms(examples: DataFrame, label: str, most: int, association: float,
         return pd.Series([list(set(_WORDS.findall(text.lower()))) for text in texts], dtype=object)
 
     totals = examples.agg(F.count("*").alias("texts"), F.sum(label).alias("toxic"))
-    expected = F.col("with_term") * F.col("toxic") / F.col("texts")
+    clean_with = F.col("with_term") - F.col("toxic_with")
     lift = F.col("toxic_with") * F.col("texts") - F.col("with_term") * F.col("toxic")
     spread = (F.col("with_term") * (F.col("texts") - F.col("with_term")) * F.col("toxic")
               * (F.col("texts") - F.col("toxic")).cast("double"))
     return (examples.select(label, F.explode(distinct_terms("text")).alias("term"))
             .groupBy("term").agg(F.count("*").alias("with_term"), F.sum(label).alias("toxic_with"))
             .where("with_term >= 3").crossJoin(F.broadcast(totals))
-            .where((F.col("toxic_with") >= MIN_LIFT * expected)
+            .where((F.col("toxic_with") * (F.col("texts") - F.col("toxic"))
+                    >= MIN_LIFT * clean_with * F.col("toxic"))
                    & (F.col("toxic_with") >= support * F.col("toxic")))
             .withColumn("chi_square", F.try_divide(F.col("texts") * F.pow(lift, F.lit(2.0)), spread))
             .where(F.col("chi_square") >= association)
