@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm import (
+    boilerplate,
     exact_dedup,
     language,
+    neighbour_graph,
     packing,
     quality,
     sentencepiece_bpe,
@@ -111,3 +113,14 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and group of near copies of each document."""
     return simhash.near_groups(table(spark, folder, "documents"), shingle=4, distance=4)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), count=20)
+
+
+def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
+    """Text of each web page without the lines that its site repeats."""
+    return boilerplate.drop_boilerplate(table(spark, folder, "pages"))
