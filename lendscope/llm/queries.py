@@ -29,8 +29,13 @@ from lendscope.llm.shipping import ship_library
 from lendscope.session import checkpoint_root
 
 
+#: Rows handed to a Python worker at a time: whole texts are long.
+BATCH_ROWS = 1000
+
+
 def prepare(spark: SparkSession) -> None:
-    """Make checkpoints and this library's functions work in a session."""
+    """Make checkpoints and this library's functions work in a session, in bounded memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     checkpoint_root(spark)
     ship_library(spark)
 

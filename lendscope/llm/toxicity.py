@@ -176,7 +176,7 @@ def select_terms(examples: DataFrame, label: str, most: int, association: float,
 
 
 def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
-        per_class: int = 6000, terms: int = 512, association: float = 20.0,
+        per_class: int = 3000, terms: int = 512, association: float = 20.0,
         support: float = 0.01, neighbours: int = 15) -> ToxicityModel:
     """Learn from at most ``per_class`` documents of each class (0 clean, 1 toxic).
 
