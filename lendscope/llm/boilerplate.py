@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.session import run_folder
+
 #: What separates or hides text on a page: elements without readable text, comments,
 #: and tags that end a line; then all other tags.
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
@@ -48,7 +50,10 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3,
     fewer than ``least_pages`` pages of its host always stays. Pages without a host
     form one site; null pages have no lines; repeated rows count as pages of their own.
     """
-    lined = pages.select(F.col(key), host_of(F.col(url)).alias("host"), page_lines(F.col(html)).alias("lines"))
+    folder = run_folder(pages.sparkSession, "page-lines")
+    pages.select(F.col(key), host_of(F.col(url)).alias("host"), page_lines(F.col(html)).alias("lines")
+                 ).write.parquet(folder)
+    lined = pages.sparkSession.read.parquet(folder)
     hosts = lined.groupBy("host").agg(F.count("*").alias("host_pages"))
     common = (lined.select("host", F.explode(F.array_distinct(F.transform("lines", digest))).alias("line"))
               .groupBy("host", "line").agg(F.count("*").alias("line_pages"))
