@@ -2,7 +2,7 @@
 
 Exact quantiles keep every distinct value of a group in one aggregation
 buffer; these versions use Spark's quantile sketch (``percentile_approx``,
-rank error 1 / accuracy) and HyperLogLog++ (``approx_count_distinct``),
+rank error 1 / accuracy) and theta sketches of distinct values,
 whose buffers have a fixed size however many rows a group holds.
 """
 
@@ -12,18 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import parse_number
-from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.shares import conforming, non_null
-from lendscope.session import checkpoint_root
 from lendscope.sources import tables
 
 # Sketch accuracy: the rank error is at most 1 / ACCURACY of the group's row count.
 ACCURACY = 10_000
-# Relative standard deviation asked of the distinct-count sketch.
-DISTINCT_RSD = 0.01
-# Groups whose estimate is below this are recounted exactly; the sketch's error
-# is largest, relative to the count, for small groups.
-EXACT_BELOW = 1_000
+# Logarithm of the values a distinct-count sketch holds; its relative error is 1 / sqrt of them.
+DISTINCT_LOG_ENTRIES = 14
 
 
 def approx_deciles_df(loans: DataFrame, value: str = "loan_amount_000",
@@ -60,31 +55,18 @@ def approx_median_income_by_state_df(loans: DataFrame, column: str = "applicant_
                  F.percentile_approx("v", 0.5, accuracy).alias("median_income")))
 
 
-def approx_distinct_lenders_by_state_df(loans: DataFrame, rsd: float = DISTINCT_RSD,
-                                        exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_lenders_by_state_df(loans: DataFrame, log_entries: int = DISTINCT_LOG_ENTRIES) -> DataFrame:
     """Estimated distinct (respondent, agency) pairs making conforming loans per (year, state).
 
-    Every group gets a HyperLogLog++ estimate; groups estimated below
-    ``exact_below`` are recounted exactly by de-duplicating their
-    (group, respondent) pairs, so small counts are exact and large ones carry
-    the sketch's error.
+    A theta sketch holds the pairs themselves until it fills up, so counts below
+    2 ** ``log_entries`` are exact and larger ones carry a small error.
     """
-    base = non_null(conforming(loans), "as_of_year", "state").select(
-        "as_of_year", "state", F.struct("respondent_id", "agency_code").alias("lender"))
-    # One row per (year, state): checkpointed so the size check and the final
-    # join read it instead of re-running the sketch over the loans.
-    checkpoint_root(loans.sparkSession)
-    estimate = (base.groupBy("as_of_year", "state")
-                .agg(F.approx_count_distinct("lender", rsd).alias("estimate"))
-                .checkpoint(eager=True))
-    small = bounded_broadcast(estimate.where(F.col("estimate") < exact_below)
-                              .select("as_of_year", "state"))
-    exact = (base.join(small, ["as_of_year", "state"], "left_semi")
-             .select("as_of_year", "state", "lender").distinct()
-             .groupBy("as_of_year", "state").agg(F.count(F.lit(1)).alias("exact")))
-    return (estimate.join(exact, ["as_of_year", "state"], "left")
-            .select("as_of_year", "state",
-                    F.coalesce("exact", "estimate").cast("long").alias("n_respondents")))
+    lender = F.concat_ws("|", F.coalesce("respondent_id", F.lit("\0")),
+                         F.coalesce(F.col("agency_code").cast("string"), F.lit("\0")))
+    return (non_null(conforming(loans), "as_of_year", "state")
+            .groupBy("as_of_year", "state")
+            .agg(F.theta_sketch_estimate(F.theta_sketch_agg(lender, log_entries)).alias("n_respondents"))
+            .withColumn("n_respondents", F.col("n_respondents").cast("long")))
 
 
 # ---- queries over a folder of tables -------------------------------------------------

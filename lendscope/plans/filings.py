@@ -86,7 +86,7 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     For every filing with more than one submission, the current (highest)
     submission is compared with the one before it: rows in each, record keys
     only in the previous one (dropped), only in the current one (added), and
-    in both with a different multiset of loan amounts (changed).
+    in both with different contents (changed), whichever column differs.
     """
     ranked = batches.withColumn("_rank", F.dense_rank().over(
         Window.partitionBy(*FILING_KEY).orderBy(F.col("submission_no").desc())))
@@ -99,14 +99,16 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     rows = loans.join(bounded_broadcast(tagged), "batch_id")
     filing = [f"f_{k}" for k in FILING_KEY]
     key = [*filing, *LOAN_KEY]
-    # Compare each key's amounts as multisets: count rows per (key, amount) on each side.
+    # Compare each key's rows as multisets: count rows per (key, contents) on each side.
     # Every step is a combinable aggregate, so a key typed on a third of all rows
-    # still moves one partial count per task and amount.
-    amount = F.coalesce(F.col("loan_amount_000"), F.lit(-1)).alias("_amount")
-    per_amount = (rows.groupBy(*key, amount)
+    # still moves one partial count per task and contents.
+    columns = [F.col(c) for c in loans.columns if c not in ("batch_id", "received_at")]
+    # Hashing passes over nulls, so which columns are null is hashed too.
+    contents = F.xxhash64(*columns, *[c.isNull() for c in columns]).alias("_contents")
+    per_contents = (rows.groupBy(*key, contents)
                   .agg(F.count_if(F.col("rank") == 2).alias("_prev"),
                        F.count_if(F.col("rank") == 1).alias("_cur")))
-    both = (per_amount.groupBy(*key)
+    both = (per_contents.groupBy(*key)
             .agg(F.sum("_prev").alias("prev_n"), F.sum("_cur").alias("cur_n"),
                  F.count_if(F.col("_prev") != F.col("_cur")).alias("_differs")))
     numbers = (tagged.groupBy(*filing)

@@ -76,7 +76,7 @@ def metrics_wide_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
     """The top-value metrics as a year-by-value cross-tab.
 
     One row per year; for each top value ``v`` the columns ``v_volume_000``,
-    ``v_amount_000`` and ``v_volume_share``. The pivot values are the (at most
+    ``v_amount_000``, ``v_volume_share`` and ``v_amount_share``. The pivot values are the (at most
     ``top``) chosen values, collected in rank order to name the columns.
     """
     agg, ranked = _year_value_totals(loans, column, top)
@@ -85,7 +85,8 @@ def metrics_wide_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
     return (long.groupBy("as_of_year").pivot(column, values)
             .agg(F.first("volume_000").alias("volume_000"),
                  F.first("amount_000").alias("amount_000"),
-                 F.first("volume_share").alias("volume_share")))
+                 F.first("volume_share").alias("volume_share"),
+                 F.first("amount_share").alias("amount_share")))
 
 
 # ---- queries over a folder of tables -------------------------------------------------

@@ -12,20 +12,26 @@ WITH ranked AS (
                                  AND x.agency_code = r.agency_code AND x.rnk = 2)
 ), per_key AS (
   SELECT t.f_year, t.f_resp, t.f_agency, l.as_of_year, l.respondent_id, l.agency_code, l.sequence_number,
-         t.rnk, count(*) AS n, list_sort(list(coalesce(l.loan_amount_000, -1))) AS amounts
+         t.rnk, count(*) AS n, list_sort(list(hash(row(l.as_of_year, l.respondent_id, l.agency_code, l.sequence_number, l.state, l.state_code,
+           l.county_code, l.county_name, l.census_tract_number, l.msa_md, l.msa_md_description,
+           l.agency_code_description, l.loan_purpose_description, l.loan_type_description,
+           l.lien_status_description, l.loan_amount_000, l.applicant_income_000,
+           l.ffiec_median_family_income, l.number_of_owner_occupied_units,
+           l.tract_to_msa_md_income_pct, l.conforming_limit_000, l.conventional_status,
+           l.conforming_status, l.conventional_conforming_flag)))) AS contents
   FROM loan_records l JOIN tagged t ON l.batch_id = t.batch_id
   GROUP BY ALL
 ), both_sides AS (
   SELECT f_year, f_resp, f_agency,
          sum(n) FILTER (WHERE rnk = 2) AS prev_n, sum(n) FILTER (WHERE rnk = 1) AS cur_n,
-         max(amounts) FILTER (WHERE rnk = 2) AS prev_amounts, max(amounts) FILTER (WHERE rnk = 1) AS cur_amounts
+         max(contents) FILTER (WHERE rnk = 2) AS prev_contents, max(contents) FILTER (WHERE rnk = 1) AS cur_contents
   FROM per_key GROUP BY f_year, f_resp, f_agency, as_of_year, respondent_id, agency_code, sequence_number
 ), diff AS (
   SELECT f_year, f_resp, f_agency,
          coalesce(sum(prev_n), 0) AS rows_previous, coalesce(sum(cur_n), 0) AS rows_current,
          count(*) FILTER (WHERE prev_n IS NOT NULL AND cur_n IS NULL) AS keys_dropped,
          count(*) FILTER (WHERE prev_n IS NULL AND cur_n IS NOT NULL) AS keys_added,
-         count(*) FILTER (WHERE prev_n IS NOT NULL AND cur_n IS NOT NULL AND prev_amounts <> cur_amounts) AS keys_changed
+         count(*) FILTER (WHERE prev_n IS NOT NULL AND cur_n IS NOT NULL AND prev_contents <> cur_contents) AS keys_changed
   FROM both_sides GROUP BY 1, 2, 3
 ), numbers AS (
   SELECT f_year, f_resp, f_agency,

@@ -34,28 +34,28 @@ def json_records(df: DataFrame, id_columns: list[str]) -> DataFrame:
     return df.select(*id_columns, json_object(df).alias("json"))
 
 
-def parse_state_argument(states) -> list[str]:
-    """State codes from an argument: a comma-separated string or a list, trimmed and upper-cased.
+def state_positions(states) -> dict[str, int]:
+    """State codes of an argument with their first place in it, counting from 1.
 
-    Order of first appearance is kept and repeats are dropped.
+    The argument is a comma-separated string or a list; its pieces are trimmed and upper-cased.
     """
-    if states is None:
-        return []
-    pieces = states.split(",") if isinstance(states, str) else list(states)
-    seen: list[str] = []
-    for p in pieces:
-        code = str(p).strip().upper()
-        if code not in seen:
-            seen.append(code)
-    return seen
+    pieces = states.split(",") if isinstance(states, str) else list(states or [])
+    positions: dict[str, int] = {}
+    for position, piece in enumerate(pieces, 1):
+        positions.setdefault(str(piece).strip().upper(), position)
+    return positions
+
+
+def parse_state_argument(states) -> list[str]:
+    """The different state codes of an argument, in order of first appearance."""
+    return list(state_positions(states))
 
 
 def state_selection(spark: SparkSession, loans: DataFrame, states) -> DataFrame:
     """The requested codes that equal a stored state exactly, with their first position (from 1)."""
-    codes = parse_state_argument(states)
-    requested = spark.createDataFrame([(c, i + 1) for i, c in enumerate(codes)],
-                                      "state string, position int")
-    present = loans.where(F.col("state").isin(codes)).select("state").distinct()
+    positions = state_positions(states)
+    requested = spark.createDataFrame(list(positions.items()), "state string, position int")
+    present = loans.where(F.col("state").isin(list(positions))).select("state").distinct()
     return requested.join(present, "state", "left_semi")
 
 

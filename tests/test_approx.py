@@ -79,7 +79,7 @@ def test_approx_distinct_lenders(loans):
             assert abs(got[k] - n) <= 0.05 * n
 
 
-def test_distinct_estimate_is_recounted_only_below_threshold(spark):
+def test_distinct_estimate_of_small_and_large_groups(spark):
     # Made-up lenders: one group with 3000 distinct respondents, one with 5.
     rows = [(2012, "AA", f"{i:010d}", 1, "Y") for i in range(3000)] + \
            [(2012, "BB", f"{i:010d}", 1, "Y") for i in range(5)]

@@ -11,14 +11,14 @@ def check_wide_against_long(loans, column, top):
     groups = [r[column] for r in metrics.top_groups_df(loans, column, top).orderBy("group_rank").collect()]
     wide = metrics.metrics_wide_df(loans, column, top)
     expected_cols = ["as_of_year"] + [f"{g}_{m}" for g in groups
-                                      for m in ("volume_000", "amount_000", "volume_share")]
+                                      for m in ("volume_000", "amount_000", "volume_share", "amount_share")]
     assert wide.columns == expected_cols
     rows = wide.collect()
     assert sorted(r.as_of_year for r in rows) == sorted({y for y, _ in long})
     for r in rows:
         for g in groups:
             cell = long.get((r.as_of_year, g))
-            for m in ("volume_000", "amount_000", "volume_share"):
+            for m in ("volume_000", "amount_000", "volume_share", "amount_share"):
                 assert r[f"{g}_{m}"] == (None if cell is None else cell[m])
 
 
