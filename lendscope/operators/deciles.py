@@ -19,9 +19,13 @@ from lendscope.sources.schema import LOAN_SIZE_LABELS
 PROBABILITIES = [i / 10 for i in range(11)]
 
 
-def decile_edges_column(df: DataFrame, value: str = "loan_amount_000") -> Column:
-    """The eleven edges (rounded to nine places) over ``df``, as an array-valued scalar subquery."""
-    edges = F.transform(F.percentile(F.col(value), PROBABILITIES), lambda e: F.round(e, 9))
+def decile_edges_column(df: DataFrame, value: str = "loan_amount_000", rows: str | None = None) -> Column:
+    """The eleven edges (rounded to nine places) over ``df``, as an array-valued scalar subquery.
+
+    ``rows`` may name a column that says for how many rows each value stands.
+    """
+    frequency = F.lit(1) if rows is None else F.col(rows)
+    edges = F.transform(F.percentile(F.col(value), PROBABILITIES, frequency), lambda e: F.round(e, 9))
     return df.where(F.col(value).isNotNull()).select(edges).scalar()
 
 
@@ -42,12 +46,13 @@ def label_of(bin_no: Column, labels: list[str] = LOAN_SIZE_LABELS) -> Column:
 
 
 def with_loan_size(df: DataFrame, value: str = "loan_amount_000",
-                   edges_from: DataFrame | None = None) -> DataFrame:
+                   edges_from: DataFrame | None = None, rows: str | None = None) -> DataFrame:
     """Add ``loan_amount_bin`` and ``loan_amount_size`` to every row of ``df``.
 
-    Edges come from ``edges_from`` (``df`` itself by default), before any filter.
+    Edges come from ``edges_from`` (``df`` itself by default), before any filter;
+    its column ``rows``, if given, says for how many rows each of its values stands.
     """
-    edges = decile_edges_column(df if edges_from is None else edges_from, value)
+    edges = decile_edges_column(df if edges_from is None else edges_from, value, rows)
     binned = df.withColumn("_edges", edges).withColumn(
         "loan_amount_bin", bin_of(F.col(value), F.col("_edges")))
     return binned.withColumn("loan_amount_size", label_of(F.col("loan_amount_bin"))).drop("_edges")

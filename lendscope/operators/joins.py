@@ -2,9 +2,8 @@
 
 The lender panel and the filing-batch list are far smaller than the loan
 register (one row per lender-year or per file against one row per loan), so
-they are broadcast when they are small enough; the size is proven with a
-bounded count, and anything larger falls back to a shuffled join, where
-adaptive execution still splits skewed keys.
+Spark broadcasts them while they stay below its size thresholds; anything larger
+falls back to a shuffled join, where adaptive execution still splits skewed keys.
 """
 
 from __future__ import annotations
@@ -16,28 +15,13 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.schema import FILING_KEY, PANEL_COLUMNS
 
-# Rows a dimension may hold and still be broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it is proven small, otherwise unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition where equal values match and a null matches a null."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
 
 
 def enrich_with_lenders(loans: DataFrame, panel: DataFrame,
-                        panel_columns: list[str] | None = None,
-                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        panel_columns: list[str] | None = None) -> DataFrame:
     """Left-join loans to their lender-panel rows on year, respondent and agency.
 
     A loan matching k panel rows gives k rows; an unmatched loan keeps one row
@@ -45,7 +29,6 @@ def enrich_with_lenders(loans: DataFrame, panel: DataFrame,
     """
     panel_columns = PANEL_COLUMNS if panel_columns is None else panel_columns
     right = panel.select(*[F.col(k).alias(f"_p_{k}") for k in FILING_KEY], *panel_columns)
-    right = bounded_broadcast(right, max_broadcast_rows)
     cond = reduce(lambda a, b: a & b,
                   [loans[k].eqNullSafe(right[f"_p_{k}"]) for k in FILING_KEY])
     joined = loans.join(right, cond, "left")
@@ -62,8 +45,7 @@ def lender_names(panel: DataFrame) -> DataFrame:
             .select(*FILING_KEY, F.col("respondent_name_ts").alias("lender")))
 
 
-def attach_lender_names(counts: DataFrame, panel: DataFrame,
-                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def attach_lender_names(counts: DataFrame, panel: DataFrame) -> DataFrame:
     """Inner-join pre-aggregated loan counts (keyed by filing) to lender names.
 
     ``counts`` is expected to be already aggregated by the filing key and the
@@ -71,7 +53,7 @@ def attach_lender_names(counts: DataFrame, panel: DataFrame,
     on every loan, and a lender holding a third of all loans costs no more
     than any other.
     """
-    names = bounded_broadcast(lender_names(panel), max_broadcast_rows)
+    names = lender_names(panel)
     cond = null_safe_on(counts, names, FILING_KEY)
     out_cols = [counts[c] for c in counts.columns if c not in FILING_KEY]
     return counts.join(names, cond, "inner").select(*[counts[k] for k in FILING_KEY],

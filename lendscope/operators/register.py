@@ -1,9 +1,9 @@
-"""The current loan register, loaded batch by batch, exactly once.
+"""The current loan register, loaded increment by increment, exactly once.
 
 Storage layout under a root folder on shared storage:
 
-* ``rows/increment=<id>/``   loan rows loaded by one increment (Parquet)
-* ``ledger/increment=<id>/`` the batches that increment loaded: batch id,
+* ``rows/increment=<id>/``   current-loans rows that one increment added (Parquet)
+* ``ledger/increment=<id>/`` the batches that increment processed: batch id,
   filing key, submission number and arrival time (one small Parquet file)
 
 An increment first writes its rows, then its ledger entry; the ledger entry
@@ -12,10 +12,11 @@ stopped in between) are never read, and their batches are still pending, so
 a restart loads them again under a new increment id and no row counts twice.
 
 A filing's current submission is the highest submission number in the
-ledger; the current register is every stored row whose batch belongs to a
-current submission. A higher submission therefore replaces a filing's rows
-wholesale, an equal one adds to them, and a lower one arriving later never
-replaces a higher one, whatever order the batches arrive in.
+ledger. An increment writes only rows of submissions that are current once it is
+in; rows that a later increment supersedes are passed over when the table is read.
+A higher submission therefore replaces a filing's rows wholesale, an equal one
+adds to them, and a lower one arriving later never replaces a higher one, whatever
+order the batches arrive in.
 """
 
 from __future__ import annotations
@@ -25,14 +26,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
-from lendscope.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
-from lendscope.operators.layout import spread_if_narrow
 from lendscope.session import checkpoint_root
 from lendscope.sources.schema import FILING_KEY, LOAN_COLUMNS, LOAN_RECORDS
+from lendscope.sources.tables import read_if_written
 
 LEDGER_COLUMNS = ["batch_id", *FILING_KEY, "submission_no", "received_at"]
+LEDGER_SCHEMA = ("batch_id bigint, as_of_year int, respondent_id string, agency_code int, "
+                 "submission_no int, received_at timestamp, increment string")
 
 
 def new_increment_id() -> str:
@@ -40,8 +42,14 @@ def new_increment_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
 
 
+def current_batches(batches: DataFrame) -> DataFrame:
+    """Batches of each filing's highest submission."""
+    top = F.max("submission_no").over(Window.partitionBy(*FILING_KEY))
+    return batches.withColumn("_top", top).where(F.col("submission_no") == F.col("_top")).drop("_top")
+
+
 class RegisterStore:
-    """Loan rows and the ledger of loaded batches under ``root``."""
+    """The current-loans table and the ledger of processed batches under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -49,91 +57,51 @@ class RegisterStore:
         self.rows_path = f"{self.root}/rows"
         self.ledger_path = f"{self.root}/ledger"
 
-    # -- reading -------------------------------------------------------------------
     def ledger(self) -> DataFrame:
         """Committed ledger entries: one row per (increment, batch)."""
-        schema = ("batch_id bigint, as_of_year int, respondent_id string, agency_code int, "
-                  "submission_no int, received_at timestamp, increment string")
-        try:
-            return self.spark.read.schema(schema).parquet(self.ledger_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-
-    def has_increment(self, prefix: str) -> bool:
-        """True when a committed increment id starts with ``prefix``."""
-        return self.ledger().where(F.col("increment").startswith(prefix)).limit(1).count() > 0
-
-    def loaded_batch_ids(self) -> DataFrame:
-        return self.ledger().select("batch_id").distinct()
+        return read_if_written(self.spark, self.ledger_path, LEDGER_SCHEMA)
 
     def pending(self, batches: DataFrame) -> DataFrame:
-        """Batches of ``batches`` that no committed increment has loaded."""
-        done = bounded_broadcast(self.loaded_batch_ids())
-        return batches.join(done, "batch_id", "left_anti")
-
-    def filing_state(self) -> DataFrame:
-        """Per filing: the current (highest) submission and the batches that carry it."""
-        ledger = self.ledger().select(*LEDGER_COLUMNS).distinct()
-        top = F.max("submission_no").over(Window.partitionBy(*FILING_KEY))
-        return ledger.withColumn("current_submission_no", top).where(
-            F.col("submission_no") == F.col("current_submission_no"))
+        """Batches of ``batches`` that no committed increment has processed."""
+        return batches.join(self.ledger().select("batch_id"), "batch_id", "left_anti")
 
     def current_rows(self) -> DataFrame:
         """Rows of the current register (committed increments, current submissions only)."""
-        ledger = self.ledger()
-        committed = bounded_broadcast(ledger.select("increment").distinct())
-        current = bounded_broadcast(self.filing_state().select("batch_id").distinct())
-        try:
-            rows = self.spark.read.parquet(self.rows_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOAN_RECORDS)
-        return (rows.join(committed, "increment", "left_semi")
-                .join(current, "batch_id", "left_semi")
-                .select(*LOAN_COLUMNS))
-
-    # -- writing -------------------------------------------------------------------
-    def append(self, rows: DataFrame, batches: DataFrame, increment: str | None = None) -> str:
-        """Store ``rows`` and commit the ``batches`` they came in as one increment.
-
-        The increment id must be new; nothing already stored is replaced.
-        """
-        increment = increment or new_increment_id()
+        schema = T.StructType([*LOAN_RECORDS.fields, T.StructField("increment", T.StringType())])
+        rows = read_if_written(self.spark, self.rows_path, schema)
+        current = current_batches(self.ledger()).select("increment", "batch_id")
+        return rows.join(current, ["increment", "batch_id"], "left_semi").select(*LOAN_COLUMNS)
+
+    def write_rows(self, rows: DataFrame, increment: str) -> None:
+        """Store the rows of a new increment; they count once it is committed."""
         (rows.select(*LOAN_COLUMNS).write.mode("errorifexists").partitionBy("as_of_year")
          .parquet(f"{self.rows_path}/increment={increment}"))
-        (batches.select(*LEDGER_COLUMNS).distinct().coalesce(1)
-         .write.mode("errorifexists").parquet(f"{self.ledger_path}/increment={increment}"))
-        return increment
 
-    def write_current(self, out_path: str) -> DataFrame:
-        """Materialise the current register at ``out_path`` and return it read back."""
-        self.current_rows().write.mode("errorifexists").partitionBy("as_of_year").parquet(out_path)
-        return self.spark.read.parquet(out_path).select(*LOAN_COLUMNS)
+    def commit(self, batches: DataFrame, increment: str) -> None:
+        """Enter the processed ``batches`` into the ledger, which commits the increment."""
+        (batches.select(*LEDGER_COLUMNS).coalesce(1)
+         .write.mode("errorifexists").parquet(f"{self.ledger_path}/increment={increment}"))
 
 
 def load_increment(store: RegisterStore, loans: DataFrame, batches: DataFrame,
-                   arrived_before=None, fail_before_commit: bool = False) -> int:
+                   arrived_before=None) -> int:
     """Load every pending batch (arrived before ``arrived_before``, if given) as one increment.
 
-    Returns the number of batches loaded. ``fail_before_commit`` stops after
-    the rows are written and before the ledger entry, as a crash would.
+    Reads the loans once, whatever the number of batches. Returns the number of
+    batches processed; with none pending nothing is read or written.
     """
     pending = store.pending(batches)
     if arrived_before is not None:
         pending = pending.where(F.col("received_at") < F.lit(arrived_before))
     # Fix the chosen batch list before anything is written next to the ledger it was read from.
     checkpoint_root(store.spark)
-    chosen = pending.select(*LEDGER_COLUMNS).checkpoint(eager=True)
+    chosen = pending.select(*LEDGER_COLUMNS).distinct().checkpoint(eager=True)
     n = chosen.count()
     if n == 0:
         return 0
-    # The chosen list's size is known from its count, so no second check is needed.
-    ids = chosen.select("batch_id")
-    ids = F.broadcast(ids) if n <= BROADCAST_ROW_LIMIT else ids
-    rows = spread_if_narrow(loans).join(ids, "batch_id", "left_semi")
+    known = store.ledger().select(*FILING_KEY, "submission_no", F.lit(None).cast("bigint").alias("batch_id"))
+    current = current_batches(known.unionByName(chosen.select(*known.columns))).select("batch_id")
     increment = new_increment_id()
-    if fail_before_commit:
-        rows.select(*LOAN_COLUMNS).write.partitionBy("as_of_year").parquet(
-            f"{store.rows_path}/increment={increment}")
-        raise RuntimeError("stopped before the ledger commit")
-    store.append(rows, chosen, increment)
+    store.write_rows(loans.join(current, "batch_id", "left_semi"), increment)
+    store.commit(chosen, increment)
     return n

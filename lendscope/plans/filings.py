@@ -12,12 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-import datetime as dt
-
 from lendscope.functions.numeric import percent, round_half_even
-from lendscope.functions.time import days_late, is_late, utc_date
-from lendscope.operators.joins import bounded_broadcast
-from lendscope.operators.register import RegisterStore, load_increment
+from lendscope.functions.time import days_late, is_late
+from lendscope.operators.register import RegisterStore, current_batches, load_increment
 from lendscope.operators.shares import conforming, non_null
 from lendscope.session import run_folder
 from lendscope.sources import tables
@@ -37,16 +34,9 @@ def with_actual_rows(batches: DataFrame, loans: DataFrame) -> DataFrame:
             .withColumn("actual_rows", F.coalesce("actual_rows", F.lit(0)).cast("long")))
 
 
-def current_batches(batches: DataFrame) -> DataFrame:
-    """Batches of each filing's highest submission, with that submission number."""
-    top = F.max("submission_no").over(Window.partitionBy(*FILING_KEY))
-    return batches.withColumn("_top", top).where(F.col("submission_no") == F.col("_top")).drop("_top")
-
-
 def apply_resubmissions_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     """Loan rows that belong to a current submission, unchanged; older and unknown batches left out."""
-    current_ids = bounded_broadcast(current_batches(batches).select("batch_id"))
-    return loans.join(current_ids, "batch_id", "left_semi").select(*loans.columns)
+    return loans.join(current_batches(batches).select("batch_id"), "batch_id", "left_semi").select(*loans.columns)
 
 
 def validate_filing_batches_df(batches: DataFrame, loans: DataFrame) -> DataFrame:
@@ -96,7 +86,7 @@ def resubmission_changes_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     tagged = (pairs.join(resubmitted, FILING_KEY, "left_semi")
               .select("batch_id", *[F.col(k).alias(f"f_{k}") for k in FILING_KEY],
                       "submission_no", F.col("_rank").alias("rank")))
-    rows = loans.join(bounded_broadcast(tagged), "batch_id")
+    rows = loans.join(tagged, "batch_id")
     filing = [f"f_{k}" for k in FILING_KEY]
     key = [*filing, *LOAN_KEY]
     # Compare each key's rows as multisets: count rows per (key, contents) on each side.
@@ -136,8 +126,8 @@ def late_filing_effect_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     time and from late files, the share of the year's loans counting only the
     files in time, counting all files, and the change in points.
     """
-    late_ids = bounded_broadcast(batches.where(is_late("received_at", "as_of_year"))
-                                 .select("batch_id", F.lit(True).alias("_late")))
+    late_ids = (batches.where(is_late("received_at", "as_of_year"))
+                .select("batch_id", F.lit(True).alias("_late")))
     base = non_null(conforming(loans), "as_of_year", "state").join(late_ids, "batch_id", "left")
     counts = base.groupBy("as_of_year", "state").agg(
         F.count_if(F.col("_late").isNull()).alias("on_time_loans"),
@@ -152,58 +142,22 @@ def late_filing_effect_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
                              round_half_even(F.col("percent") - F.col("on_time_percent"), 2))
 
 
-def register_report(store: RegisterStore, current: DataFrame | None = None) -> DataFrame:
-    """Per loaded filing: current submission, its batch count and its rows in the register.
-
-    ``current`` may pass the materialised register to count from instead of
-    resolving it from the stored increments again.
-    """
-    state = store.filing_state()
-    current = store.current_rows() if current is None else current
-    rows = current.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    return (state.join(rows, "batch_id", "left")
+def register_report(store: RegisterStore) -> DataFrame:
+    """Per loaded filing: current submission, its batch count and its rows in the register."""
+    rows = store.current_rows().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
+    return (current_batches(store.ledger()).join(rows, "batch_id", "left")
             .groupBy(*FILING_KEY)
-            .agg(F.max("current_submission_no").alias("current_submission_no"),
+            .agg(F.max("submission_no").alias("current_submission_no"),
                  F.count_distinct("batch_id").alias("batch_count"),
                  F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count")))
 
 
-def arrival_year_cutoffs(batches: DataFrame) -> list[dt.datetime]:
-    """1 January (UTC) after each arrival year present, the points a yearly load would run at."""
-    years = sorted(r[0] for r in batches.select(F.year(utc_date("received_at"))).distinct().collect()
-                   if r[0] is not None)
-    return [dt.datetime(y + 1, 1, 1, tzinfo=dt.timezone.utc) for y in years]
-
-
-def run_incremental_load(spark: SparkSession, loans: DataFrame, batches: DataFrame, root: str,
-                         cutoffs: list | None = None, max_increments: int | None = None) -> RegisterStore:
-    """Load pending batches into the register under ``root``, one increment per cutoff.
-
-    Each call resumes from what earlier runs committed; ``max_increments``
-    stops early, as an interrupted run would.
-    """
-    store = RegisterStore(spark, root)
-    done = 0
-    for cutoff in list(cutoffs or []) + [None]:
-        if max_increments is not None and done >= max_increments:
-            break
-        if load_increment(store, loans, batches, arrived_before=cutoff):
-            done += 1
-    return store
-
-
 # ---- queries over a folder of tables -------------------------------------------------
 
 def apply_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge every filing batch into a current-loans table and return it.
-
-    The batches go through the register store in one increment, so each
-    filing keeps only the rows of its highest submission; the stored register
-    read as current rows equals ``apply_resubmissions_df`` of the same inputs.
-    """
-    store = RegisterStore(spark, run_folder(spark, "resubmissions"))
-    load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
-    return store.current_rows()
+    """Write the current-loans table, only rows of each filing's highest submission, and return it."""
+    current = apply_resubmissions_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    return write_table(current, f"{run_folder(spark, 'resubmissions')}/current_loans", ["as_of_year"])
 
 
 def validate_filing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -223,14 +177,15 @@ def filing_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return filing_summary_df(tables.filing_batches(spark, base_dir), tables.loans(spark, base_dir))
 
 
-def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Load the filing batches into the current register year by year of arrival; report each filing."""
-    loans = tables.loans(spark, base_dir)
-    batches = tables.filing_batches(spark, base_dir)
-    root = run_folder(spark, "register")
-    store = run_incremental_load(spark, loans, batches, root, arrival_year_cutoffs(batches))
-    current = store.write_current(f"{root}/current")
-    return register_report(store, current)
+def incremental_batch_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the filing batches not loaded yet into the current register; report each filing.
+
+    ``root`` is the register's folder. Called again with the same one, the job loads
+    only what has arrived since; without one it starts a new register.
+    """
+    store = RegisterStore(spark, root or run_folder(spark, "register"))
+    load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    return register_report(store)
 
 
 def resubmission_changes(spark: SparkSession, base_dir: str) -> DataFrame:

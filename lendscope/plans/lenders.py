@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent, round_half_even
-from lendscope.operators.joins import attach_lender_names, bounded_broadcast
+from lendscope.operators.joins import attach_lender_names, null_safe_on
 from lendscope.operators.shares import conforming, in_values, non_null, with_running_total
 from lendscope.operators.topk import rows_of_top_members, top_rows_per_group
 from lendscope.sources import tables
@@ -174,13 +174,7 @@ def lender_concentration_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
 def unmatched_loans_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
     """Lender-years whose loans find no panel row, with their row counts."""
     per_filing = loans.groupBy(*FILING_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    keys = bounded_broadcast(panel.select(*[F.col(k).alias(f"_p_{k}") for k in FILING_KEY])
-                             .distinct())
-    cond = None
-    for k in FILING_KEY:
-        c = per_filing[k].eqNullSafe(keys[f"_p_{k}"])
-        cond = c if cond is None else cond & c
-    return per_filing.join(keys, cond, "left_anti")
+    return per_filing.join(panel, null_safe_on(per_filing, panel, FILING_KEY), "left_anti")
 
 
 def lender_name_variants_df(panel: DataFrame) -> DataFrame:
@@ -203,9 +197,10 @@ def lender_name_variants_df(panel: DataFrame) -> DataFrame:
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def top_lenders_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yearly loan counts of each state's ten top lenders."""
-    return top_lenders_by_year_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+def top_lenders_by_year(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
+    """Yearly loan counts of each state's top lenders."""
+    return top_lenders_by_year_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir),
+                                  top=top)
 
 
 def top_lenders_by_year_selected(spark: SparkSession, base_dir: str, state: str = "VA",

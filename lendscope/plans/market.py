@@ -144,10 +144,18 @@ def income_ratio_by_state_df(loans: DataFrame) -> DataFrame:
     base = (non_null(conforming(loans), "as_of_year", "state")
             .select("as_of_year", "state", ratio, area.alias("_area"))
             .where(F.col("ratio_pct").isNotNull() & (F.col("_area") > 0)))
-    return (base.groupBy("as_of_year", "state")
-            .agg(F.count(F.lit(1)).alias("n_loans"),
-                 F.median("ratio_pct").alias("_median"),
-                 F.count_if(F.col("ratio_pct") < LOW_INCOME_PCT).alias("_low"))
+    # Ratios hardly repeat, so the median comes from running totals, which can spill to
+    # disk, and not from an aggregate that holds every ratio of a group.
+    group = Window.partitionBy("as_of_year", "state")
+    ranked = (base.groupBy("as_of_year", "state", "ratio_pct").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_upto", F.sum("_n").over(group.orderBy("ratio_pct")))
+              .withColumn("_all", F.sum("_n").over(group)))
+    middle = [F.min(F.when(F.col("_upto") >= rank, F.col("ratio_pct")))
+              for rank in (F.ceil(F.col("_all") / 2), F.floor(F.col("_all") / 2) + 1)]
+    return (ranked.groupBy("as_of_year", "state")
+            .agg(F.sum("_n").alias("n_loans"),
+                 ((middle[0] + middle[1]) / 2).alias("_median"),
+                 F.sum(F.when(F.col("ratio_pct") < LOW_INCOME_PCT, F.col("_n")).otherwise(0)).alias("_low"))
             .select("as_of_year", "state", "n_loans",
                     round_half_even(F.col("_median"), 2).alias("median_ratio_pct"),
                     percent(F.col("_low"), F.col("n_loans")).alias("low_income_percent")))

@@ -91,9 +91,10 @@ def metrics_wide_df(loans: DataFrame, column: str, top: int = TOP) -> DataFrame:
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def metrics_by_county(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Yearly amount, volume and shares of the ten counties with the most conforming loans."""
-    return market_metrics_df(tables.loans(spark, base_dir), "county_name")
+def metrics_by_county(spark: SparkSession, base_dir: str, column: str = "county_name",
+                      top: int = TOP) -> DataFrame:
+    """Yearly amount, volume and shares of the counties, or values of another column, with the most loans."""
+    return market_metrics_df(tables.loans(spark, base_dir), column, top)
 
 
 def metrics_by_metro(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,11 +107,12 @@ def metrics_by_purpose(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_metrics_df(tables.loans(spark, base_dir), "loan_purpose_description")
 
 
-def metrics_wide(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The county metrics as a year-by-county cross-tab."""
-    return metrics_wide_df(tables.loans(spark, base_dir), "county_name")
+def metrics_wide(spark: SparkSession, base_dir: str, column: str = "county_name", top: int = TOP) -> DataFrame:
+    """The metrics of counties, or of another column, as a cross-tab by year."""
+    return metrics_wide_df(tables.loans(spark, base_dir), column, top)
 
 
-def top_groups_by_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten counties with the most conforming loans that carry an amount."""
-    return top_groups_df(tables.loans(spark, base_dir), "county_name")
+def top_groups_by_count(spark: SparkSession, base_dir: str, column: str = "county_name",
+                        top: int = TOP) -> DataFrame:
+    """The counties, or values of another column, with the most conforming loans that carry an amount."""
+    return top_groups_df(tables.loans(spark, base_dir), column, top)

@@ -1,4 +1,4 @@
-"""Preparing the tables every report reads: landing, enrichment, loan-size classes, export."""
+"""Preparing loan tables: landing, enrichment with lenders, loan-size classes, export."""
 
 from __future__ import annotations
 
@@ -7,31 +7,34 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent
 from lendscope.operators.deciles import edge_table, with_loan_size
-from lendscope.operators.joins import enrich_with_lenders
-from lendscope.operators.layout import spread_if_narrow
+from lendscope.operators.joins import enrich_with_lenders, null_safe_on
 from lendscope.operators.shares import conforming, non_null
 from lendscope.session import run_folder
 from lendscope.sources import export, ingest, tables
-from lendscope.sources.schema import LOAN_ROW_ID, PANEL_COLUMNS
+from lendscope.sources.sinks import write_table
+from lendscope.sources.schema import FILING_KEY, LOAN_ROW_ID
 
-ENRICHED_COLUMNS = tables.SCHEMAS["loan_records"].fieldNames() + PANEL_COLUMNS + [
-    "loan_amount_bin", "loan_amount_size"]
+def joined_amounts(loans: DataFrame, panel: DataFrame) -> DataFrame:
+    """Loan amounts with the number of rows (``n_rows``) that carry them once loans are enriched.
 
-
-def enriched_with_classes(loans: DataFrame, panel: DataFrame) -> DataFrame:
-    """Loans left-joined to the panel, then labelled by amount decile over the joined rows."""
-    return with_loan_size(enrich_with_lenders(loans, panel))
+    Loans are counted per filing first, so only the counts meet the panel.
+    """
+    amounts = (loans.where(F.col("loan_amount_000").isNotNull())
+               .groupBy(*FILING_KEY, "loan_amount_000").agg(F.count(F.lit(1)).alias("_loans")))
+    matches = panel.groupBy(*FILING_KEY).agg(F.count(F.lit(1)).alias("_matches"))
+    joined = amounts.join(matches, null_safe_on(amounts, matches, FILING_KEY), "left")
+    return joined.select("loan_amount_000",
+                         (F.col("_loans") * F.coalesce("_matches", F.lit(1))).alias("n_rows"))
 
 
-def write_enriched(enriched: DataFrame, out_dir: str) -> DataFrame:
-    """Write the enriched loans (partitioned by filing year) and return the table read back.
+def enriched_with_classes(loans: DataFrame, panel: DataFrame, states: list[str] | None = None) -> DataFrame:
+    """Loans left-joined to the panel, then labelled by amount decile over all joined rows.
 
-    Reports then start from columnar files instead of recomputing the join,
-    and the written table cuts the lineage.
+    ``states`` keeps only the loans of these states; the deciles stay those of all.
     """
-    path = f"{out_dir.rstrip('/')}/enriched_loans"
-    enriched.write.mode("errorifexists").partitionBy("as_of_year").parquet(path)
-    return enriched.sparkSession.read.parquet(path).select(*enriched.columns)
+    kept = loans if states is None else loans.where(F.col("state").isin(states))
+    return with_loan_size(enrich_with_lenders(kept, panel), edges_from=joined_amounts(loans, panel),
+                          rows="n_rows")
 
 
 def loan_size_deciles_df(loans: DataFrame) -> DataFrame:
@@ -52,16 +55,16 @@ def decile_mix_by_state_df(loans: DataFrame) -> DataFrame:
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def ingest_loan_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the loan register as a typed table partitioned by year, quarantining keyless rows."""
-    return ingest.ingest_loan_records(spark, tables.table_path(base_dir, "loan_records"),
-                                      run_folder(spark, "ingest"))
+def ingest_loan_records(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Land the loan register (Parquet or CSV) as a typed table by year, quarantining bad rows."""
+    return ingest.ingest_loan_records(spark, tables.table_path(base_dir, "loan_records", fmt),
+                                      run_folder(spark, "ingest"), fmt)
 
 
-def ingest_institutions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the lender panel as a typed table, quarantining keyless rows."""
-    return ingest.ingest_institutions(spark, tables.table_path(base_dir, "institutions"),
-                                      run_folder(spark, "ingest"))
+def ingest_institutions(spark: SparkSession, base_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Land the lender panel (Parquet or CSV) as a typed table, quarantining bad rows."""
+    return ingest.ingest_institutions(spark, tables.table_path(base_dir, "institutions", fmt),
+                                      run_folder(spark, "ingest"), fmt)
 
 
 def enrich_loans(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -69,11 +72,10 @@ def enrich_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_with_lenders(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
 
 
-def prepare_enriched_loans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the enriched, class-labelled loans table that the reports read, and return it."""
-    enriched = enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
-                                     tables.institutions(spark, base_dir))
-    return write_enriched(enriched, run_folder(spark, "prepare"))
+def prepare_enriched_loans(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched, class-labelled loans table (to ``out_dir``, if given) and return it."""
+    enriched = enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+    return write_table(enriched, f"{out_dir or run_folder(spark, 'prepare')}/enriched_loans", ["as_of_year"])
 
 
 def loan_size_deciles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,30 +104,23 @@ def export_state_selection(spark: SparkSession, base_dir: str,
     return export.state_selection(spark, tables.loans(spark, base_dir), states)
 
 
-def export_loans_json_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Prepare the enriched loans, export the conforming ones as JSON per state, return the manifest."""
-    folder = run_folder(spark, "export")
-    enriched = write_enriched(
-        enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
-                              tables.institutions(spark, base_dir)),
-        folder)
-    _, manifest = export.export_json_by_state(enriched, f"{folder}/json")
+def export_loans_json_by_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the conforming enriched loans as JSON per state, and return the manifest."""
+    enriched = enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+    _, manifest = export.export_json_by_state(enriched, out_dir or run_folder(spark, "export"))
     return manifest
 
 
 def export_loans_json_selected(spark: SparkSession, base_dir: str,
-                               states: str = " va, md ,XX, Tx,va") -> DataFrame:
+                               states: str = " va, md ,XX, Tx,va", out_dir: str | None = None) -> DataFrame:
     """Export every enriched loan (no conforming filter) of the states in an argument string.
 
     The argument is split on commas, trimmed and upper-cased; codes that are
     not stored states are ignored. Returns the manifest of rows written per
     selected state.
     """
-    folder = run_folder(spark, "export")
-    enriched = write_enriched(
-        enriched_with_classes(spread_if_narrow(tables.loans(spark, base_dir)),
-                              tables.institutions(spark, base_dir)),
-        folder)
-    _, manifest = export.export_json_by_state(enriched, f"{folder}/json", states=states,
+    enriched = enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir),
+                                     export.parse_state_argument(states))
+    _, manifest = export.export_json_by_state(enriched, out_dir or run_folder(spark, "export"), states=states,
                                               conforming_only=False)
     return manifest

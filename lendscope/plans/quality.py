@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import fill_then_parse, percent
 from lendscope.functions.time import is_late
-from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.shares import conforming
 from lendscope.operators import outliers
 from lendscope.operators.duplicates import duplicate_keys
 from lendscope.operators.stats import population_stats_by, quartiles_by
+from lendscope.session import checkpoint_root
 from lendscope.sources import tables
 from lendscope.sources.schema import FILING_KEY, LOAN_KEY, LOAN_ROW_ID
 
@@ -92,39 +92,47 @@ def _rule_flags(x, q, mean, std, median, mad):
 def _outlier_changes(after: DataFrame, value: str) -> DataFrame:
     """One row per outlier rule: flags over the old rows alone versus over the grown table.
 
-    Both sets of statistics come from one pass over the grown table (old rows
-    picked out with a conditional column), the two MADs from a second, and
-    every count from a third.
+    Every figure comes from one histogram of the values of old and of new rows, so
+    the table is read once. The histogram has a row per distinct value and is
+    checkpointed, since each set of statistics needs the one before.
     """
-    x = F.col(value).cast("double")
-    old_x = F.when(~F.col("_new"), x)
-    first = after.select(F.struct(
-        F.percentile(old_x, [0.25, 0.75, 0.5]).alias("old_q"),
-        F.percentile(x, [0.25, 0.75, 0.5]).alias("all_q"),
-        F.avg(old_x).alias("old_mean"), F.stddev_pop(old_x).alias("old_std"),
-        F.avg(x).alias("all_mean"), F.stddev_pop(x).alias("all_std"))).scalar()
-    with_stats = after.withColumn("_s", first)
+    checkpoint_root(after.sparkSession)
+    histogram = (after.groupBy("_new", F.col(value).cast("double").alias("x"))
+                 .agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True))
+    x, n, is_new = F.col("x"), F.col("n"), F.col("_new")
+    old_x = F.when(~is_new, x)
+
+    def mean(values):
+        return F.try_divide(F.sum(values * n), F.sum(F.when(values.isNotNull(), n)))
+
+    first = histogram.select(F.struct(
+        F.percentile(old_x, [0.25, 0.75, 0.5], n).alias("old_q"),
+        F.percentile(x, [0.25, 0.75, 0.5], n).alias("all_q"),
+        mean(old_x).alias("old_mean"), mean(x).alias("all_mean"))).scalar()
+    with_stats = histogram.withColumn("_s", first)
+    s = F.col("_s")
     second = with_stats.select(F.struct(
-        F.median(F.abs(old_x - F.col("_s.old_q")[2])).alias("old_mad"),
-        F.median(F.abs(x - F.col("_s.all_q")[2])).alias("all_mad"))).scalar()
+        F.percentile(F.abs(old_x - s["old_q"][2]), 0.5, n).alias("old_mad"),
+        F.percentile(F.abs(x - s["all_q"][2]), 0.5, n).alias("all_mad"),
+        F.sqrt(mean((old_x - s["old_mean"]) * (old_x - s["old_mean"]))).alias("old_std"),
+        F.sqrt(mean((x - s["all_mean"]) * (x - s["all_mean"]))).alias("all_std"))).scalar()
     rows = with_stats.withColumn("_m", second)
-    s, m = F.col("_s"), F.col("_m")
-    old = _rule_flags(x, s["old_q"], s["old_mean"], s["old_std"], s["old_q"][2], m["old_mad"])
-    new = _rule_flags(x, s["all_q"], s["all_mean"], s["all_std"], s["all_q"][2], m["all_mad"])
-    is_new = F.col("_new")
-    counts = []
-    for name in old:
-        o = old[name] & ~is_new
-        n = new[name]
-        counts.append(F.struct(
-            F.lit(name).alias("check"),
-            F.count_if(~is_new).alias("rows_before"),
-            F.count(F.lit(1)).alias("rows_after"),
-            F.count_if(o).alias("flagged_before"),
-            F.count_if(n).alias("flagged_after"),
-            F.count_if(is_new & n).alias("new_rows_flagged"),
-            F.count_if(~is_new & n & ~o).alias("old_rows_newly_flagged"),
-            F.count_if(o & ~n).alias("old_rows_cleared")))
+    m = F.col("_m")
+    old = _rule_flags(x, s["old_q"], s["old_mean"], m["old_std"], s["old_q"][2], m["old_mad"])
+    new = _rule_flags(x, s["all_q"], s["all_mean"], m["all_std"], s["all_q"][2], m["all_mad"])
+
+    def count(condition):
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    counts = [F.struct(
+        F.lit(name).alias("check"),
+        count(~is_new).alias("rows_before"),
+        F.sum(n).alias("rows_after"),
+        count(~is_new & old[name]).alias("flagged_before"),
+        count(new[name]).alias("flagged_after"),
+        count(is_new & new[name]).alias("new_rows_flagged"),
+        count(~is_new & new[name] & ~old[name]).alias("old_rows_newly_flagged"),
+        count(~is_new & old[name] & ~new[name]).alias("old_rows_cleared")) for name in old]
     return rows.agg(F.array(*counts).alias("_c")).select(F.inline("_c"))
 
 
@@ -169,11 +177,10 @@ def recheck_after_append_df(base: DataFrame, appended: DataFrame, value: str = A
 def tag_late_rows(loans: DataFrame, batches: DataFrame) -> DataFrame:
     """Loans with ``_new`` true for rows of files received after the filing deadline.
 
-    One pass over the loans: the late files' ids are broadcast (after a size
-    check) and joined to every row.
+    One pass over the loans: the late files' ids are joined to every row.
     """
-    late = bounded_broadcast(batches.where(is_late("received_at", "as_of_year"))
-                             .select("batch_id", F.lit(True).alias("_late")))
+    late = (batches.where(is_late("received_at", "as_of_year"))
+            .select("batch_id", F.lit(True).alias("_late")))
     return (loans.join(late, "batch_id", "left")
             .withColumn("_new", F.coalesce(F.col("_late"), F.lit(False))).drop("_late"))
 

@@ -12,9 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.joins import bounded_broadcast
 from lendscope.operators.shares import conforming
-from lendscope.session import checkpoint_root
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -63,7 +61,7 @@ def default_run_id() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
 
 
-# Rows per exported file; a state with more rows is split over several files.
+# Most rows in one exported file.
 ROWS_PER_FILE = 1_000_000
 
 
@@ -77,34 +75,19 @@ def export_json_by_state(loans: DataFrame, out_dir: str, states=None,
     Only ``conforming_only=True`` filters rows to the conforming market.
     Rows with a null state are never written.
 
-    The manifest (rows to write per valid state, 0 if none) is computed
-    first; it then sizes the write: each state's rows are spread over
-    ``ceil(rows / rows_per_file)`` files by a hash of the row, so a state
-    holding a third of all loans is written by many tasks while a small
-    state gets one file, and no task writes more than one state's file.
-    Returns the run folder and the manifest; write errors propagate.
+    Spark gathers each state's rows and splits those of large states over
+    several tasks, by their size in bytes. Returns the run folder and the manifest
+    (rows written per valid state, 0 if none); write errors propagate.
     """
-    run_id = run_id or default_run_id()
-    target = f"{out_dir.rstrip('/')}/{run_id}"
+    target = f"{out_dir.rstrip('/')}/{run_id or default_run_id()}"
     rows = loans.where(F.col("state").isNotNull())
-    codes = None if states is None else parse_state_argument(states)
-    if codes is not None:
-        rows = rows.where(F.col("state").isin(codes))
+    if states is not None:
+        rows = rows.where(F.col("state").isin(parse_state_argument(states)))
     selected = F.col("conventional_conforming_flag") == "Y" if conforming_only else F.lit(True)
-    manifest = (rows.groupBy("state")
-                .agg(F.count_if(selected).cast("long").alias("n_rows")))
-    # One row per state: a small, bounded table, cut from its lineage before it is reused.
-    checkpoint_root(loans.sparkSession)
-    manifest = manifest.checkpoint(eager=True)
-    files = (manifest.where(F.col("n_rows") > 0)
-             .select("state", F.ceil(F.col("n_rows") / rows_per_file).cast("int").alias("_files")))
-    n_tasks = max(1, files.agg(F.sum("_files")).first()[0] or 0)
     written = conforming(rows) if conforming_only else rows
-    names = sorted(loans.columns)
-    salted = (written.join(bounded_broadcast(files), "state")
-              .withColumn("_part", F.pmod(F.xxhash64(*names), F.col("_files"))))
-    (salted.repartition(n_tasks, "state", "_part")
-     .select(*names, F.col("state").alias("state_key"))
-     .write.mode("errorifexists").options(**JSON_OPTIONS)
+    (written.select(*sorted(loans.columns), F.col("state").alias("state_key"))
+     .hint("rebalance", F.col("state_key"))
+     .write.mode("errorifexists").options(**JSON_OPTIONS).option("maxRecordsPerFile", rows_per_file)
      .partitionBy("state_key").json(target))
+    manifest = rows.groupBy("state").agg(F.count_if(selected).cast("long").alias("n_rows"))
     return target, manifest

@@ -2,8 +2,8 @@
 
 Every text column has the usual missing-value tokens nulled (after leading
 blanks are removed; trailing blanks are kept). Rows whose key has a null
-part go to a quarantine instead of the typed table, so that the reports can
-rely on the key. Both outputs come from one pass: each row is tagged with
+part, and CSV rows with a cell that doesn't fit its column's type, go to a
+quarantine instead of the typed table, so that the reports can rely on both. Both outputs come from one pass: each row is tagged with
 its landing status and one write partitions by that tag, giving
 ``<out_dir>/<name>/landing_status=ok`` (the typed table, partitioned further
 by filing year for loans) and ``.../landing_status=quarantine``.
@@ -16,12 +16,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from lendscope.functions.text import null_missing_tokens
-from lendscope.operators.layout import spread_if_narrow
-from lendscope.sources.schema import FILING_KEY, INSTITUTIONS, LOAN_KEY, LOAN_RECORDS
-from lendscope.sources.tables import read_csv_table
+from lendscope.sources.schema import FILING_KEY, INSTITUTIONS, LOAN_KEY, LOAN_RECORDS, SCHEMAS
+from lendscope.sources.tables import UNREADABLE, read_csv_table, read_if_written
 
 # Partition column that separates typed rows from quarantined ones in a landing run.
 STATUS = "landing_status"
@@ -38,7 +36,7 @@ def null_tokens_in_text(df: DataFrame) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return read_csv_table(spark, path, name).select(*schema.fieldNames())
+        return read_csv_table(spark, path, name).select(*schema.fieldNames(), UNREADABLE)
     return spark.read.schema(schema).format(fmt).load(path)
 
 
@@ -48,8 +46,10 @@ def land(spark: SparkSession, source: str, out_dir: str, name: str, schema: T.St
 
     Returns the typed table as read back, columns in declared order.
     """
-    cleaned = null_tokens_in_text(spread_if_narrow(_read(spark, source, name, schema, fmt)))
+    cleaned = null_tokens_in_text(_read(spark, source, name, schema, fmt))
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
+    if UNREADABLE in cleaned.columns:
+        complete &= F.size(UNREADABLE) == 0
     tagged = cleaned.withColumn(STATUS, F.when(complete, F.lit(OK)).otherwise(F.lit(QUARANTINE)))
     (tagged.write.mode("errorifexists").partitionBy(STATUS, *(partition_by or []))
      .parquet(f"{out_dir}/{name}"))
@@ -58,11 +58,7 @@ def land(spark: SparkSession, source: str, out_dir: str, name: str, schema: T.St
 
 def read_landed(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
     """The typed table of a landing run (empty when every row was quarantined)."""
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/{name}/{STATUS}={OK}").select(
-            *schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_if_written(spark, f"{out_dir}/{name}/{STATUS}={OK}", schema).select(*schema.fieldNames())
 
 
 def ingest_loan_records(spark: SparkSession, source: str, out_dir: str,
@@ -79,10 +75,7 @@ def ingest_institutions(spark: SparkSession, source: str, out_dir: str,
 
 
 def read_quarantine(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The rows a landing run set aside (empty when there were none)."""
-    schema = {"loan_records": LOAN_RECORDS, "institutions": INSTITUTIONS}[name]
-    path = f"{out_dir}/{name}/{STATUS}={QUARANTINE}"
-    try:
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    """The rows a landing run set aside, with the unreadable cells of CSV rows (else null)."""
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField(UNREADABLE, T.ArrayType(T.StringType()))])
+    return read_if_written(spark, f"{out_dir}/{name}/{STATUS}={QUARANTINE}", schema).select(
+        *schema.fieldNames())

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
+from lendscope.functions.text import MISSING_TOKENS
 from lendscope.sources.schema import SCHEMAS
 
 
@@ -21,12 +24,36 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder stands at ``path``, on whatever storage Spark reads."""
+    try:
+        spark.read.text(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one when nothing has been written there yet."""
+    if path_exists(spark, path):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
+# Column of a CSV read that names the cells whose text doesn't fit the declared type.
+UNREADABLE = "unreadable_cells"
+
+
 def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a CSV export of one of the tables, binding declared types by header name.
 
     Every field is read as text first, so that leading zeros and hand-typed
     values survive; columns are then cast by name, and unknown columns pass
     through as text after them; declared columns missing from the file are null.
+    A cell that holds neither a missing-value token nor a value of its type becomes
+    null and is listed in ``unreadable_cells`` as ``column=text``.
     """
     raw = (spark.read
            .option("header", True)
@@ -40,8 +67,13 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     present = {c.strip().lower(): c for c in raw.columns}
     typed = [(raw[f"`{present[k]}`"].try_cast(t) if k in present else F.lit(None).cast(t)).alias(k)
              for k, t in declared.items()]
+    unreadable = [
+        F.when(~F.trim(text).isin(MISSING_TOKENS) & text.try_cast(t).isNull(), F.concat(F.lit(f"{k}="), text))
+        for k, t in declared.items() if k in present and not isinstance(t, T.StringType)
+        for text in [raw[f"`{present[k]}`"]]]
+    cells = F.array_compact(F.array(F.lit(None).cast("string"), *unreadable)).alias(UNREADABLE)
     extra = [raw[f"`{c}`"].alias(k) for k, c in present.items() if k not in declared]
-    return raw.select(*typed, *extra)
+    return raw.select(*typed, *extra, cells)
 
 
 def loans(spark: SparkSession, base_dir: str) -> DataFrame:

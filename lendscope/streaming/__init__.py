@@ -1,11 +1,9 @@
 """Structured Streaming jobs over loan rows as they arrive.
 
-Every job reads the loan rows as a stream, keeps its running state in
-Spark's state store (checkpointed, so a restarted query resumes without
-counting a row twice), and writes what each micro-batch changed to an
-attempt folder keyed by the micro-batch id, committed by a marker written
-after the data. A micro-batch run again after a restart is skipped once an
-attempt has committed, so the output stays exactly-once without removing
-anything; the ``*_result`` functions read the latest committed value of
-every key back as an ordinary DataFrame.
+Every job keeps all it needs under one root folder: Spark's checkpoint, with the
+running state, and the results. Running totals are written as whole values, each
+micro-batch to its own folder, so a micro-batch that runs again after a stop only
+repeats what it wrote before; the ``*_result`` functions read the latest value of
+every key. Arriving rows themselves go through Spark's file sink, which records
+each micro-batch once.
 """

@@ -13,25 +13,21 @@ of keys; the session uses the RocksDB state store so it can exceed memory.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.time import is_late, utc_date, year_start
-from lendscope.operators.joins import bounded_broadcast
-from lendscope.operators.layout import spread_if_narrow
-from lendscope.operators.register import RegisterStore, new_increment_id
+from lendscope.operators.joins import null_safe_on
+from lendscope.operators.register import current_batches
 from lendscope.operators.shares import conforming, non_null, with_share
-from lendscope.sources.schema import LOAN_KEY
-from lendscope.streaming.source import (
-    epoch_committed, latest_per_key, read_epochs, start_query, write_epoch,
-)
+from lendscope.sources.schema import LOAN_COLUMNS, LOAN_KEY, LOAN_RECORDS
+from lendscope.sources.tables import read_if_written
+from lendscope.streaming.source import latest_per_key, read_epochs, start_query, write_epoch
 
 STATE_COUNT_SCHEMA = "as_of_year int, state string, total_confirmed_loans bigint"
 ARRIVAL_SCHEMA = "arrival_date date, as_of_year int, n_rows bigint, n_late bigint"
 DUPLICATE_SCHEMA = ("as_of_year int, respondent_id string, agency_code int, sequence_number bigint, "
                     "row_count bigint, first_received_at timestamp, last_received_at timestamp")
-ALERT_SCHEMA = DUPLICATE_SCHEMA + ", alert_epoch bigint"
 
 
 # ---- state volume share ---------------------------------------------------------------
@@ -43,16 +39,21 @@ def state_counts_stream(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total_confirmed_loans")))
 
 
-def start_state_volume(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    """Run the per-(year, state) count, writing the counts each micro-batch changed."""
-    writer = (state_counts_stream(rows).writeStream.outputMode("update")
-              .foreachBatch(lambda df, epoch: write_epoch(df, out_dir, epoch)))
-    return start_query(writer, checkpoint, available_now)
+def _start_totals(totals: DataFrame, root: str, available_now: bool):
+    """Run a streaming aggregate, writing the values each micro-batch changed."""
+    writer = (totals.writeStream.outputMode("update")
+              .foreachBatch(lambda df, epoch: write_epoch(df, f"{root}/out", epoch)))
+    return start_query(totals.sparkSession, writer, root, available_now)
 
 
-def state_volume_result(spark: SparkSession, out_dir: str) -> DataFrame:
+def start_state_volume(rows: DataFrame, root: str, available_now: bool = True):
+    """Start or resume the per-(year, state) count under ``root``."""
+    return _start_totals(state_counts_stream(rows), root, available_now)
+
+
+def state_volume_result(spark: SparkSession, root: str) -> DataFrame:
     """The state volume-share report from the latest counts the stream has written."""
-    counts = latest_per_key(read_epochs(spark, out_dir, STATE_COUNT_SCHEMA), ["as_of_year", "state"])
+    counts = latest_per_key(read_epochs(spark, f"{root}/out", STATE_COUNT_SCHEMA), ["as_of_year", "state"])
     shared = with_share(counts, "total_confirmed_loans", ["as_of_year"], "percent")
     return shared.select("as_of_year", year_start("as_of_year").alias("year_start"), "state",
                          "total_confirmed_loans", "percent")
@@ -67,14 +68,14 @@ def arrivals_stream(rows: DataFrame) -> DataFrame:
                  F.count_if(is_late("received_at", "as_of_year")).alias("n_late")))
 
 
-def start_daily_arrivals(rows: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
-    writer = (arrivals_stream(rows).writeStream.outputMode("update")
-              .foreachBatch(lambda df, epoch: write_epoch(df, out_dir, epoch)))
-    return start_query(writer, checkpoint, available_now)
+def start_daily_arrivals(rows: DataFrame, root: str, available_now: bool = True):
+    """Start or resume the arrival counts under ``root``."""
+    return _start_totals(arrivals_stream(rows), root, available_now)
 
 
-def daily_arrivals_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, out_dir, ARRIVAL_SCHEMA), ["arrival_date", "as_of_year"])
+def daily_arrivals_result(spark: SparkSession, root: str) -> DataFrame:
+    """The arrival counts so far."""
+    return latest_per_key(read_epochs(spark, f"{root}/out", ARRIVAL_SCHEMA), ["arrival_date", "as_of_year"])
 
 
 # ---- duplicate keys -------------------------------------------------------------------
@@ -87,85 +88,54 @@ def key_counts_stream(rows: DataFrame) -> DataFrame:
                  F.max("received_at").alias("last_received_at")))
 
 
-def _write_duplicates(updated: DataFrame, epoch: int, out_dir: str, alerts_dir: str) -> None:
+def _write_duplicates(updated: DataFrame, epoch: int, root: str) -> None:
     """Keep updated keys that now repeat; alert those that no earlier micro-batch alerted.
 
     The earlier alerts hold each repeated key once, so the check reads the
     set of keys that have repeated so far, not every earlier update.
     """
     spark = updated.sparkSession
-    write_epoch(updated.where(F.col("row_count") > 1), out_dir, epoch)
-    if epoch_committed(spark, alerts_dir, epoch):
-        return
-    current = read_epochs(spark, out_dir, DUPLICATE_SCHEMA).where(F.col("epoch") == epoch).drop("epoch")
-    alerted = (read_epochs(spark, alerts_dir, ALERT_SCHEMA)
-               .where(F.col("epoch") < epoch).select(*LOAN_KEY))
-    fresh = _anti_on_keys(current, alerted)
-    write_epoch(fresh.withColumn("alert_epoch", F.lit(epoch).cast("long")), alerts_dir, epoch)
-
-
-def _anti_on_keys(df: DataFrame, keys_df: DataFrame) -> DataFrame:
-    cond = None
-    for k in LOAN_KEY:
-        c = df[k].eqNullSafe(keys_df[k])
-        cond = c if cond is None else cond & c
-    return df.join(keys_df, cond, "left_anti")
-
-
-def start_duplicate_keys(rows: DataFrame, out_dir: str, alerts_dir: str, checkpoint: str,
-                         available_now: bool = True):
+    write_epoch(updated.where(F.col("row_count") > 1), f"{root}/out", epoch)
+    # Read back what was written: running the stateful plan twice would redo its work.
+    repeated = read_epochs(spark, f"{root}/out", DUPLICATE_SCHEMA).where(F.col("epoch") == epoch).distinct()
+    alerted = read_epochs(spark, f"{root}/alerts", DUPLICATE_SCHEMA).where(F.col("epoch") < epoch)
+    fresh = repeated.join(alerted, null_safe_on(repeated, alerted, LOAN_KEY), "left_anti")
+    write_epoch(fresh.drop("epoch"), f"{root}/alerts", epoch)
+
+
+def start_duplicate_keys(rows: DataFrame, root: str, available_now: bool = True):
+    """Start or resume the search for repeated record keys under ``root``."""
     writer = (key_counts_stream(rows).writeStream.outputMode("update")
-              .foreachBatch(lambda df, epoch: _write_duplicates(df, epoch, out_dir, alerts_dir)))
-    return start_query(writer, checkpoint, available_now)
+              .foreachBatch(lambda df, epoch: _write_duplicates(df, epoch, root)))
+    return start_query(rows.sparkSession, writer, root, available_now)
 
 
-def duplicate_keys_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_epochs(spark, out_dir, DUPLICATE_SCHEMA), LOAN_KEY)
+def duplicate_keys_result(spark: SparkSession, root: str) -> DataFrame:
+    """The repeated keys so far."""
+    return latest_per_key(read_epochs(spark, f"{root}/out", DUPLICATE_SCHEMA), LOAN_KEY)
 
 
-def duplicate_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
-    """One alert per key, from the micro-batch in which it first repeated."""
-    return read_epochs(spark, alerts_dir, ALERT_SCHEMA).drop("epoch")
+def duplicate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per key, from the micro-batch (``alert_epoch``) in which it first repeated."""
+    return (read_epochs(spark, f"{root}/alerts", DUPLICATE_SCHEMA).distinct()
+            .withColumnRenamed("epoch", "alert_epoch"))
 
 
 # ---- current loans --------------------------------------------------------------------
 
-def _upsert_current(rows: DataFrame, epoch: int, store: RegisterStore, batches: DataFrame) -> None:
-    """Store a micro-batch's rows of known batches and commit their batches to the ledger.
+def start_current_loans(rows: DataFrame, root: str, available_now: bool = True):
+    """Start or resume storing every arriving row under ``root``, known batch or not."""
+    writer = (rows.select(*LOAN_COLUMNS).writeStream.outputMode("append")
+              .format("parquet").option("path", f"{root}/out"))
+    return start_query(rows.sparkSession, writer, root, available_now)
+
+
+def current_loans_result(spark: SparkSession, root: str, batches: DataFrame) -> DataFrame:
+    """The current register: stored rows of each filing's highest submission in ``batches``.
 
-    A micro-batch run again after a restart is skipped when an earlier attempt
-    committed; each attempt writes under its own increment id, so an attempt
-    that stopped half-way is never read.
+    The batch list is applied here, so rows that arrived before their batch was listed
+    count as soon as it is.
     """
-    prefix = f"epoch-{epoch}-"
-    if store.has_increment(prefix):
-        return
-    known = bounded_broadcast(batches.select("batch_id", "as_of_year", "respondent_id", "agency_code",
-                                             "submission_no", "received_at"))
-    # The micro-batch is read twice (its rows, then its batch ids); keep it for both.
-    rows = spread_if_narrow(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = rows.join(known.select("batch_id"), "batch_id", "left_semi")
-        seen = known.join(rows.select("batch_id").distinct(), "batch_id", "left_semi")
-        store.append(kept, seen, increment=prefix + new_increment_id())
-    finally:
-        rows.unpersist()
-
-
-def start_current_loans(rows: DataFrame, batches: DataFrame, root: str, checkpoint: str,
-                        available_now: bool = True):
-    store = RegisterStore(rows.sparkSession, root)
-    writer = (rows.writeStream.outputMode("append")
-              .foreachBatch(lambda df, epoch: _upsert_current(df, epoch, store, batches)))
-    return start_query(writer, checkpoint, available_now)
-
-
-def current_loans_result(spark: SparkSession, root: str) -> DataFrame:
-    return RegisterStore(spark, root).current_rows()
-
-
-__all__ = [
-    "start_state_volume", "state_volume_result", "start_daily_arrivals",
-    "daily_arrivals_result", "start_duplicate_keys", "duplicate_keys_result", "duplicate_alerts",
-    "start_current_loans", "current_loans_result",
-]
+    arrived = read_if_written(spark, f"{root}/out", LOAN_RECORDS)
+    current = current_batches(batches).select("batch_id")
+    return arrived.join(current, "batch_id", "left_semi").select(*LOAN_COLUMNS)

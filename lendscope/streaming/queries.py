@@ -1,7 +1,8 @@
-"""The streaming jobs run over a folder of tables: each consumes all present loan rows, then reports.
+"""The streaming jobs run over a folder of tables: each consumes all new loan rows, then reports.
 
-Each run keeps its checkpoint and outputs in a new folder under the
-session's checkpoint root.
+``root`` is the folder where a job keeps its checkpoint and results. Called again
+with the same one, the job goes on where it stopped; without one it starts anew in
+a folder under the session's checkpoint root.
 """
 
 from __future__ import annotations
@@ -14,34 +15,33 @@ from lendscope.streaming import jobs
 from lendscope.streaming.source import loan_stream
 
 
-def streaming_state_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+def _arriving(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loan_stream(spark, tables.table_path(base_dir, "loan_records"))
+
+
+def streaming_state_volume(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """State volume shares kept current as loan rows arrive."""
-    root = run_folder(spark, "stream_state_volume")
-    rows = loan_stream(spark, tables.table_path(base_dir, "loan_records"))
-    jobs.start_state_volume(rows, f"{root}/out", f"{root}/checkpoint")
-    return jobs.state_volume_result(spark, f"{root}/out")
+    root = root or run_folder(spark, "stream_state_volume")
+    jobs.start_state_volume(_arriving(spark, base_dir), root)
+    return jobs.state_volume_result(spark, root)
 
 
-def streaming_daily_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_daily_arrivals(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Loan rows per arrival day and filing year, with those after the filing deadline."""
-    root = run_folder(spark, "stream_arrivals")
-    rows = loan_stream(spark, tables.table_path(base_dir, "loan_records"))
-    jobs.start_daily_arrivals(rows, f"{root}/out", f"{root}/checkpoint")
-    return jobs.daily_arrivals_result(spark, f"{root}/out")
+    root = root or run_folder(spark, "stream_arrivals")
+    jobs.start_daily_arrivals(_arriving(spark, base_dir), root)
+    return jobs.daily_arrivals_result(spark, root)
 
 
-def streaming_duplicate_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_duplicate_keys(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Loan record keys seen on more than one arriving row, with first and last arrival."""
-    root = run_folder(spark, "stream_duplicates")
-    rows = loan_stream(spark, tables.table_path(base_dir, "loan_records"))
-    jobs.start_duplicate_keys(rows, f"{root}/out", f"{root}/alerts", f"{root}/checkpoint")
-    return jobs.duplicate_keys_result(spark, f"{root}/out")
+    root = root or run_folder(spark, "stream_duplicates")
+    jobs.start_duplicate_keys(_arriving(spark, base_dir), root)
+    return jobs.duplicate_keys_result(spark, root)
 
 
-def streaming_current_loans(spark: SparkSession, base_dir: str) -> DataFrame:
+def streaming_current_loans(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The current loan register maintained from arriving loan rows."""
-    root = run_folder(spark, "stream_current")
-    rows = loan_stream(spark, tables.table_path(base_dir, "loan_records"))
-    batches = tables.filing_batches(spark, base_dir)
-    jobs.start_current_loans(rows, batches, f"{root}/register", f"{root}/checkpoint")
-    return jobs.current_loans_result(spark, f"{root}/register")
+    root = root or run_folder(spark, "stream_current")
+    jobs.start_current_loans(_arriving(spark, base_dir), root)
+    return jobs.current_loans_result(spark, root, tables.filing_batches(spark, base_dir))

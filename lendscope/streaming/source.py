@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from lendscope.operators.joins import bounded_broadcast
 from lendscope.sources.schema import LOAN_RECORDS
+from lendscope.sources.tables import path_exists, read_if_written
 
 GLOB_CHARS = set("*?[]{}")
 
@@ -35,46 +32,18 @@ def loan_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
     return reader.parquet(file_source_path(path))
 
 
-def _read_commits(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = "committed string, epoch bigint, attempt string"
-    try:
-        return spark.read.schema(schema).parquet(f"{out_dir}/commits")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
-def epoch_committed(spark: SparkSession, out_dir: str, epoch_id: int) -> bool:
-    """True when an attempt of micro-batch ``epoch_id`` has already committed its output."""
-    return _read_commits(spark, out_dir).where(F.col("epoch") == epoch_id).limit(1).count() > 0
-
-
 def write_epoch(df: DataFrame, out_dir: str, epoch_id: int) -> None:
-    """Write one micro-batch's output exactly once, without removing anything.
+    """Add one micro-batch's output of whole values per key to ``<out_dir>/epoch=<id>``.
 
-    A micro-batch that a restarted query runs again is skipped when an
-    earlier attempt committed. Otherwise the rows go to a fresh attempt
-    folder, ``<out_dir>/data/epoch=<id>/attempt=<uuid>``, and a one-file
-    marker under ``<out_dir>/commits`` then commits that attempt; readers
-    take only committed attempts, so a half-written one is never read.
+    A micro-batch that a restarted query runs again has the same input and state, so
+    it adds the same rows once more; readers take one value per key.
     """
-    spark = df.sparkSession
-    if epoch_committed(spark, out_dir, epoch_id):
-        return
-    attempt = uuid.uuid4().hex
-    df.write.mode("errorifexists").parquet(f"{out_dir}/data/epoch={epoch_id}/attempt={attempt}")
-    (spark.createDataFrame([(attempt,)], "committed string").coalesce(1)
-     .write.mode("errorifexists").parquet(f"{out_dir}/commits/epoch={epoch_id}/attempt={attempt}"))
+    df.write.mode("append").parquet(f"{out_dir}/epoch={epoch_id}")
 
 
 def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
-    """Every committed micro-batch output under ``out_dir``, with its ``epoch`` (empty if none yet)."""
-    full = f"{schema}, epoch bigint, attempt string"
-    try:
-        data = spark.read.schema(full).parquet(f"{out_dir}/data")
-    except AnalysisException:
-        data = spark.createDataFrame([], full)
-    commits = _read_commits(spark, out_dir).select("epoch", "attempt")
-    return data.join(bounded_broadcast(commits), ["epoch", "attempt"], "left_semi").drop("attempt")
+    """Every micro-batch's output under ``out_dir``, with its ``epoch`` (empty if none yet)."""
+    return read_if_written(spark, out_dir, f"{schema}, epoch bigint")
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -89,15 +58,21 @@ def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
-def start_query(writer, checkpoint: str, available_now: bool = True,
+def start_query(spark: SparkSession, writer, root: str, available_now: bool = True,
                 interval: str = "1 minute"):
-    """Start a streaming write with its checkpoint.
+    """Start or resume a streaming write whose results are in ``<root>/out``.
+
+    The checkpoint is ``<root>/checkpoint``. Results without it would be mixed with
+    those of a query that starts anew, so that is an error.
 
     With ``available_now`` the query consumes everything present, in as many
     micro-batches as the source options give, and returns once done (a
     scheduled run); otherwise it keeps running on a processing-time trigger
     of ``interval`` and the running query is returned.
     """
+    checkpoint = f"{root}/checkpoint"
+    if path_exists(spark, f"{root}/out") and not path_exists(spark, f"{checkpoint}/metadata"):
+        raise FileExistsError(f"{root} has results but no checkpoint to go on from; give a new folder")
     writer = writer.option("checkpointLocation", checkpoint)
     if available_now:
         query = writer.trigger(availableNow=True).start()

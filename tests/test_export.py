@@ -5,6 +5,7 @@ import json
 import os
 import tempfile
 
+import pytest
 
 from conftest import data_dir
 from fixtures import market_loans
@@ -67,14 +68,28 @@ def test_export_state_argument(spark):
 def test_csv_landing_keeps_padded_markers(spark):
     folder = tempfile.mkdtemp(dir="/tmp")
     path = os.path.join(folder, "loans.csv")
-    # A made-up two-line register: padded markers, a leading-zero id and a row without an id.
+    # A made-up two-line register: padded markers, a leading-zero id, a row
+    # without an id and one with an unreadable number.
     with open(path, "w") as fh:
         fh.write("as_of_year,respondent_id,agency_code,sequence_number,state,applicant_income_000\n")
         fh.write("2012,0012,1,1, NA,NA   \n")
         fh.write("2012,,1,2,VA,12\n")
+        fh.write("2012,0013,1,three,VA,12\n")
     from lendscope.sources.ingest import ingest_loan_records, read_quarantine
     landed = ingest_loan_records(spark, path, os.path.join(folder, "out"), fmt="csv")
     r = landed.collect()
     assert len(r) == 1
     assert (r[0].respondent_id, r[0].state, r[0].applicant_income_000) == ("0012", None, "NA   ")
-    assert read_quarantine(spark, os.path.join(folder, "out"), "loan_records").count() == 1
+    aside = read_quarantine(spark, os.path.join(folder, "out"), "loan_records")
+    assert sorted(aside.select("respondent_id", "unreadable_cells").collect(), key=str) == [
+        ("0013", ["sequence_number=three"]), (None, [])]
+
+
+def test_command_line_passes_job_arguments():
+    from lendscope.__main__ import parse_settings
+    from lendscope.catalog import JOBS
+    assert parse_settings(JOBS["state_volume_share_selected"], ["states=VA, TX"]) == {"states": ["VA", "TX"]}
+    assert parse_settings(JOBS["metrics_by_county"], ["column=state", "top=3"]) == {"column": "state", "top": 3}
+    assert parse_settings(JOBS["ingest_loan_records"], ["fmt=csv"]) == {"fmt": "csv"}
+    with pytest.raises(ValueError):
+        parse_settings(JOBS["distinct_states"], ["top=3"])

@@ -1,4 +1,4 @@
-"""The shuffled fallback of every size-checked broadcast gives the broadcast's answer."""
+"""Reports give the same answer whether Spark broadcasts the lender panel or shuffles it."""
 
 import pytest
 
@@ -7,56 +7,40 @@ from lendscope.operators import joins
 from lendscope.plans import lenders, prepare
 from lendscope.sources import tables
 
+THRESHOLDS = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+
 
 def rows(df):
     return sorted((tuple(r) for r in df.collect()),
                   key=lambda r: tuple((v is None, str(v)) for v in r))
 
 
-@pytest.fixture
-def no_auto_broadcast(spark):
-    """Turn off Spark's own size-based broadcast so the shuffled path really runs."""
-    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
-    before = {k: spark.conf.get(k, None) for k in keys}
-    for k in keys:
-        spark.conf.set(k, "-1")
-    yield
-    for k, v in before.items():
-        if v is None:
-            spark.conf.unset(k)
-        else:
-            spark.conf.set(k, v)
-
-
-def test_enrichment_without_broadcast(spark, no_auto_broadcast):
-    loans = tables.loans(spark, data_dir("odd"))
-    panel = tables.institutions(spark, data_dir("odd"))
-    shuffled = joins.enrich_with_lenders(loans, panel, max_broadcast_rows=0)
-    plan = shuffled._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastExchange" not in plan
-    assert rows(shuffled) == rows(joins.enrich_with_lenders(loans, panel))
-
-
-def test_lender_reports_without_broadcast(spark, monkeypatch, no_auto_broadcast):
-    loans = tables.loans(spark, data_dir("odd"))
-    panel = tables.institutions(spark, data_dir("odd"))
-    expected = rows(lenders.top_lenders_by_year_df(loans, panel))
-    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
-    original = joins.bounded_broadcast
-
-    def never(df, max_rows=0):
-        return original(df, 0)
-    monkeypatch.setattr(lenders, "bounded_broadcast", never)
-    monkeypatch.setattr(joins, "bounded_broadcast", never)
-    assert rows(lenders.top_lenders_by_year_df(loans, panel)) == expected
-    assert rows(lenders.unmatched_loans_df(loans, panel)) == rows(
-        lenders.unmatched_loans(spark, data_dir("odd")))
-
-
-@pytest.mark.parametrize("limit", [0])
-def test_decile_labels_without_broadcast(spark, limit, no_auto_broadcast):
-    loans = tables.loans(spark, data_dir("sf0.001"))
-    panel = tables.institutions(spark, data_dir("sf0.001"))
-    a = prepare.enriched_with_classes(loans, panel)
-    b = prepare.with_loan_size(joins.enrich_with_lenders(loans, panel, max_broadcast_rows=limit))
-    assert rows(a) == rows(b)
+@pytest.mark.parametrize("scale, report", [
+    ("odd", joins.enrich_with_lenders),
+    ("odd", lenders.top_lenders_by_year_df),
+    ("odd", lenders.unmatched_loans_df),
+    ("sf0.001", prepare.enriched_with_classes),
+])
+def test_same_answer_without_broadcast(spark, scale, report):
+    def result():
+        return report(tables.loans(spark, data_dir(scale)), tables.institutions(spark, data_dir(scale)))
+
+    expected = rows(result())
+    before = {k: spark.conf.get(k, None) for k in THRESHOLDS}
+    try:
+        for k in THRESHOLDS:
+            spark.conf.set(k, "-1")
+        shuffled = result()
+        assert "BroadcastHashJoin" not in shuffled._jdf.queryExecution().executedPlan().toString()
+        assert rows(shuffled) == expected
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_panel_is_broadcast_below_the_threshold(spark):
+    joined = prepare.enrich_loans(spark, data_dir("odd"))
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()

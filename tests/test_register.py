@@ -1,18 +1,31 @@
 """The incremental register load: exactly once across stops, crashes and reruns."""
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from lendscope.operators.register import RegisterStore, load_increment
+from lendscope.operators.register import RegisterStore, current_batches, load_increment
 from lendscope.plans import filings
 from lendscope.sources import tables
 
+CUT = dt.datetime(2014, 1, 1, tzinfo=dt.timezone.utc)
 
-def report_rows(store):
-    return sorted(tuple(r) for r in filings.register_report(store).collect())
+
+def new_store(spark):
+    return RegisterStore(spark, tempfile.mkdtemp(dir="/tmp"))
+
+
+def report_rows(report):
+    return sorted(tuple(r) for r in report.collect())
+
+
+def assert_current(store, loans, batches):
+    got, expected = store.current_rows(), filings.apply_resubmissions_df(loans, batches)
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
 
 
 @pytest.fixture(scope="module")
@@ -21,45 +34,41 @@ def inputs(spark):
     return tables.loans(spark, base), tables.filing_batches(spark, base)
 
 
-def test_stopped_load_resumes_to_the_one_shot_result(spark, inputs):
+def test_loads_in_parts_equal_one_load(spark, inputs):
     loans, batches = inputs
-    cutoffs = filings.arrival_year_cutoffs(batches)
-    one_shot = filings.run_incremental_load(spark, loans, batches, tempfile.mkdtemp(dir="/tmp"), [])
-    root = tempfile.mkdtemp(dir="/tmp")
-    filings.run_incremental_load(spark, loans, batches, root, cutoffs, max_increments=1)
-    resumed = filings.run_incremental_load(spark, loans, batches, root, cutoffs)
-    assert report_rows(resumed) == report_rows(one_shot)
+    at_once, in_parts = new_store(spark), new_store(spark)
+    load_increment(at_once, loans, batches)
+    assert 0 < load_increment(in_parts, loans, batches, arrived_before=CUT) < batches.count()
+    assert_current(in_parts, loans, batches.where(F.col("received_at") < F.lit(CUT)))
+    load_increment(in_parts, loans, batches)
+    assert report_rows(filings.register_report(in_parts)) == report_rows(filings.register_report(at_once))
+    assert_current(in_parts, loans, batches)
     # Rerunning with nothing pending changes nothing.
-    assert load_increment(resumed, loans, batches) == 0
+    assert load_increment(in_parts, loans, batches) == 0
 
 
 def test_crash_before_commit_loads_no_row_twice(spark, inputs):
     loans, batches = inputs
-    root = tempfile.mkdtemp(dir="/tmp")
-    store = RegisterStore(spark, root)
-    first_cut = filings.arrival_year_cutoffs(batches)[0]
-    with pytest.raises(RuntimeError):
-        load_increment(store, loans, batches, arrived_before=first_cut, fail_before_commit=True)
+    store = new_store(spark)
+    # A crash leaves the rows of its increment without a ledger entry.
+    store.write_rows(loans, "stopped")
     assert store.current_rows().count() == 0
     load_increment(store, loans, batches)
-    expected = filings.apply_resubmissions_df(loans, batches)
-    assert store.current_rows().count() == expected.count()
+    assert_current(store, loans, batches)
 
 
 def test_lower_submission_arriving_later_never_replaces(spark, inputs):
     loans, batches = inputs
-    multi = (batches.groupBy("as_of_year", "respondent_id", "agency_code")
-             .agg(F.count_distinct("submission_no").alias("n")).where("n > 1").limit(1).collect())
-    if not multi:
-        pytest.skip("no resubmitted filing in these tables")
-    key = multi[0]
-    cond = ((F.col("as_of_year") == key.as_of_year) & (F.col("respondent_id") == key.respondent_id)
-            & (F.col("agency_code") == key.agency_code))
-    top = batches.where(cond).agg(F.max("submission_no")).first()[0]
+    store = new_store(spark)
+    # Load every filing's highest submission first, then the older ones.
+    load_increment(store, loans, current_batches(batches))
+    load_increment(store, loans, batches)
+    assert_current(store, loans, batches)
+
+
+def test_named_load_resumes_in_its_folder(spark):
     root = tempfile.mkdtemp(dir="/tmp")
-    store = RegisterStore(spark, root)
-    # Load the highest submission first, then the older ones.
-    load_increment(store, loans, batches.where(cond & (F.col("submission_no") == top)))
-    load_increment(store, loans, batches.where(cond))
-    state = store.filing_state().select("current_submission_no").distinct().collect()
-    assert [r[0] for r in state] == [top]
+    first = report_rows(filings.incremental_batch_load(spark, data_dir("odd"), root))
+    stored = RegisterStore(spark, root).ledger().select("increment").distinct().count()
+    assert report_rows(filings.incremental_batch_load(spark, data_dir("odd"), root)) == first
+    assert RegisterStore(spark, root).ledger().select("increment").distinct().count() == stored == 1

@@ -1,17 +1,17 @@
 """Streaming jobs end at the batch result, whatever the micro-batches and after a restart."""
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from compare import assert_same, duckdb_result
 from conftest import data_dir
-from lendscope.functions.time import utc_date
-from lendscope.plans import filings, market, quality
+from lendscope.functions.time import is_late, utc_date
+from lendscope.plans import filings, market
 from lendscope.sources import tables
-from lendscope.streaming import jobs
+from lendscope.streaming import jobs, queries
 from lendscope.streaming.source import loan_stream
 
 
@@ -42,74 +42,74 @@ def feed(folder, upto):
     return watched
 
 
-def test_state_volume_after_restart_equals_batch(spark, arriving):
-    loans, folder, n = arriving
-    out, cp = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
-    watched = feed(folder, n // 2)
-    jobs.start_state_volume(loan_stream(spark, watched, 2), out, cp)
-    watched = feed(folder, n)
-    jobs.start_state_volume(loan_stream(spark, watched, 3), out, cp)
-    expected = market.state_volume_share_df(loans)
-    got = jobs.state_volume_result(spark, out)
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+def rows(df):
+    return sorted(map(tuple, df.collect()))
+
+
+def lose_last_commit(root):
+    """Leave a job's folder as a crash does: the last micro-batch's output is there,
+    Spark's own note that it was done is not."""
+    commits = f"{root}/checkpoint/commits"
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        os.remove(f"{commits}/{name}")
+
+
+def duplicate_keys(loans):
+    return loans.groupBy("as_of_year", "respondent_id", "agency_code", "sequence_number").agg(
+        F.count("*").alias("n"), F.min("received_at"), F.max("received_at")).where("n > 1")
+
 
+JOBS = {
+    "state_volume": (jobs.start_state_volume, jobs.state_volume_result, market.state_volume_share_df),
+    "daily_arrivals": (jobs.start_daily_arrivals, jobs.daily_arrivals_result,
+                       lambda loans: loans.groupBy(utc_date("received_at"), "as_of_year").agg(
+                           F.count("*"), F.count_if(is_late("received_at", "as_of_year")))),
+    "duplicate_keys": (jobs.start_duplicate_keys, jobs.duplicate_keys_result, duplicate_keys),
+}
 
-def test_duplicate_keys_stream_alerts_once(spark, arriving):
+
+@pytest.mark.parametrize("name", JOBS)
+def test_first_restart_after_a_crash_equals_batch(spark, arriving, name):
+    start, result, batch = JOBS[name]
     loans, folder, n = arriving
-    out, alerts, cp = (tempfile.mkdtemp(dir="/tmp") for _ in range(3))
-    watched = feed(folder, n)
-    jobs.start_duplicate_keys(loan_stream(spark, watched, 4), out, alerts, cp)
-    got = jobs.duplicate_keys_result(spark, out)
-    expected = quality.duplicate_loan_keys_df(loans)
-    cols = ["as_of_year", "respondent_id", "agency_code", "sequence_number", "row_count"]
-    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, expected.collect()))
-    alert_rows = jobs.duplicate_alerts(spark, alerts)
-    assert alert_rows.count() == expected.count()
-
-
-def test_current_loans_stream_equals_resubmission_rule(spark, arriving):
+    root = tempfile.mkdtemp(dir="/tmp")
+    start(loan_stream(spark, feed(folder, n // 2), n // 4), root)
+    lose_last_commit(root)
+    start(loan_stream(spark, feed(folder, n), n // 2), root)
+    assert rows(result(spark, root)) == rows(batch(loans))
+    if name == "duplicate_keys":
+        alerts = jobs.duplicate_alerts(spark, root)
+        keys = alerts.select("as_of_year", "respondent_id", "agency_code", "sequence_number")
+        assert keys.count() == keys.distinct().count() == batch(loans).count()
+
+
+def test_results_without_their_checkpoint_are_not_continued(spark, arriving):
     loans, folder, n = arriving
-    batches = tables.filing_batches(spark, data_dir("odd"))
-    root, cp = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
-    watched = feed(folder, n // 3)
-    jobs.start_current_loans(loan_stream(spark, watched, 5), batches, root, cp)
-    watched = feed(folder, n)
-    jobs.start_current_loans(loan_stream(spark, watched, 5), batches, root, cp)
-    got = jobs.current_loans_result(spark, root)
-    expected = filings.apply_resubmissions_df(loans, batches)
-    assert got.count() == expected.count()
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-
-
-def test_daily_arrivals_stream_matches_sql(spark, arriving):
+    root = tempfile.mkdtemp(dir="/tmp")
+    jobs.start_daily_arrivals(loan_stream(spark, feed(folder, n)), root)
+    copy = tempfile.mkdtemp(dir="/tmp")
+    shutil.copytree(f"{root}/out", f"{copy}/out")
+    with pytest.raises(FileExistsError):
+        jobs.start_daily_arrivals(loan_stream(spark, feed(folder, n)), copy)
+
+
+def test_current_loans_wait_for_their_batch_entry(spark, arriving):
     loans, folder, n = arriving
-    out, cp = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
-    watched = feed(folder, n)
-    jobs.start_daily_arrivals(loan_stream(spark, watched, 7), out, cp)
-    from lendscope.plans import sql
-    assert_same(jobs.daily_arrivals_result(spark, out),
-                duckdb_result(data_dir("odd"), sql.load("streaming_daily_arrivals")))
-
-
-def test_rerun_micro_batch_writes_once(spark):
-    from lendscope.streaming.source import read_epochs, write_epoch
-    out = tempfile.mkdtemp(dir="/tmp")
-    # Made-up counts standing in for one micro-batch's output.
-    df = spark.createDataFrame([(2012, "VA", 3), (2013, "MD", 1)], jobs.STATE_COUNT_SCHEMA)
-    write_epoch(df, out, 0)
-    write_epoch(df, out, 0)
-    # An attempt that wrote its rows but never committed is not read.
-    df.write.parquet(f"{out}/data/epoch=1/attempt=unfinished")
-    assert read_epochs(spark, out, jobs.STATE_COUNT_SCHEMA).count() == 2
-
-
-def test_rerun_register_micro_batch_loads_once(spark):
-    from lendscope.operators.register import RegisterStore
-    loans = tables.loans(spark, data_dir("odd"))
     batches = tables.filing_batches(spark, data_dir("odd"))
-    first = batches.orderBy("batch_id").limit(3)
-    rows = loans.join(first.select("batch_id"), "batch_id", "left_semi")
-    store = RegisterStore(spark, tempfile.mkdtemp(dir="/tmp"))
-    jobs._upsert_current(rows, 0, store, batches)
-    jobs._upsert_current(rows, 0, store, batches)
-    assert store.current_rows().count() == rows.count()
+    known_early = batches.where(F.col("batch_id") % 2 == 0)
+    root = tempfile.mkdtemp(dir="/tmp")
+    jobs.start_current_loans(loan_stream(spark, feed(folder, n // 2), n // 4), root)
+    lose_last_commit(root)
+    jobs.start_current_loans(loan_stream(spark, feed(folder, n), n // 2), root)
+    for listed in (known_early, batches):
+        got = jobs.current_loans_result(spark, root, listed)
+        expected = filings.apply_resubmissions_df(loans, listed)
+        assert got.count() == expected.count() > 0
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_named_stream_resumes_in_its_folder(spark):
+    root = tempfile.mkdtemp(dir="/tmp")
+    first = rows(queries.streaming_state_volume(spark, data_dir("odd"), root))
+    assert rows(queries.streaming_state_volume(spark, data_dir("odd"), root)) == first
