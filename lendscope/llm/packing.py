@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendscope.llm.bytelevel import SPLIT_PATTERN, WordCache, pack
-from lendscope.llm.sentencepiece_bpe import as_letters
 
 PIECES_SCHEMA = "array<struct<start long, length long, ids_crc32 long, doc_tokens long>>"
 
