@@ -8,22 +8,32 @@ from pyspark.sql import functions as F
 #: Most classes a sample may have; with the rows per class it bounds what is broadcast.
 MAX_CLASSES = 256
 
+#: Bits of a key's hash that don't tell its cell: 2**16 cells divide the hashes.
+CELL_SHIFT = 48
+
 
 def sample_keys(labelled: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each class, chosen by a hash of the key.
+    """At most ``per_class`` rows of each class, those whose keys have the smallest hashes.
 
     ``labelled`` holds the rows to learn from; rows with a null key or label take no
     part, repeated keys count once. Returns ``key``, ``label``, ``part`` (rank within
     the class, from 1) and ``weight`` (rows of the class for each sampled one).
+
+    Keys are counted per class and cell of hashes first. Only rows of the leading cells
+    that hold the sample are then ranked, so that no task ranks a whole class.
     """
     rows = (labelled.select(F.col(key).alias("key"), F.col(label).alias("label"))
-            .where("key is not null and label is not null"))
-    totals = rows.groupBy("label").agg(F.count_distinct("key").alias("total"))
+            .where("key is not null and label is not null")
+            .withColumn("cell", F.shiftright(F.xxhash64("key"), CELL_SHIFT)))
+    in_order = Window.partitionBy("label").orderBy("cell")
+    classes = (rows.groupBy("label", "cell").agg(F.count_distinct("key").alias("keys"))
+               .withColumn("before", F.sum("keys").over(in_order) - F.col("keys"))
+               .groupBy("label").agg(F.sum("keys").alias("total"), F.max(
+                   F.when(F.col("before") < per_class, F.col("cell"))).alias("last_cell"))
+               .limit(MAX_CLASSES))
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    # Ranking before dropping repeats lets Spark cut each partition down first.
-    chosen = (rows.withColumn("part", F.dense_rank().over(by_hash))
-              .where(F.col("part") <= per_class).distinct().limit(MAX_CLASSES * per_class))
-    return (chosen.join(F.broadcast(totals.limit(MAX_CLASSES)), "label")
+    return (rows.join(F.broadcast(classes), "label").where("cell <= last_cell").distinct()
+            .withColumn("part", F.row_number().over(by_hash)).where(F.col("part") <= per_class)
             .select(F.col("key").alias(key), F.col("label").alias(label), "part",
                     (F.col("total") / F.least("total", F.lit(per_class))).alias("weight")))
 
