@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 #: Most classes a sample may have; with the rows per class it bounds what is broadcast.
 MAX_CLASSES = 256
 
-#: Bits of a key's hash that don't tell its cell: 2**16 cells divide the hashes.
-CELL_SHIFT = 48
+#: Bits of a key's hash that don't tell its cell: 2**12 cells divide the hashes.
+CELL_SHIFT = 52
 
 
 def sample_keys(labelled: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
