@@ -1,12 +1,13 @@
 """Toxicity by the votes of the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the terms that tell the two classes
-apart. Nearness is the exact cosine, found with an inverted index that keeps the
-largest weight of each term for each block of examples: blocks that cannot reach
-the current nearest ones are skipped. Votes are weighted by similarity. Their
-calibration also takes the length of the document's own TF-IDF vector, since one
-chance word says less than several; it is fitted on the examples themselves, each
-left out of its own vote.
+Examples and documents are TF-IDF vectors over all terms of the examples, and nearness
+is the exact cosine. Votes are weighted by similarity. A second vote is taken over the
+few terms that tell the two classes apart: it finds one swear word in a long text, whose
+other words would hide it. A calibration, fitted on the examples themselves, each left
+out of its own votes, weighs both, and the length of the text's vector over the telling
+terms, since one chance word says less than several. Texts without a telling term are
+judged by the first vote alone. Labelled examples with the very terms of a text outweigh
+the calibration.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -33,14 +34,104 @@ SCORE_SCHEMA = "score double, examples array<long>"
 #: How many times commoner a term must be in toxic texts than in clean ones.
 MIN_LIFT = 5
 
-#: Examples in a block of the index.
+#: Examples in a block of the index of telling terms.
 BLOCK = 128
 
+#: The commonest terms, whose weights are kept as a full matrix, and texts compared at a time.
+COMMON = 512
+GROUP = 64
 
-def term_counts(text: str, vocabulary: dict[str, int]) -> tuple[tuple[int, int], ...]:
+#: From this cosine on, two texts have the same terms in the same proportions.
+SAME = 1 - 1e-9
+
+
+def known_counts(counts: Counter[str], vocabulary: dict[str, int]) -> tuple[tuple[int, int], ...]:
     """Number and count of each vocabulary term in a text, in order of its number."""
-    found = Counter(filter(vocabulary.__contains__, _WORDS.findall(text.lower())))
-    return tuple(sorted((vocabulary[term], count) for term, count in found.items()))
+    return tuple(sorted((vocabulary[term], counts[term]) for term in vocabulary.keys() & counts.keys()))
+
+
+def all_terms(text: str) -> Counter[str]:
+    """Each term of a text with its count."""
+    return Counter(_WORDS.findall(text.lower()))
+
+
+class CosineIndex:
+    """Exact nearest examples by the cosine of TF-IDF vectors over all their terms."""
+
+    def __init__(self, examples: Iterable[tuple[list[str], np.ndarray]]):
+        """``examples`` has the different terms of each example, and their counts."""
+        numbers: dict[str, int] = {}
+        terms, counts = [], []
+        for words, times in examples:
+            terms.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int64))
+            counts.append(times)
+        self.size = len(terms)
+        frequency = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=len(numbers))
+        place = np.empty(len(numbers), dtype=np.int64)
+        place[np.argsort(-frequency, kind="stable")] = np.arange(len(numbers))
+        self.number_of = dict(zip(numbers, place.tolist(), strict=True))
+        #: The last weight is that of terms in no example.
+        self.idf = np.log((1 + self.size) / (1 + np.append(np.sort(frequency)[::-1], 0))) + 1
+        self.vectors = [self._unit(place[own], times) for own, times in zip(terms, counts, strict=True)]
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in self.__dict__.items() if name not in ("_common", "_postings")}
+
+    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms.astype(np.int32), weights / max(np.sqrt(weights @ weights), 1e-300)
+
+    def vector(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers of a text and their weights in its unit vector."""
+        unseen = len(self.idf) - 1
+        terms = np.fromiter((self.number_of.get(term, unseen) for term in counts), np.int64, len(counts))
+        return self._unit(terms, np.fromiter(counts.values(), float, len(counts)))
+
+    @cached_property
+    def _common(self) -> np.ndarray:
+        """Weights of the commonest terms (rows) in each example (columns)."""
+        return self._full(self.vectors).T.copy()
+
+    @cached_property
+    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Examples and weights of the other terms, in order of the term, and where each term starts."""
+        terms = np.concatenate([*(terms for terms, _ in self.vectors), np.zeros(0, np.int32)])
+        weights = np.concatenate([*(weights for _, weights in self.vectors), np.zeros(0)])
+        rows = np.repeat(np.arange(self.size, dtype=np.int32),
+                         np.array([len(terms) for terms, _ in self.vectors], dtype=np.int64))
+        order = np.argsort(terms, kind="stable")
+        return rows[order], weights[order], np.searchsorted(terms[order], np.arange(len(self.idf) + 1))
+
+    def _full(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        full = np.zeros((len(vectors), COMMON))
+        for row, (terms, weights) in enumerate(vectors):
+            common = terms < min(COMMON, len(self.idf) - 1)
+            full[row, terms[common]] = weights[common]
+        return full
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector (rows) with each example (columns)."""
+        found = self._full(vectors) @ self._common
+        rows, weights, starts = self._postings
+        for cosines, (terms, own) in zip(found, vectors, strict=True):
+            rare = terms >= COMMON
+            first, lengths = starts[terms[rare]], starts[terms[rare] + 1] - starts[terms[rare]]
+            ends = np.cumsum(lengths)
+            if len(ends) and ends[-1]:
+                at = np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1])
+                cosines += np.bincount(rows[at], weights[at] * np.repeat(own[rare], lengths), self.size)
+        return found
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]],
+                count: int) -> Iterator[list[tuple[float, int]]]:
+        """For each vector the ``count`` examples of largest positive cosine, ties to the first."""
+        for start in range(0, len(vectors), GROUP):
+            for cosines in self.cosines(vectors[start:start + GROUP]):
+                least = np.partition(cosines, -count)[-count] - 1e-12 if count < self.size else 0.0
+                rows = np.flatnonzero((cosines >= least) & (cosines > 0))
+                near = np.round(cosines[rows], 12)
+                order = np.lexsort((rows, -near))[:count]
+                yield list(zip(near[order].tolist(), rows[order].tolist(), strict=True))
 
 
 class BlockMaxIndex:
@@ -85,24 +176,27 @@ class BlockMaxIndex:
 
 @dataclass
 class ToxicityModel:
-    """Labelled examples over a vocabulary, with the calibration of their votes."""
+    """Labelled examples, the terms that tell their classes apart, and the calibration of their votes."""
 
+    examples: CosineIndex
+    keys: list[int]
+    labels: list[int]
     vocabulary: dict[str, int] = field(default_factory=dict)
     idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    keys: list[int] = field(default_factory=list)
-    labels: list[int] = field(default_factory=list)
-    vectors: list[dict[int, float]] = field(default_factory=list)
+    telling: list[dict[int, float]] = field(default_factory=list)
     neighbours: int = 15
-    slopes: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    slopes: np.ndarray = field(default_factory=lambda: np.zeros(3))
     offset: float = 0.0
+    plain_slope: float = 0.0
+    plain_offset: float = 0.0
     without_terms: float = 0.5
 
     @cached_property
     def index(self) -> BlockMaxIndex:
-        return BlockMaxIndex(self.vectors, len(self.vocabulary))
+        return BlockMaxIndex(self.telling, len(self.vocabulary))
 
     def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[dict[int, float], float]:
-        """Unit TF-IDF vector of term counts, and its length before."""
+        """Unit TF-IDF vector of the counts of telling terms, and its length before."""
         weights = {term: (1 + np.log(count)) * self.idf[term] for term, count in counts}
         norm = float(sum(weight * weight for weight in weights.values()) ** 0.5)
         return {term: float(weight / norm) for term, weight in weights.items()}, norm
@@ -112,35 +206,47 @@ class ToxicityModel:
         total = sum(similarity for similarity, _ in near)
         return sum(s for s, row in near if self.labels[row]) / total if total else 0.0
 
-    def score(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, list[int]]:
-        """Probability of toxicity and the keys of the examples that speak for it."""
+    def telling_vote(self, counts: tuple[tuple[int, int], ...]) -> tuple[float, float]:
+        """Vote of the nearest examples by telling terms, and the length of the text's vector."""
         vector, norm = self.vector(counts)
-        near = self.index.nearest(vector, self.neighbours)
-        if not near:
-            return self.without_terms, []
-        chance = float(logistic(self.slopes @ [self.vote(near), norm] + self.offset))
-        return chance, [self.keys[row] for _, row in near]
+        return self.vote(self.index.nearest(vector, self.neighbours)), norm
+
+    def score(self, near: list[tuple[float, int]], telling: tuple[float, float]) -> float:
+        """Probability of toxicity from the nearest examples and the telling terms."""
+        if telling[1]:
+            chance = float(logistic(self.slopes @ [self.vote(near), *telling] + self.offset))
+        elif near:
+            chance = float(logistic(np.float64(self.plain_slope * self.vote(near) + self.plain_offset)))
+        else:
+            return self.without_terms
+        same = [self.labels[row] for similarity, row in near if similarity >= SAME]
+        return (sum(same) + chance) / (len(same) + 1)
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Struct of the score (0 to 1) and the nearest examples' keys.
 
-    Null and empty texts, and texts without any of the terms, get the share of toxic
-    rows among examples without terms, and no examples.
+    Null and empty texts, and texts that share no term with any example, get the share
+    of toxic rows among examples without telling terms, and no examples.
     """
     @F.pandas_udf(SCORE_SCHEMA)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen: dict = {}
         for texts in batches:
-            rows = []
+            vectors, votes = [], []
             for text in texts:
-                counts = term_counts(text, model.vocabulary)
+                terms = all_terms(text)
+                vectors.append(model.examples.vector(terms))
+                counts = known_counts(terms, model.vocabulary)
                 if counts not in seen:
                     if len(seen) >= 100_000:
                         seen.clear()
-                    seen[counts] = model.score(counts)
-                rows.append(seen[counts])
-            yield pd.DataFrame(rows, columns=["score", "examples"])
+                    seen[counts] = model.telling_vote(counts)
+                votes.append(seen[counts])
+            near = model.examples.nearest(vectors, model.neighbours)
+            yield pd.DataFrame([(model.score(found, vote), [model.keys[row] for _, row in found])
+                                for found, vote in zip(near, votes, strict=True)],
+                               columns=["score", "examples"])
 
     return score(F.coalesce(text, F.lit("")))
 
@@ -190,30 +296,42 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: st
                 .groupBy("text", label).agg(F.min(key).alias(key), F.max("weight").alias("weight"))
                 .checkpoint())
     selected = select_terms(examples, label, terms, association, support)
-    vocabulary = {term: number for number, term in enumerate(selected["term"])}
 
-    @F.pandas_udf("array<array<int>>")
-    def counts_of(texts: pd.Series) -> pd.Series:
-        return pd.Series([[list(entry) for entry in term_counts(text, vocabulary)] for text in texts],
-                         dtype=object)
-
-    rows = (examples.select(key, label, "weight", counts_of("text").alias("counts")).toPandas()
-            .sort_values(key))
-    labels, weights = rows[label].to_numpy(float), rows["weight"].to_numpy(float)
-    counts = [tuple((int(term), int(count)) for term, count in entry) for entry in rows["counts"]]
-    bare = np.array([not entry for entry in counts], dtype=bool)
-    without_terms = (weights[bare] @ labels[bare] + 0.5) / (weights[bare].sum() + 1)
+    @F.pandas_udf("terms string, counts binary")
+    def terms_of(texts: pd.Series) -> pd.DataFrame:
+        found = [all_terms(text) for text in texts]
+        return pd.DataFrame({"terms": [" ".join(counts) for counts in found],
+                             "counts": [np.fromiter(counts.values(), "<i4").tobytes() for counts in found]})
+
+    rows = (examples.select(key, label, "weight", terms_of("text").alias("found"))
+            .select(key, label, "weight", "found.*").toPandas().sort_values(key))
+    return learn([int(value) for value in rows[key]], rows[label].to_numpy(float),
+                 rows["weight"].to_numpy(float),
+                 [(words.split(), np.frombuffer(counts, "<i4"))
+                  for words, counts in zip(rows["terms"], rows["counts"], strict=True)], selected, neighbours)
+
+
+def learn(keys: list[int], labels: np.ndarray, weights: np.ndarray,
+          found: list[tuple[list[str], np.ndarray]], selected: pd.DataFrame, neighbours: int) -> ToxicityModel:
+    """The model of examples with the terms ``found`` in them and the ``selected`` telling terms."""
+    vocabulary = {term: number for number, term in enumerate(selected["term"])}
     idf = np.log((1 + selected["texts"].to_numpy(float)) / (1 + selected["with_term"].to_numpy(float))) + 1
-    model = ToxicityModel(vocabulary, idf, neighbours=neighbours, without_terms=float(without_terms))
-    with_terms = np.flatnonzero(~bare)
-    model.keys = [int(value) for value in rows[key].to_numpy()[with_terms]]
-    model.labels = [int(value) for value in labels[with_terms]]
-    vectors = [model.vector(counts[row]) for row in with_terms]
-    model.vectors = [vector for vector, _ in vectors]
-    outputs = [(model.vote([entry for entry in model.index.nearest(vector, neighbours + 1)
-                            if entry[1] != row][:neighbours]), norm)
-               for row, (vector, norm) in enumerate(vectors)]
-    model.slopes, model.offset = fit_logistic(np.array(outputs).reshape(-1, 2), labels[with_terms],
-                                              weights[with_terms])
+    model = ToxicityModel(CosineIndex(found), keys, [int(value) for value in labels], vocabulary, idf,
+                          neighbours=neighbours)
+    telling = [model.vector(known_counts(Counter(dict(zip(words, counts.tolist(), strict=True))), vocabulary))
+               for words, counts in found]
+    model.telling = [vector for vector, _ in telling]
+
+    def others(near: list[tuple[float, int]], row: int) -> float:
+        return model.vote([entry for entry in near if entry[1] != row][:neighbours])
+
+    votes = np.array([[others(near, row), others(model.index.nearest(vector, neighbours + 1), row), norm]
+                      for row, (near, (vector, norm)) in enumerate(zip(
+                          model.examples.nearest(model.examples.vectors, neighbours + 1), telling, strict=True))]
+                     ).reshape(-1, 3)
+    bare = votes[:, 2] == 0
+    model.without_terms = float((weights[bare] @ labels[bare] + 0.5) / (weights[bare].sum() + 1))
+    model.slopes, model.offset = fit_logistic(votes[~bare], labels[~bare], weights[~bare])
+    (model.plain_slope,), model.plain_offset = fit_logistic(votes[bare, :1], labels[bare], weights[bare])
     model.__dict__.pop("index", None)  # built anew in each Python worker
     return model

@@ -62,6 +62,42 @@ def test_no_labels_give_even_scores(spark):
     assert [tuple(row) for row in found.distinct().collect()] == [(0.5, 0.5, "und")]
 
 
+def test_rare_topics_and_copies_of_toxic_examples_are_toxic(spark):
+    prepare(spark)
+    texts, labels = made_up()
+    rng = random.Random(3)
+    rare = "abra cadabra hocus pocus simsala bim".split()  # stand for a topic that few toxic texts have
+    texts += [(1000 + i, " ".join(rng.choices(rare, k=40)), "") for i in range(10)]
+    labels += [(1000 + i, 1, 1, "xx") for i in range(6)]
+    alone = " ".join(f"{a}{b}" for a in "klmnp" for b in ("ool", "eek", "aap"))
+    texts += [(2000, alone, ""), (2001, alone, "")]
+    labels.append((2000, 1, 1, "xx"))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, score string")
+    model = toxicity.fit(rows, spark.createDataFrame(labels, LABELS))
+    assert not {*rare, *alone.split()} & model.vocabulary.keys()
+    found = {row.doc_id: row.found for row in rows.where("doc_id >= 1006").select(
+        "doc_id", toxicity.toxicity_score(F.col("text"), model).alias("found")).collect()}
+    assert len(found) == 6 and all(row.score >= 0.5 for row in found.values())
+    assert found[2001].examples[0] == 2000
+
+
+def test_cosine_index_is_exact():
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}"
+                      for i in np.minimum(rng.zipf(1.2, 60), 999)) for _ in range(300)]
+    counts = [toxicity.all_terms(text) for text in texts]
+    index = toxicity.CosineIndex([(list(c), np.array(list(c.values()))) for c in counts[:200]])
+    assert len(index.number_of) > toxicity.COMMON
+    having = {term: sum(term in c for c in counts[:200]) for c in counts for term in c}
+    full = np.array([[(1 + np.log(c[t])) * (np.log(201 / (1 + n)) + 1) if t in c else 0.0
+                      for t, n in having.items()] for c in counts])
+    full /= np.linalg.norm(full, axis=1)[:, None]
+    for cosines, near in zip(full[200:] @ full[:200].T, index.nearest([index.vector(c) for c in counts[200:]], 15),
+                             strict=True):
+        assert np.allclose([cosine for cosine, _ in near], np.sort(cosines)[::-1][:15])
+        assert np.allclose([cosine for cosine, _ in near], cosines[[row for _, row in near]])
+
+
 def test_block_max_index_is_exact():
     rng = np.random.default_rng(2)
     rows = [{int(t): float(rng.random()) for t in rng.choice(30, rng.integers(1, 6), replace=False)} for _ in range(700)]
