@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns what it keeps of ``docs``, with
-the same columns; the last returns the packed pieces. ``sf_dir`` holds the
+the same columns; the last returns the packed pieces with their token ids. ``sf_dir`` holds the
 tables as Parquet; the classifiers learn from its ``labels``.
 """
 

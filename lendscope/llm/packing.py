@@ -11,7 +11,6 @@ the capacity alone, are placed together, best fit first.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
@@ -24,7 +23,7 @@ from tokenizers import Tokenizer
 
 from lendscope.llm.bytelevel import SPLIT_PATTERN, WordCache, pack
 
-PIECES_SCHEMA = "array<struct<start long, length long, ids_crc32 long, doc_tokens long>>"
+PIECES_SCHEMA = "array<struct<start long, length long, ids binary, doc_tokens long>>"
 
 #: Buckets that number a class's pieces independently of each other.
 BUCKETS = 1024
@@ -102,7 +101,7 @@ def document_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: in
                 ids, pieces, start = memoryview(packed + closing), [], 0
                 for length in cut_lengths(len(ids) // 4, capacity):
                     piece = ids[4 * start:4 * (start + length)]
-                    pieces.append({"start": start, "length": length, "ids_crc32": zlib.crc32(piece),
+                    pieces.append({"start": start, "length": length, "ids": bytes(piece),
                                    "doc_tokens": len(ids) // 4})
                     start += length
                 rows.append(pieces)
@@ -184,7 +183,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
                    key: str = "doc_id", text: str = "text") -> DataFrame:
     """Tokenise whole documents and pack them; one row for each piece.
 
-    Returns ``key``, start, length, ids_crc32, doc_tokens, sequence_id and offset.
+    Returns ``key``, start, length, ids (little-endian unsigned 32-bit numbers),
+    doc_tokens, sequence_id and offset: a sequence is the ids of its pieces by offset.
     Each document ends with id 0, so null and empty texts take one token. Repeated
     rows are packed as often as they occur.
     """

@@ -94,9 +94,11 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in sequences of at most 1024 tokens; one row for each piece."""
-    return packing.pack_documents(table(spark, folder, "documents"),
-                                  tokenizer_file("byte_bpe_50k.json"), capacity=1024)
+    """All documents in sequences of at most 1024 tokens; one row with a digest of its ids for each piece."""
+    pieces = packing.pack_documents(table(spark, folder, "documents"),
+                                    tokenizer_file("byte_bpe_50k.json"), capacity=1024)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from lendscope.llm import packing, sentencepiece_bpe
 from lendscope.llm.bytelevel import SPLIT_PATTERN
-from lendscope.llm.queries import prepare, tokenizer_file
+from lendscope.llm.queries import packed_sequences, prepare, tokenizer_file
 
 RANKS = tokenizer_file("byte_bpe_multi_50k.tiktoken")
 JSON = tokenizer_file("byte_bpe_50k.json")
@@ -76,7 +76,7 @@ def test_packing_is_whole_gapless_and_dense(spark):
         for piece in pieces.itertuples():
             assert piece.start == start and piece.doc_tokens == len(ids) // 4
             start += piece.length
-            assert piece.ids_crc32 == zlib.crc32(ids[4 * piece.start:4 * start])
+            assert piece.ids == ids[4 * piece.start:4 * start]
         assert start == len(ids) // 4
     for _, pieces in found.sort_values("offset").groupby("sequence_id"):
         assert (pieces.length.cumsum() - pieces.length == pieces.offset).all()
@@ -84,6 +84,16 @@ def test_packing_is_whole_gapless_and_dense(spark):
     assert 64 * found.sequence_id.nunique() <= 1.05 * found.length.sum() + 64
 
 
+def test_packed_sequences_have_digests_of_their_ids(spark, tmp_path):
+    prepare(spark)
+    rows = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    rows.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {row.doc_id: row.ids_crc32 for row in packed_sequences(spark, str(tmp_path)).collect() if row.start == 0}
+    ids = packing.load(JSON).encode_packed(["some words"])[0]
+    first = packing.cut_lengths(len(ids) // 4 + 1, 1024)[0]
+    assert found == {1: zlib.crc32((ids + bytes(4))[:4 * first]), 2: zlib.crc32(bytes(4))}
+
+
 def test_packing_no_documents(spark):
     prepare(spark)
     empty = spark.createDataFrame([], "doc_id long, text string")
