@@ -42,7 +42,7 @@ def digest(line: Column) -> Column:
     return F.unhex(F.md5(line))
 
 
-def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 3, key: str = "page_id",
+def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 2, key: str = "page_id",
                      url: str = "url", html: str = "html") -> DataFrame:
     """Drop lines on more than ``ratio`` of their host's pages.
 

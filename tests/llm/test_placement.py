@@ -59,3 +59,12 @@ def test_boilerplate_is_relative_to_its_site(spark):
     assert (found[3].host, found[3].text, found[3].dropped_lines) == ("big.example", "Text 3 & more", 1)
     assert (found[10].host, found[10].text) == ("small.example", "Menu\nText 10 & more")
     assert (found[11].text, found[11].lines) == ("", 0)
+
+
+def test_boilerplate_of_small_sites(spark):
+    prepare(spark)
+    rows = [(i, f"http://{host}.example/", f"<p>Menu</p><p>Text {i}</p>")
+            for i, host in enumerate(["one", "two", "two"])]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {row.page_id: row.dropped_lines for row in boilerplate.drop_boilerplate(pages).collect()}
+    assert found == {0: 0, 1: 1, 2: 1}
