@@ -90,7 +90,9 @@ def _layer_links(points: np.ndarray) -> np.ndarray:
 def build_graph(vectors: np.ndarray) -> Graph:
     """Graph over distinct vectors (rows) in an order that is already random."""
     squares = np.einsum("nd,nd->n", vectors, vectors)
-    points = np.column_stack([vectors, np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0))]).astype(np.float32)
+    extra = np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0))
+    # Moved towards 0: one very long vector would drown the distances of all others.
+    points = np.column_stack([vectors, extra - extra.max(initial=0.0)])
     members = [np.arange(len(vectors), dtype=np.int32)]
     while len(members[-1]) > TOP_LAYER:
         members.append(members[-1][:max(1, len(members[-1]) // LAYER_RATIO)])

@@ -48,6 +48,15 @@ def test_nearest_vectors(spark):
     assert neighbour_graph.nearest_neighbours(vectors.limit(0), vectors, 20).count() == 0
 
 
+def test_one_very_long_vector_leaves_the_others_findable():
+    vectors = np.random.default_rng(8).normal(size=(3000, 16))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    vectors[1700] *= 1e5
+    found = neighbour_graph.search_graph(neighbour_graph.build_graph(vectors), vectors[:200], 20)
+    expected = np.argsort(-vectors[:200] @ vectors.T, axis=1)[:, :20]
+    assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, expected, strict=True)]) > 0.9
+
+
 def test_boilerplate_is_relative_to_its_site(spark):
     prepare(spark)
     page = "<head><title>t</title></head><nav>Menu</nav><p>Text {} &amp; more</p><script>x</script>"
