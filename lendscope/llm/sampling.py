@@ -5,15 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Most classes a sample may have; with the rows per class it bounds what is broadcast.
-MAX_CLASSES = 256
-
 #: Bits of a key's hash that don't tell its cell: 2**12 cells divide the hashes.
 CELL_SHIFT = 52
 
 
 def sample_keys(labelled: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
-    """At most ``per_class`` rows of each class, those whose keys have the smallest hashes.
+    """At most ``per_class`` rows of every class, those whose keys have the smallest hashes.
 
     ``labelled`` holds the rows to learn from; rows with a null key or label take no
     part, repeated keys count once. Returns ``key``, ``label``, ``part`` (rank within
@@ -29,10 +26,9 @@ def sample_keys(labelled: DataFrame, key: str, label: str, per_class: int) -> Da
     classes = (rows.groupBy("label", "cell").agg(F.count_distinct("key").alias("keys"))
                .withColumn("before", F.sum("keys").over(in_order) - F.col("keys"))
                .groupBy("label").agg(F.sum("keys").alias("total"), F.max(
-                   F.when(F.col("before") < per_class, F.col("cell"))).alias("last_cell"))
-               .limit(MAX_CLASSES))
+                   F.when(F.col("before") < per_class, F.col("cell"))).alias("last_cell")))
     by_hash = Window.partitionBy("label").orderBy(F.xxhash64("key"), "key")
-    return (rows.join(F.broadcast(classes), "label").where("cell <= last_cell").distinct()
+    return (rows.join(classes, "label").where("cell <= last_cell").distinct()
             .withColumn("part", F.row_number().over(by_hash)).where(F.col("part") <= per_class)
             .select(F.col("key").alias(key), F.col("label").alias(label), "part",
                     (F.col("total") / F.least("total", F.lit(per_class))).alias("weight")))

@@ -62,6 +62,13 @@ def test_no_labels_give_even_scores(spark):
     assert [tuple(row) for row in found.distinct().collect()] == [(0.5, 0.5, "und")]
 
 
+def test_every_language_is_learnt(spark):
+    prepare(spark)
+    rows = spark.range(900).selectExpr("id as doc_id", "concat('l', id % 300) as lang",
+                                       "concat('word ', char(97 + id % 26)) as text")
+    assert len(language.fit(rows, rows, per_class=2).languages) == 300
+
+
 def test_rare_topics_and_copies_of_toxic_examples_are_toxic(spark):
     prepare(spark)
     texts, labels = made_up()
