@@ -30,7 +30,8 @@ def parse_settings(job: Callable, settings: list[str]) -> dict[str, object]:
         if not equals or name not in defaults:
             raise ValueError(f"{setting!r} is not NAME=VALUE with one of: {', '.join(defaults) or 'no arguments'}")
         if isinstance(defaults[name], (tuple, list)):
-            given[name] = [piece.strip() for piece in value.split(",")]
+            kind = type(defaults[name][0]) if defaults[name] else str
+            given[name] = [kind(piece.strip()) for piece in value.split(",")]
         else:
             given[name] = int(value) if isinstance(defaults[name], int) else value
     return given

@@ -6,7 +6,7 @@ Each entry is a function of ``(spark, base_dir)`` returning a DataFrame.
 from __future__ import annotations
 
 from lendscope.streaming import queries as streaming
-from lendscope.plans import approx, cleaning, filings, lenders, market, metrics, prepare, quality
+from lendscope.plans import approx, cleaning, filings, lenders, market, metrics, prepare, publishing, quality
 
 JOBS = {
     # market size and share
@@ -21,6 +21,9 @@ JOBS = {
     "purpose_running_total": market.purpose_running_total,
     "purpose_by_year": market.purpose_by_year,
     "income_ratio_by_state": market.income_ratio_by_state,
+    "loan_type_mix_by_state": market.loan_type_mix_by_state,
+    "tract_income_band_mix": market.tract_income_band_mix,
+    "publish_market_reports": publishing.publish_market_reports,
     "distinct_states": market.distinct_states,
     "distinct_years": market.distinct_years,
     # any-column metrics
@@ -43,6 +46,9 @@ JOBS = {
     "lender_concentration": lenders.lender_concentration,
     "unmatched_loans": lenders.unmatched_loans,
     "lender_name_variants": lenders.lender_name_variants,
+    "lender_dimension": lenders.lender_dimension,
+    "lender_entry_exit": lenders.lender_entry_exit,
+    "lender_state_footprint": lenders.lender_state_footprint,
     # cleaning and profiling
     "clean_loan_measures": cleaning.clean_loan_measures,
     "coerce_numeric": cleaning.coerce_numeric,
@@ -64,6 +70,7 @@ JOBS = {
     # preparation and export
     "ingest_loan_records": prepare.ingest_loan_records,
     "ingest_institutions": prepare.ingest_institutions,
+    "land_csv_files": prepare.land_csv_files,
     "enrich_loans": prepare.enrich_loans,
     "prepare_enriched_loans": prepare.prepare_enriched_loans,
     "loan_size_deciles": prepare.loan_size_deciles,
@@ -75,6 +82,8 @@ JOBS = {
     "export_loans_json_selected": prepare.export_loans_json_selected,
     # filings
     "apply_resubmissions": filings.apply_resubmissions,
+    "unique_loan_register": filings.unique_loan_register,
+    "market_revision_history": filings.market_revision_history,
     "validate_filing_batches": filings.validate_filing_batches,
     "late_filing_report": filings.late_filing_report,
     "late_filing_effect": filings.late_filing_effect,

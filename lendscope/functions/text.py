@@ -34,3 +34,9 @@ def is_missing_marker(c) -> Column:
     blank = col.rlike(r"^\s*$")
     short_na = (F.length(F.trim(col)) <= 3) & F.upper(col).contains("NA")
     return col.isNotNull() & (blank | short_na)
+
+
+def normal_state(c) -> Column:
+    """A state code without outer blanks and in upper case; null if nothing is left."""
+    text = F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.when(text != "", text)

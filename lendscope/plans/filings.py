@@ -9,13 +9,14 @@ filing-batch list (one row per file) to a per-batch count, never to the rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent, round_half_even
-from lendscope.functions.time import days_late, is_late
+from lendscope.functions.time import days_late, is_late, utc_date
 from lendscope.operators.register import RegisterStore, current_batches, load_increment
-from lendscope.operators.shares import conforming, non_null
+from lendscope.operators.shares import amount_total, conforming, non_null
+from lendscope.operators.unique_register import write_unique_register
 from lendscope.session import run_folder
 from lendscope.sources import tables
 from lendscope.sources.sinks import write_table
@@ -144,20 +145,77 @@ def late_filing_effect_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
 
 def register_report(store: RegisterStore) -> DataFrame:
     """Per loaded filing: current submission, its batch count and its rows in the register."""
-    rows = store.current_rows().groupBy("batch_id").agg(F.count(F.lit(1)).alias("n"))
-    return (current_batches(store.ledger()).join(rows, "batch_id", "left")
-            .groupBy(*FILING_KEY)
+    batches = store.ledger().where(F.col("increment").isin(store.live_increments()))
+    return (current_batches(batches).groupBy(*FILING_KEY)
             .agg(F.max("submission_no").alias("current_submission_no"),
                  F.count_distinct("batch_id").alias("batch_count"),
-                 F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("row_count")))
+                 F.sum("n_rows").alias("row_count")))
+
+
+def market_revision_history_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
+    """Each year's conforming loans and amount as known at the end of each month with an arrival.
+
+    A file counts from the month it arrives until the month a higher submission of
+    its filing does. Its totals are therefore added in the first month and taken off in the second,
+    and a running sum gives every month's state without counting loans again.
+    """
+    totals = conforming(loans).groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("n"), amount_total().alias("amount"))
+    higher = (Window.partitionBy(*FILING_KEY).orderBy(F.col("submission_no").desc())
+              .rangeBetween(Window.unboundedPreceding, -1))
+    files = (batches.select("batch_id", *FILING_KEY, "submission_no",
+                            F.trunc(utc_date("received_at"), "month").alias("arrived"))
+             .withColumn("replaced", F.min("arrived").over(higher)))
+    counted = files.join(totals, "batch_id", "left")
+    valid = F.col("replaced").isNull() | (F.col("replaced") > F.col("arrived"))
+
+    def event(month: Column, sign: Column) -> Column:
+        return F.struct(month.alias("month"), F.coalesce(sign * F.col("n"), F.lit(0)).alias("n"),
+                        F.coalesce(sign * F.col("amount"), F.lit(0)).alias("amount"))
+
+    # A file that is already replaced when its month ends leaves an event of nothing, for its month.
+    added = event(F.col("arrived"), F.when(valid, 1))
+    removed = event(F.col("replaced"), F.lit(-1))
+    events = counted.select("as_of_year", F.inline(
+        F.when(valid & F.col("replaced").isNotNull(), F.array(added, removed)).otherwise(F.array(added))))
+    monthly = events.groupBy("as_of_year", "month").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+    months = Window.partitionBy("as_of_year").orderBy("month")
+    return monthly.select(
+        "as_of_year", "month", F.sum("n").over(months).alias("conforming_loans"),
+        F.sum("amount").over(months).alias("total_loan_amount"),
+        F.when(F.row_number().over(months) > 1, F.col("n")).alias("loans_change"))
 
 
 # ---- queries over a folder of tables -------------------------------------------------
 
-def apply_resubmissions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the current-loans table, only rows of each filing's highest submission, and return it."""
+def _merged_register(spark: SparkSession, base_dir: str, root: str) -> RegisterStore:
+    store = RegisterStore(spark, root)
+    load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+    store.compact()
+    return store
+
+
+def apply_resubmissions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Merge the filings that arrived into the current-loans table and return it.
+
+    ``root`` is the table's folder. Called again with the same one, the job writes only
+    rows of filings that have changed since; without one it starts a new table.
+    """
+    return _merged_register(spark, base_dir, root or run_folder(spark, "resubmissions")).current_rows()
+
+
+def unique_loan_register(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the register of current submissions with each loan once, and return it.
+
+    Rows of record keys with contradictory lines go to a quarantine beside it.
+    """
     current = apply_resubmissions_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
-    return write_table(current, f"{run_folder(spark, 'resubmissions')}/current_loans", ["as_of_year"])
+    return write_unique_register(current, f"{out_dir or run_folder(spark, 'unique')}/unique_register")
+
+
+def market_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each year's reported market as it was known at the end of each month."""
+    return market_revision_history_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
 
 
 def validate_filing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -183,9 +241,7 @@ def incremental_batch_load(spark: SparkSession, base_dir: str, root: str | None
     ``root`` is the register's folder. Called again with the same one, the job loads
     only what has arrived since; without one it starts a new register.
     """
-    store = RegisterStore(spark, root or run_folder(spark, "register"))
-    load_increment(store, tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
-    return register_report(store)
+    return register_report(_merged_register(spark, base_dir, root or run_folder(spark, "register")))
 
 
 def resubmission_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,14 +13,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent, round_half_even
+from lendscope.functions.text import normal_state
 from lendscope.operators.joins import attach_lender_names, null_safe_on
 from lendscope.operators.shares import conforming, in_values, non_null, with_running_total
 from lendscope.operators.topk import rows_of_top_members, top_rows_per_group
+from lendscope.session import run_folder
 from lendscope.sources import tables
 from lendscope.sources.schema import FILING_KEY
+from lendscope.sources.sinks import write_table
 
 YEARS = [2012, 2013, 2014]
 PURPOSES = ["Purchase", "Refinance"]
+# A lender, whatever it is called in a year's panel.
+LENDER = ["respondent_id", "agency_code"]
 
 
 def lender_counts(loans: DataFrame, panel: DataFrame, dims: list[str],
@@ -195,6 +200,69 @@ def lender_name_variants_df(panel: DataFrame) -> DataFrame:
     return variants.unionByName(shared)
 
 
+def lender_dimension_df(panel: DataFrame, loans: DataFrame) -> DataFrame:
+    """One row for each lender of the panel or the loans, with its latest name.
+
+    Names lose outer blanks and case first. The latest year with a name gives it, the
+    first in the alphabet if that year has several.
+    """
+    name = F.upper(F.trim("respondent_name_ts"))
+    named = (panel.withColumn("_name", F.when(name != "", name))
+             .groupBy(*LENDER, "as_of_year", "_name").agg(F.lit(1).alias("_one")))
+    latest = F.min(F.when(F.col("_name").isNotNull(), F.struct(-F.col("as_of_year"), "_name")))
+    known = named.groupBy(*LENDER).agg(
+        latest["_name"].alias("lender_name"), F.count_distinct("_name").alias("n_names"),
+        F.min("as_of_year").alias("first_panel_year"), F.max("as_of_year").alias("last_panel_year"))
+    only_loans = loans.select(*LENDER).distinct()
+    unlisted = only_loans.join(known, null_safe_on(only_loans, known, LENDER), "left_anti")
+    return (known.unionByName(unlisted.withColumn("n_names", F.lit(0).cast("long")), allowMissingColumns=True)
+            .select(*LENDER, "lender_name", "n_names", "first_panel_year", "last_panel_year"))
+
+
+def lender_entry_exit_df(loans: DataFrame) -> DataFrame:
+    """Per (year, state), the lenders that came and went since the year before, and their loans.
+
+    Each active lender tells whether it was there the year before, and announces for the
+    next year whether it is gone, so consecutive years are never joined.
+    """
+    active = (non_null(conforming(loans), "as_of_year", "state")
+              .groupBy("as_of_year", "state", *LENDER).agg(F.count("*").alias("n")))
+    history = Window.partitionBy("state", *LENDER).orderBy("as_of_year")
+    year = F.col("as_of_year")
+    entered = F.coalesce(F.lag("as_of_year").over(history) != year - 1, F.lit(True))
+    leaves = F.coalesce(F.lead("as_of_year").over(history) != year + 1, F.lit(True))
+    facts = active.select("state", "as_of_year", "n", entered.alias("entered"), leaves.alias("leaves")).select(
+        "state", F.inline(F.array(
+            F.struct(year.alias("as_of_year"), F.lit(True).alias("here"), F.col("entered").alias("moved"), "n"),
+            F.struct((year + 1).alias("as_of_year"), F.lit(False).alias("here"), F.col("leaves").alias("moved"),
+                     "n"))))
+    moved, here = F.col("moved"), F.col("here")
+    counts = facts.groupBy("as_of_year", "state").agg(
+        F.count_if(here).alias("n_lenders"),
+        F.count_if(here & moved).alias("n_entered"), F.sum(F.when(here & moved, F.col("n"))).alias("entered_loans"),
+        F.count_if(~here & moved).alias("n_left"), F.sum(F.when(~here & moved, F.col("n"))).alias("left_loans"))
+    # A year follows another if any state has loans in the year before.
+    following = Window.orderBy("as_of_year")
+    years = (counts.where("n_lenders > 0").select("as_of_year").distinct()
+             .withColumn("_follows", F.lag("as_of_year").over(following) == year - 1))
+    known = F.col("_follows")
+    return (counts.where("n_lenders > 0").join(years, "as_of_year")
+            .select("as_of_year", "state", "n_lenders",
+                    *[F.when(known, F.coalesce(c, F.lit(0))).alias(c)
+                      for c in ("n_entered", "entered_loans", "n_left", "left_loans")]))
+
+
+def lender_state_footprint_df(loans: DataFrame, panel: DataFrame) -> DataFrame:
+    """Per (year, lender), the number of states it lends in and its largest state's share."""
+    counts = lender_counts(loans.withColumn("state", normal_state("state")), panel, ["as_of_year", "state"])
+    largest = F.min(F.struct(-F.col("loans_count"), "state"))["state"]
+    return (counts.groupBy("as_of_year", "lender")
+            .agg(F.sum("loans_count").alias("n_loans"), F.count("*").alias("n_states"),
+                 largest.alias("top_state"), F.max("loans_count").alias("_top"))
+            .select("as_of_year", "lender", "n_loans", "n_states", "top_state",
+                    percent(F.col("_top"), F.col("n_loans")).alias("top_state_percent")))
+
+
 # ---- queries over a folder of tables -------------------------------------------------
 
 def top_lenders_by_year(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:
@@ -210,14 +278,16 @@ def top_lenders_by_year_selected(spark: SparkSession, base_dir: str, state: str
                                   top=top, states=[state])
 
 
-def top_lenders_year_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top lenders per state with one column per year."""
-    return top_lenders_year_pivot_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+def top_lenders_year_pivot(spark: SparkSession, base_dir: str, years: list[int] = tuple(YEARS)) -> DataFrame:
+    """Top lenders per state with one column for each of ``years``."""
+    return top_lenders_year_pivot_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir),
+                                     years=list(years))
 
 
-def lender_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top lenders' yearly counts with the running total of earlier years."""
-    return lender_running_total_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
+def lender_running_total(spark: SparkSession, base_dir: str, years: list[int] = tuple(YEARS)) -> DataFrame:
+    """Top lenders' counts in each of ``years`` with the running total of earlier ones."""
+    return lender_running_total_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir),
+                                   years=list(years))
 
 
 def top_lenders_by_purpose(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,3 +335,19 @@ def unmatched_loans(spark: SparkSession, base_dir: str) -> DataFrame:
 def lender_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lenders with changing names and names shared by several lenders."""
     return lender_name_variants_df(tables.institutions(spark, base_dir))
+
+
+def lender_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the table that gives every lender one stable name, and return it."""
+    lenders = lender_dimension_df(tables.institutions(spark, base_dir), tables.loans(spark, base_dir))
+    return write_table(lenders, f"{run_folder(spark, 'lenders')}/lenders")
+
+
+def lender_entry_exit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lenders that entered or left each state from one year to the next, with their loans."""
+    return lender_entry_exit_df(tables.loans(spark, base_dir))
+
+
+def lender_state_footprint(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In how many states each lender lends, and how much falls in its largest."""
+    return lender_state_footprint_df(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))

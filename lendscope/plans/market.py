@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import parse_number, percent, round_half_even
 from lendscope.functions.time import year_start
+from lendscope.operators.selection import quantile_by
 from lendscope.operators.shares import (
     amount_total, conforming, in_values, non_null, with_running_total, with_share,
 )
@@ -142,23 +143,37 @@ def income_ratio_by_state_df(loans: DataFrame) -> DataFrame:
     area = parse_number("ffiec_median_family_income")
     ratio = (F.try_divide(income * 1000, area) * 100).alias("ratio_pct")
     base = (non_null(conforming(loans), "as_of_year", "state")
-            .select("as_of_year", "state", ratio, area.alias("_area"))
-            .where(F.col("ratio_pct").isNotNull() & (F.col("_area") > 0)))
-    # Ratios hardly repeat, so the median comes from running totals, which can spill to
-    # disk, and not from an aggregate that holds every ratio of a group.
-    group = Window.partitionBy("as_of_year", "state")
-    ranked = (base.groupBy("as_of_year", "state", "ratio_pct").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumn("_upto", F.sum("_n").over(group.orderBy("ratio_pct")))
-              .withColumn("_all", F.sum("_n").over(group)))
-    middle = [F.min(F.when(F.col("_upto") >= rank, F.col("ratio_pct")))
-              for rank in (F.ceil(F.col("_all") / 2), F.floor(F.col("_all") / 2) + 1)]
-    return (ranked.groupBy("as_of_year", "state")
-            .agg(F.sum("_n").alias("n_loans"),
-                 ((middle[0] + middle[1]) / 2).alias("_median"),
-                 F.sum(F.when(F.col("ratio_pct") < LOW_INCOME_PCT, F.col("_n")).otherwise(0)).alias("_low"))
-            .select("as_of_year", "state", "n_loans",
-                    round_half_even(F.col("_median"), 2).alias("median_ratio_pct"),
-                    percent(F.col("_low"), F.col("n_loans")).alias("low_income_percent")))
+            .select("as_of_year", "state", ratio, area.alias("_area")).where(F.col("_area") > 0))
+    medians = quantile_by(base, ["as_of_year", "state"], "ratio_pct", 0.5,
+                          also=[F.count_if(F.col("ratio_pct") < LOW_INCOME_PCT).alias("_low")])
+    return medians.select("as_of_year", "state", F.col("n").alias("n_loans"),
+                          round_half_even(F.col("quantile"), 2).alias("median_ratio_pct"),
+                          percent(F.col("_low"), F.col("n")).alias("low_income_percent"))
+
+
+def loan_type_mix_by_state_df(loans: DataFrame) -> DataFrame:
+    """Loans per (year, state, loan type, lien status), with their and their type's share of the state."""
+    mix = ["as_of_year", "state", "loan_type_description", "lien_status_description"]
+    counts = non_null(loans, *mix).groupBy(*mix).agg(
+        F.count("*").alias("n_loans"),
+        F.count_if(F.col("conventional_conforming_flag") == "Y").alias("conforming_loans"))
+    total = F.sum("n_loans").over(Window.partitionBy(*mix[:2]))
+    of_type = F.sum("n_loans").over(Window.partitionBy(*mix[:3]))
+    return counts.select(*mix, "n_loans", "conforming_loans", percent(F.col("n_loans"), total).alias("percent"),
+                         percent(of_type, total).alias("type_percent"))
+
+
+def tract_income_band_mix_df(loans: DataFrame) -> DataFrame:
+    """Loans per (year, state) in four bands of tract income as a percent of the area's."""
+    income = F.col("_income")
+    band = (F.when(income < 50, "below 50").when(income < 80, "50-80")
+            .when(income <= 120, "80-120").otherwise("above 120"))
+    read = loans.withColumn("_income", parse_number("tract_to_msa_md_income_pct"))
+    counts = (non_null(read, "as_of_year", "state", "_income")
+              .groupBy("as_of_year", "state", band.alias("income_band")).agg(
+                  F.count("*").alias("n_loans"),
+                  F.count_if(F.col("conventional_conforming_flag") == "Y").alias("conforming_loans")))
+    return with_share(counts, "n_loans", ["as_of_year", "state"], "percent")
 
 
 def distinct_states_df(loans: DataFrame) -> DataFrame:
@@ -232,6 +247,16 @@ def income_ratio_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return income_ratio_by_state_df(tables.loans(spark, base_dir))
 
 
+def loan_type_mix_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans by loan type and lien status per state and year, with their shares."""
+    return loan_type_mix_by_state_df(tables.loans(spark, base_dir))
+
+
+def tract_income_band_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loans per state and year by the income level of the neighbourhood."""
+    return tract_income_band_mix_df(tables.loans(spark, base_dir))
+
+
 def distinct_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """State codes present in the loan data with their row counts."""
     return distinct_states_df(tables.loans(spark, base_dir))

@@ -67,6 +67,17 @@ def ingest_institutions(spark: SparkSession, base_dir: str, fmt: str = "parquet"
                                       run_folder(spark, "ingest"), fmt)
 
 
+def land_csv_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Land ``loan_records.csv`` and ``institutions.csv`` as typed tables; return the loans.
+
+    Both may be single files or folders of files. The tables and the quarantined rows
+    stand under ``out_dir``, if given.
+    """
+    out_dir = out_dir or run_folder(spark, "csv_landing")
+    ingest.ingest_institutions(spark, tables.table_path(base_dir, "institutions", "csv"), out_dir, "csv")
+    return ingest.ingest_loan_records(spark, tables.table_path(base_dir, "loan_records", "csv"), out_dir, "csv")
+
+
 def enrich_loans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every loan left-joined to its lender-panel rows."""
     return enrich_with_lenders(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))

@@ -2,8 +2,9 @@
 
 Every text column has the usual missing-value tokens nulled (after leading
 blanks are removed; trailing blanks are kept). Rows whose key has a null
-part, and CSV rows with a cell that doesn't fit its column's type, go to a
-quarantine instead of the typed table, so that the reports can rely on both. Both outputs come from one pass: each row is tagged with
+part, and CSV records with a cell that doesn't fit its column's type or with the
+wrong number of cells, go to a quarantine instead of the typed table, so that the
+reports can rely on both. Both outputs come from one pass: each row is tagged with
 its landing status and one write partitions by that tag, giving
 ``<out_dir>/<name>/landing_status=ok`` (the typed table, partitioned further
 by filing year for loans) and ``.../landing_status=quarantine``.
@@ -36,17 +37,17 @@ def null_tokens_in_text(df: DataFrame) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, name: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return read_csv_table(spark, path, name).select(*schema.fieldNames(), UNREADABLE)
-    return spark.read.schema(schema).format(fmt).load(path)
+        return read_csv_table(spark, path, name)
+    return null_tokens_in_text(spark.read.schema(schema).format(fmt).load(path))
 
 
 def land(spark: SparkSession, source: str, out_dir: str, name: str, schema: T.StructType,
          key: list[str], partition_by: list[str] | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read ``source`` with ``schema``, null tokens, and write typed rows and the quarantine in one pass.
+    """Read ``source`` with ``schema`` and write typed rows and the quarantine in one pass.
 
     Returns the typed table as read back, columns in declared order.
     """
-    cleaned = null_tokens_in_text(_read(spark, source, name, schema, fmt))
+    cleaned = _read(spark, source, name, schema, fmt)
     complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in key])
     if UNREADABLE in cleaned.columns:
         complete &= F.size(UNREADABLE) == 0

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -27,7 +31,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder stands at ``path``, on whatever storage Spark reads."""
     try:
-        spark.read.text(path)
+        spark.read.option("recursiveFileLookup", True).text(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return False
@@ -45,35 +49,94 @@ def read_if_written(spark: SparkSession, path: str, schema) -> DataFrame:
 # Column of a CSV read that names the cells whose text doesn't fit the declared type.
 UNREADABLE = "unreadable_cells"
 
+# Column that keeps the raw text of a CSV record with too few or too many cells.
+_BROKEN = "_broken_record"
+
+_CSV_OPTIONS = {
+    "header": True, "escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": True,
+    "ignoreTrailingWhiteSpace": False, "columnNameOfCorruptRecord": _BROKEN,
+}
+
+
+def _reader_path(uri: str) -> str:
+    """A file's own path for Spark's readers, which take special signs for patterns."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(uri))
 
-def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a CSV export of one of the tables, binding declared types by header name.
 
-    Every field is read as text first, so that leading zeros and hand-typed
-    values survive; columns are then cast by name, and unknown columns pass
-    through as text after them; declared columns missing from the file are null.
-    A cell that holds neither a missing-value token nor a value of its type becomes
-    null and is listed in ``unreadable_cells`` as ``column=text``.
+def _csv_file_groups(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """CSV files under ``path`` that can be read together, and whether their records may span lines.
+
+    Files belong together when they have the same header line. A line with an odd
+    number of quotes opens or closes a cell that goes on in the next one. Only files with
+    such lines must be read whole by one task each; Spark splits all others.
+    """
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("at"))
+    quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    files = (lines.groupBy("file")
+             .agg(F.min_by("value", F.when(F.col("start") == 0, F.col("at"))).alias("header"),
+                  F.bool_or(quotes % 2 == 1).alias("spans")))
+    groups: dict[tuple[str, bool], list[str]] = {}
+    for row in files.orderBy("file").collect():
+        groups.setdefault((row.header, row.spans), []).append(_reader_path(row.file))
+    return [(members, spans) for (_, spans), members in groups.items()]
+
+
+def _whole_number(text: Column, kind: T.DataType) -> Column:
+    """Text as a whole number; tables with gaps are often saved with ``12.0`` for 12."""
+    return F.regexp_replace(F.trim(text), r"^([+-]?[0-9]+)[.]0*$", "$1").try_cast(kind)
+
+
+def _typed_cell(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, (T.IntegerType, T.LongType)):
+        return _whole_number(text, kind)
+    value = F.trim(text).try_cast(kind)
+    return F.when(~F.isnan(value), value) if isinstance(kind, T.DoubleType) else value
+
+
+def _typed_csv(raw: DataFrame, name: str) -> DataFrame:
+    """The declared columns of a CSV read as text, found by header name, and ``unreadable_cells``."""
+    present = {c.strip().lower(): c for c in raw.columns if c != _BROKEN}
+    columns, unreadable = [], [F.when(F.col(_BROKEN).isNotNull(), F.concat(F.lit("record="), _BROKEN))]
+    for field in SCHEMAS[name].fields:
+        if field.name not in present:
+            columns.append(F.lit(None).cast(field.dataType).alias(field.name))
+            continue
+        cell = F.ltrim(F.col(f"`{present[field.name]}`"))
+        text = F.when(~cell.isin(MISSING_TOKENS), cell)
+        if isinstance(field.dataType, T.StringType):
+            columns.append(text.alias(field.name))
+            continue
+        value = _typed_cell(text, field.dataType)
+        columns.append(value.alias(field.name))
+        is_missing = F.trim(text).isin(MISSING_TOKENS)
+        unreadable.append(F.when(value.isNull() & ~is_missing, F.concat(F.lit(f"{field.name}="), text)))
+    return raw.select(*columns, F.array_compact(F.array(*unreadable)).alias(UNREADABLE))
+
+
+def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read CSV files of one of the tables: a file, a folder or a pattern.
+
+    Columns are found by header name in every file, whatever their order or case;
+    declared columns that a file lacks are null, others are left out. Quoted cells may
+    hold commas, doubled quotes and line breaks. Every cell loses its leading spaces and
+    is null if it then is a missing-value token; text is otherwise kept as it stands, so
+    leading zeros and hand-typed values survive. Times without a zone are in the
+    session's. A cell that holds no value of its type becomes null and is listed in
+    ``unreadable_cells`` as ``column=text``; so is a record with too few or too many
+    cells, as ``record=text``.
     """
-    raw = (spark.read
-           .option("header", True)
-           .option("ignoreLeadingWhiteSpace", True)
-           .option("ignoreTrailingWhiteSpace", False)
-           .option("escape", '"')
-           .option("nullValue", None)
-           .option("emptyValue", "")
-           .csv(path))
-    declared = {f.name: f.dataType for f in SCHEMAS[name].fields}
-    present = {c.strip().lower(): c for c in raw.columns}
-    typed = [(raw[f"`{present[k]}`"].try_cast(t) if k in present else F.lit(None).cast(t)).alias(k)
-             for k, t in declared.items()]
-    unreadable = [
-        F.when(~F.trim(text).isin(MISSING_TOKENS) & text.try_cast(t).isNull(), F.concat(F.lit(f"{k}="), text))
-        for k, t in declared.items() if k in present and not isinstance(t, T.StringType)
-        for text in [raw[f"`{present[k]}`"]]]
-    cells = F.array_compact(F.array(F.lit(None).cast("string"), *unreadable)).alias(UNREADABLE)
-    extra = [raw[f"`{c}`"].alias(k) for k, c in present.items() if k not in declared]
-    return raw.select(*typed, *extra, cells)
+    parts = []
+    for files, spans in _csv_file_groups(spark, path):
+        reader = spark.read.options(**_CSV_OPTIONS, multiLine=spans)
+        names = reader.csv(files[0]).columns
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, _BROKEN]])
+        parts.append(_typed_csv(reader.schema(schema).csv(files), name))
+    if not parts:
+        empty = T.StructType([*SCHEMAS[name].fields, T.StructField(UNREADABLE, T.ArrayType(T.StringType()))])
+        return spark.createDataFrame([], empty)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def loans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,15 +13,16 @@ of keys; the session uses the RocksDB state store so it can exceed memory.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions.time import is_late, utc_date, year_start
 from lendscope.operators.joins import null_safe_on
-from lendscope.operators.register import current_batches
+from lendscope.operators.register import LEDGER_COLUMNS, RegisterStore, new_increment_id
 from lendscope.operators.shares import conforming, non_null, with_share
-from lendscope.sources.schema import LOAN_COLUMNS, LOAN_KEY, LOAN_RECORDS
-from lendscope.sources.tables import read_if_written
+from lendscope.sources.schema import LOAN_COLUMNS, LOAN_KEY
 from lendscope.streaming.source import latest_per_key, read_epochs, start_query, write_epoch
 
 STATE_COUNT_SCHEMA = "as_of_year int, state string, total_confirmed_loans bigint"
@@ -123,10 +124,30 @@ def duplicate_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- current loans --------------------------------------------------------------------
 
-def start_current_loans(rows: DataFrame, root: str, available_now: bool = True):
-    """Start or resume storing every arriving row under ``root``, known batch or not."""
+def _merge_arrivals(rows: DataFrame, epoch: int, root: str, batches: Callable[[], DataFrame] | None) -> None:
+    """Add a micro-batch to the register, once, and drop rows that it supersedes."""
+    store = RegisterStore(rows.sparkSession, f"{root}/out")
+    name = f"epoch-{epoch:012d}-"
+    if not store.ledger().where(F.col("increment").startswith(name)).isEmpty():
+        return  # the micro-batch runs again after a stop that came between its end and Spark's note of it
+    increment = name + new_increment_id()
+    store.write_rows(rows, increment)
+    arrived = store.stored_rows([increment]).select("batch_id").distinct()
+    facts = arrived.select("batch_id", *[F.lit(None).alias(c) for c in LEDGER_COLUMNS[1:]])
+    store.commit(facts, increment)
+    if batches is not None:
+        store.compact(batches())
+
+
+def start_current_loans(rows: DataFrame, root: str, available_now: bool = True,
+                        batches: Callable[[], DataFrame] | None = None):
+    """Start or resume merging arriving rows into the register under ``root``, known batch or not.
+
+    ``batches`` reads the list of batches as it is now. With it, rows that a higher
+    submission replaces are left out for good once they pile up.
+    """
     writer = (rows.select(*LOAN_COLUMNS).writeStream.outputMode("append")
-              .format("parquet").option("path", f"{root}/out"))
+              .foreachBatch(lambda df, epoch: _merge_arrivals(df, epoch, root, batches)))
     return start_query(rows.sparkSession, writer, root, available_now)
 
 
@@ -136,6 +157,4 @@ def current_loans_result(spark: SparkSession, root: str, batches: DataFrame) ->
     The batch list is applied here, so rows that arrived before their batch was listed
     count as soon as it is.
     """
-    arrived = read_if_written(spark, f"{root}/out", LOAN_RECORDS)
-    current = current_batches(batches).select("batch_id")
-    return arrived.join(current, "batch_id", "left_semi").select(*LOAN_COLUMNS)
+    return RegisterStore(spark, f"{root}/out").current_rows(batches)

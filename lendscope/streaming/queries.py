@@ -43,5 +43,6 @@ def streaming_duplicate_keys(spark: SparkSession, base_dir: str, root: str | Non
 def streaming_current_loans(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """The current loan register maintained from arriving loan rows."""
     root = root or run_folder(spark, "stream_current")
-    jobs.start_current_loans(_arriving(spark, base_dir), root)
+    jobs.start_current_loans(_arriving(spark, base_dir), root,
+                             batches=lambda: tables.filing_batches(spark, base_dir))
     return jobs.current_loans_result(spark, root, tables.filing_batches(spark, base_dir))

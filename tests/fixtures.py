@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lendscope.sources.schema import INSTITUTIONS, LOAN_RECORDS
+from lendscope.sources.schema import FILING_BATCHES, INSTITUTIONS, LOAN_RECORDS
 
 MARKET_ROWS = [
     # year, respondent, agency, seq, state, county, amount, purpose, flag
@@ -46,3 +46,25 @@ def values_frame(spark, values, name="value"):
     """A one-column numeric table with an id, for the outlier and summary rules."""
     return spark.createDataFrame([(i, None if v is None else float(v)) for i, v in enumerate(values)],
                                  f"id bigint, {name} double")
+
+
+def table(spark, schema, rows):
+    """Rows given as dictionaries, as a table with every column of ``schema`` (others null)."""
+    names = schema.fieldNames()
+    return spark.createDataFrame([tuple(row.get(name) for name in names) for row in rows], schema)
+
+
+def loan(year, respondent, sequence, batch=1, **others):
+    """One loan row of agency 1."""
+    return {"as_of_year": year, "respondent_id": respondent, "agency_code": 1, "sequence_number": sequence,
+            "batch_id": batch, "conventional_conforming_flag": "Y", **others}
+
+
+def loans_table(spark, rows):
+    return table(spark, LOAN_RECORDS, rows)
+
+
+def batches_table(spark, rows):
+    """Files given as (batch, year, respondent, submission, arrival)."""
+    names = ("batch_id", "as_of_year", "respondent_id", "submission_no", "received_at")
+    return table(spark, FILING_BATCHES, [{**dict(zip(names, row, strict=True)), "agency_code": 1} for row in rows])

@@ -72,3 +72,36 @@ def test_named_load_resumes_in_its_folder(spark):
     stored = RegisterStore(spark, root).ledger().select("increment").distinct().count()
     assert report_rows(filings.incremental_batch_load(spark, data_dir("odd"), root)) == first
     assert RegisterStore(spark, root).ledger().select("increment").distinct().count() == stored == 1
+
+
+def test_compaction_drops_superseded_rows_and_keeps_the_register(spark, inputs):
+    loans, batches = inputs
+    store = new_store(spark)
+    older = batches.join(current_batches(batches).select("batch_id"), "batch_id", "left_anti")
+    assert load_increment(store, loans, older) > 0
+    load_increment(store, loans, batches)
+    first, second = store.live_increments()
+    assert store.stored_rows([first]).count() > 0
+    # All rows of the first increment have been replaced, the second holds none such.
+    assert store.compact() == 1
+    assert first not in store.live_increments() and second in store.live_increments()
+    assert store.stored_rows(store.live_increments()).count() == store.current_rows().count()
+    assert_current(store, loans, batches)
+    assert store.compact() == 0 and load_increment(store, loans, batches) == 0
+
+
+def test_a_merge_writes_only_the_filings_that_changed(spark, inputs, monkeypatch):
+    loans, batches = inputs
+    store = new_store(spark)
+    load_increment(store, loans, batches.where("submission_no = 1"))
+    before = set(store.live_increments())
+    load_increment(store, loans, batches)
+    (added,) = set(store.live_increments()) - before
+    filings_changed = batches.where("submission_no > 1").select("batch_id")
+    assert store.stored_rows([added]).join(filings_changed, "batch_id", "left_anti").count() == 0
+    assert_current(store, loans, batches)
+    # Many small increments are put together.
+    assert store.compact() == 0
+    monkeypatch.setattr("lendscope.operators.register.MOST_INCREMENTS", 1)
+    assert store.compact() == 2 and len(store.live_increments()) == 1
+    assert_current(store, loans, batches)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from lendscope.functions.time import is_late, utc_date
+from lendscope.operators.register import RegisterStore
 from lendscope.plans import filings, market
 from lendscope.sources import tables
 from lendscope.streaming import jobs, queries
@@ -109,6 +110,17 @@ def test_current_loans_wait_for_their_batch_entry(spark, arriving):
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_current_loans_leave_out_replaced_rows_as_they_pile_up(spark, arriving):
+    loans, folder, n = arriving
+    batches = tables.filing_batches(spark, data_dir("odd"))
+    root = tempfile.mkdtemp(dir="/tmp")
+    jobs.start_current_loans(loan_stream(spark, feed(folder, n), 1), root, batches=lambda: batches)
+    got, expected = jobs.current_loans_result(spark, root, batches), filings.apply_resubmissions_df(loans, batches)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    store = RegisterStore(spark, f"{root}/out")
+    assert store.stored_rows(store.live_increments()).count() < loans.count()
+
+
 def test_named_stream_resumes_in_its_folder(spark):
     root = tempfile.mkdtemp(dir="/tmp")
     first = rows(queries.streaming_state_volume(spark, data_dir("odd"), root))
