@@ -15,13 +15,16 @@ from pyspark.sql import functions as F
 from lendscope.llm import (
     boilerplate,
     exact_dedup,
+    filter_audit,
     language,
     neighbour_graph,
     packing,
     quality,
+    repeated_passages,
     sentencepiece_bpe,
     sharding,
     simhash,
+    source_divergence,
     toxicity,
 )
 from lendscope.llm.sampling import remainder
@@ -131,3 +134,22 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def pages_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Text of each web page without the lines that its site repeats."""
     return boilerplate.drop_boilerplate(table(spark, folder, "pages"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes from each source, in every order of the filters."""
+    judged, filters = filter_audit.text_filters(table(spark, folder, "documents"))
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max("quality").alias("good"), F.max("toxic").alias("toxic"))
+    return filter_audit.audit(judged.join(labels, "doc_id", "left"), filters, "source")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words, those removed as repeated passages, and a digest of the rest."""
+    kept = repeated_passages.drop_repeated_passages(table(spark, folder, "documents"), width=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that each overuses."""
+    return source_divergence.audit(table(spark, folder, "documents"), least=10, top=10)
