@@ -274,8 +274,8 @@ def drop_repeated_passages(documents: DataFrame, width: int = 20, key: str = "do
         found = None
         for number in range(shards):
             # At most about ``automaton_phrases`` numbers at a time pass through the driver.
-            part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == number).toPandas()["phrase"]
-            shard = PhraseShard(uuid.uuid4().hex, spark.sparkContext.broadcast(np.sort(part.to_numpy(np.int64))))
+            part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(shards)) == number).toArrow()["phrase"]
+            shard = PhraseShard(uuid.uuid4().hex, spark.sparkContext.broadcast(np.sort(part.to_numpy())))
             located = find_windows(docs, shard, width, key, text)
             found = located if found is None else found.unionAll(located)
         places = (found.groupBy("first", "second", "length")
