@@ -12,12 +12,10 @@ the calibration.
 
 from __future__ import annotations
 
-import heapq
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -34,16 +32,21 @@ SCORE_SCHEMA = "score double, examples array<long>"
 #: How many times commoner a term must be in toxic texts than in clean ones.
 MIN_LIFT = 5
 
-#: Examples in a block of the index of telling terms.
-BLOCK = 128
+#: Examples in a block of the index.
+BLOCK = 64
 
-#: The commonest terms, whose weights are kept as a full matrix, and texts compared at a time.
-COMMON = 512
-GROUP = 64
+#: Terms by which examples are put in order before they are cut into blocks.
+LEADING = 256
+
+#: Blocks searched first, to learn what the others have to reach.
+FIRST_BLOCKS = 4
 
 #: From this cosine on, two texts have the same terms in the same proportions.
 SAME = 1 - 1e-9
 
+#: Numbers of the terms of a text, and their weights.
+Vector = tuple[np.ndarray, np.ndarray]
+
 
 def known_counts(counts: Counter[str], vocabulary: dict[str, int]) -> tuple[tuple[int, int], ...]:
     """Number and count of each vocabulary term in a text, in order of its number."""
@@ -55,135 +58,122 @@ def all_terms(text: str) -> Counter[str]:
     return Counter(_WORDS.findall(text.lower()))
 
 
-class CosineIndex:
-    """Exact nearest examples by the cosine of TF-IDF vectors over all their terms."""
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All numbers from each start to the end that belongs to it."""
+    lengths = ends - starts
+    upto = np.cumsum(lengths)
+    return np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
+
+
+class BlockMaxIndex:
+    """Exact nearest rows by inner product over sparse rows of non-negative weights.
+
+    Rows with like terms share a block. For each term and block the postings follow each other, and
+    their largest weight is kept: added up over a query's terms it bounds the products in
+    the block, so that blocks without near rows are passed over. Everything is in flat arrays.
+    """
+
+    def __init__(self, rows: list[Vector], terms: int):
+        self.size, self.blocks = len(rows), -(-len(rows) // BLOCK)
+        self.row_at = self._order(rows)
+        place = np.empty(self.size, dtype=np.int32)
+        place[self.row_at] = np.arange(self.size)
+        term = np.concatenate([*(own for own, _ in rows), np.zeros(0, np.int64)]).astype(np.int64)
+        at = np.repeat(place, np.array([len(own) for own, _ in rows], dtype=np.int64))
+        order = np.argsort(term * max(self.size, 1) + at, kind="stable")
+        self.place = at[order]
+        self.weight = np.concatenate([*(weights for _, weights in rows), np.zeros(0)])[order]
+        cell = term[order] * max(self.blocks, 1) + self.place // BLOCK
+        starts = np.flatnonzero(np.diff(cell, prepend=-1))
+        self.cell_start = np.append(starts, len(cell)).astype(np.int32)
+        self.cell_block = (cell[starts] % max(self.blocks, 1)).astype(np.int32)
+        self.cell_max = np.maximum.reduceat(self.weight, starts) if len(starts) else np.zeros(0)
+        self.term_start = np.searchsorted(cell[starts], np.arange(terms + 1) * max(self.blocks, 1)).astype(np.int32)
+
+    @staticmethod
+    def _order(rows: list[Vector]) -> np.ndarray:
+        """Rows by the strongest of their main directions over the leading terms."""
+        leading = np.zeros((len(rows), LEADING))
+        for number, (terms, weights) in enumerate(rows):
+            leading[number, terms[terms < LEADING]] = weights[terms < LEADING]
+        _, directions = np.linalg.eigh(leading.T @ leading)
+        strength = leading @ directions[:, -16:]
+        main = np.abs(strength).argmax(axis=1) if len(rows) else np.zeros(0, np.int64)
+        return np.lexsort((strength[np.arange(len(rows)), main], main))
+
+    def nearest(self, query: Vector, count: int) -> list[tuple[float, int]]:
+        """The ``count`` rows of largest positive product, nearest first, ties to the first row."""
+        terms, weights = query
+        first, last = self.term_start[terms], self.term_start[terms + 1]
+        cells, own = _spans(first, last), np.repeat(weights, last - first)
+        if not len(cells):
+            return []
+        blocks = self.cell_block[cells]
+        # A margin keeps rounding from passing over a row that ties.
+        bounds = np.bincount(blocks, self.cell_max[cells] * own, self.blocks) + 1e-9
+
+        def products(chosen: np.ndarray) -> np.ndarray:
+            within = chosen[blocks]
+            starts, ends = self.cell_start[cells[within]], self.cell_start[cells[within] + 1]
+            at = _spans(starts, ends)
+            return np.bincount(self.place[at], self.weight[at] * np.repeat(own[within], ends - starts), self.size)
+
+        def least(found: np.ndarray) -> float:
+            return np.partition(found, -count)[-count] - 1e-12 if count < self.size else 0.0
+
+        likely = np.zeros(self.blocks, dtype=bool)
+        likely[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
+        found = products(likely)
+        others = (bounds >= least(found)) & ~likely
+        if others.any():
+            found += products(others)
+        places = np.flatnonzero((found >= least(found)) & (found > 0))
+        near, rows = np.round(found[places], 12), self.row_at[places]
+        order = np.lexsort((rows, -near))[:count]
+        return list(zip(near[order].tolist(), rows[order].tolist(), strict=True))
+
+
+class TermWeights:
+    """Turns texts into unit TF-IDF vectors over all terms of the examples."""
 
     def __init__(self, examples: Iterable[tuple[list[str], np.ndarray]]):
         """``examples`` has the different terms of each example, and their counts."""
-        numbers: dict[str, int] = {}
+        number_of: dict[str, int] = {}
         terms, counts = [], []
         for words, times in examples:
-            terms.append(np.array([numbers.setdefault(word, len(numbers)) for word in words], dtype=np.int64))
+            terms.append(np.array([number_of.setdefault(word, len(number_of)) for word in words], dtype=np.int64))
             counts.append(times)
-        self.size = len(terms)
-        frequency = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=len(numbers))
-        place = np.empty(len(numbers), dtype=np.int64)
-        place[np.argsort(-frequency, kind="stable")] = np.arange(len(numbers))
-        self.number_of = dict(zip(numbers, place.tolist(), strict=True))
+        frequency = np.bincount(np.concatenate([*terms, np.zeros(0, np.int64)]), minlength=len(number_of))
+        place = np.empty(len(number_of), dtype=np.int64)
+        place[np.argsort(-frequency, kind="stable")] = np.arange(len(number_of))
+        #: Terms are numbered by how many examples have them, the commonest first.
+        self.number_of = dict(zip(number_of, place.tolist(), strict=True))
         #: The last weight is that of terms in no example.
-        self.idf = np.log((1 + self.size) / (1 + np.append(np.sort(frequency)[::-1], 0))) + 1
-        self.vectors = [self._unit(place[own], times) for own, times in zip(terms, counts, strict=True)]
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name not in ("_common", "_postings")}
+        self.idf = np.log((1 + len(terms)) / (1 + np.append(np.sort(frequency)[::-1], 0))) + 1
+        self.of_examples = [self._unit(place[own], times) for own, times in zip(terms, counts, strict=True)]
 
-    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _unit(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
         weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms.astype(np.int32), weights / max(np.sqrt(weights @ weights), 1e-300)
+        return terms, weights / max(np.sqrt(weights @ weights), 1e-300)
 
-    def vector(self, counts: Counter[str]) -> tuple[np.ndarray, np.ndarray]:
+    def vector(self, counts: Counter[str]) -> Vector:
         """Term numbers of a text and their weights in its unit vector."""
         unseen = len(self.idf) - 1
         terms = np.fromiter((self.number_of.get(term, unseen) for term in counts), np.int64, len(counts))
         return self._unit(terms, np.fromiter(counts.values(), float, len(counts)))
 
-    @cached_property
-    def _common(self) -> np.ndarray:
-        """Weights of the commonest terms (rows) in each example (columns)."""
-        return self._full(self.vectors).T.copy()
-
-    @cached_property
-    def _postings(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Examples and weights of the other terms, in order of the term, and where each term starts."""
-        terms = np.concatenate([*(terms for terms, _ in self.vectors), np.zeros(0, np.int32)])
-        weights = np.concatenate([*(weights for _, weights in self.vectors), np.zeros(0)])
-        rows = np.repeat(np.arange(self.size, dtype=np.int32),
-                         np.array([len(terms) for terms, _ in self.vectors], dtype=np.int64))
-        order = np.argsort(terms, kind="stable")
-        return rows[order], weights[order], np.searchsorted(terms[order], np.arange(len(self.idf) + 1))
-
-    def _full(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        full = np.zeros((len(vectors), COMMON))
-        for row, (terms, weights) in enumerate(vectors):
-            common = terms < min(COMMON, len(self.idf) - 1)
-            full[row, terms[common]] = weights[common]
-        return full
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each vector (rows) with each example (columns)."""
-        found = self._full(vectors) @ self._common
-        rows, weights, starts = self._postings
-        for cosines, (terms, own) in zip(found, vectors, strict=True):
-            rare = terms >= COMMON
-            first, lengths = starts[terms[rare]], starts[terms[rare] + 1] - starts[terms[rare]]
-            ends = np.cumsum(lengths)
-            if len(ends) and ends[-1]:
-                at = np.repeat(first - ends + lengths, lengths) + np.arange(ends[-1])
-                cosines += np.bincount(rows[at], weights[at] * np.repeat(own[rare], lengths), self.size)
-        return found
-
-    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]],
-                count: int) -> Iterator[list[tuple[float, int]]]:
-        """For each vector the ``count`` examples of largest positive cosine, ties to the first."""
-        for start in range(0, len(vectors), GROUP):
-            for cosines in self.cosines(vectors[start:start + GROUP]):
-                least = np.partition(cosines, -count)[-count] - 1e-12 if count < self.size else 0.0
-                rows = np.flatnonzero((cosines >= least) & (cosines > 0))
-                near = np.round(cosines[rows], 12)
-                order = np.lexsort((rows, -near))[:count]
-                yield list(zip(near[order].tolist(), rows[order].tolist(), strict=True))
-
-
-class BlockMaxIndex:
-    """Exact nearest rows by inner product over sparse rows of non-negative weights."""
-
-    def __init__(self, rows: list[dict[int, float]], terms: int):
-        self.blocks = -(-len(rows) // BLOCK)
-        postings = sorted((term, row, weight) for row, entries in enumerate(rows)
-                          for term, weight in entries.items())
-        term_of = np.array([term for term, _, _ in postings], dtype=np.int64)
-        self.row_of = np.array([row for _, row, _ in postings], dtype=np.int64)
-        self.weight_of = np.array([weight for _, _, weight in postings], dtype=float)
-        cell = term_of * self.blocks + self.row_of // BLOCK
-        self.starts = np.searchsorted(cell, np.arange(terms * self.blocks + 1))
-        largest = np.zeros(terms * self.blocks)
-        np.maximum.at(largest, cell, self.weight_of)
-        self.largest = largest.reshape(terms, self.blocks)
-
-    def nearest(self, query: dict[int, float], count: int) -> list[tuple[float, int]]:
-        """The ``count`` rows of largest positive product, nearest first, ties to the first row."""
-        if not query or not self.blocks:
-            return []
-        bounds = sum(weight * self.largest[term] for term, weight in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            # A margin keeps rounding from skipping a row that ties.
-            if bounds[block] <= 0 or len(best) == count and bounds[block] < best[0][0] - 1e-9:
-                break
-            products = np.zeros(BLOCK)
-            for term, weight in query.items():
-                cell = term * self.blocks + block
-                part = slice(self.starts[cell], self.starts[cell + 1])
-                products[self.row_of[part] - block * BLOCK] += weight * self.weight_of[part]
-            for row in np.flatnonzero(products):
-                entry = (round(float(products[row]), 12), -int(block * BLOCK + row))
-                if len(best) < count:
-                    heapq.heappush(best, entry)
-                elif entry > best[0]:
-                    heapq.heapreplace(best, entry)
-        return [(product, -row) for product, row in sorted(best, reverse=True)]
-
 
 @dataclass
 class ToxicityModel:
     """Labelled examples, the terms that tell their classes apart, and the calibration of their votes."""
 
-    examples: CosineIndex
+    weights: TermWeights
+    examples: BlockMaxIndex
     keys: list[int]
     labels: list[int]
-    vocabulary: dict[str, int] = field(default_factory=dict)
-    idf: np.ndarray = field(default_factory=lambda: np.zeros(0))
-    telling: list[dict[int, float]] = field(default_factory=list)
+    vocabulary: dict[str, int]
+    idf: np.ndarray
+    index: BlockMaxIndex | None = None
     neighbours: int = 15
     slopes: np.ndarray = field(default_factory=lambda: np.zeros(3))
     offset: float = 0.0
@@ -191,15 +181,12 @@ class ToxicityModel:
     plain_offset: float = 0.0
     without_terms: float = 0.5
 
-    @cached_property
-    def index(self) -> BlockMaxIndex:
-        return BlockMaxIndex(self.telling, len(self.vocabulary))
-
-    def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[dict[int, float], float]:
+    def vector(self, counts: tuple[tuple[int, int], ...]) -> tuple[Vector, float]:
         """Unit TF-IDF vector of the counts of telling terms, and its length before."""
-        weights = {term: (1 + np.log(count)) * self.idf[term] for term, count in counts}
-        norm = float(sum(weight * weight for weight in weights.values()) ** 0.5)
-        return {term: float(weight / norm) for term, weight in weights.items()}, norm
+        terms = np.array([term for term, _ in counts], dtype=np.int64)
+        weights = (1 + np.log([count for _, count in counts])) * self.idf[terms]
+        norm = float(np.sqrt(weights @ weights))
+        return (terms, weights / (norm or 1.0)), norm
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic examples among the near ones, by similarity."""
@@ -233,20 +220,17 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         seen: dict = {}
         for texts in batches:
-            vectors, votes = [], []
+            rows = []
             for text in texts:
                 terms = all_terms(text)
-                vectors.append(model.examples.vector(terms))
                 counts = known_counts(terms, model.vocabulary)
                 if counts not in seen:
-                    if len(seen) >= 100_000:
+                    if len(seen) >= 20_000:
                         seen.clear()
                     seen[counts] = model.telling_vote(counts)
-                votes.append(seen[counts])
-            near = model.examples.nearest(vectors, model.neighbours)
-            yield pd.DataFrame([(model.score(found, vote), [model.keys[row] for _, row in found])
-                                for found, vote in zip(near, votes, strict=True)],
-                               columns=["score", "examples"])
+                near = model.examples.nearest(model.weights.vector(terms), model.neighbours)
+                rows.append((model.score(near, seen[counts]), [model.keys[row] for _, row in near]))
+            yield pd.DataFrame(rows, columns=["score", "examples"])
 
     return score(F.coalesce(text, F.lit("")))
 
@@ -316,22 +300,24 @@ def learn(keys: list[int], labels: np.ndarray, weights: np.ndarray,
     """The model of examples with the terms ``found`` in them and the ``selected`` telling terms."""
     vocabulary = {term: number for number, term in enumerate(selected["term"])}
     idf = np.log((1 + selected["texts"].to_numpy(float)) / (1 + selected["with_term"].to_numpy(float))) + 1
-    model = ToxicityModel(CosineIndex(found), keys, [int(value) for value in labels], vocabulary, idf,
-                          neighbours=neighbours)
+    term_weights = TermWeights(found)
+    # Workers get the indexes alone.
+    vectors, term_weights.of_examples = term_weights.of_examples, []
+    model = ToxicityModel(term_weights, BlockMaxIndex(vectors, len(term_weights.idf)), keys,
+                          [int(value) for value in labels], vocabulary, idf, neighbours=neighbours)
     telling = [model.vector(known_counts(Counter(dict(zip(words, counts.tolist(), strict=True))), vocabulary))
                for words, counts in found]
-    model.telling = [vector for vector, _ in telling]
+    model.index = BlockMaxIndex([vector for vector, _ in telling], len(vocabulary))
 
     def others(near: list[tuple[float, int]], row: int) -> float:
         return model.vote([entry for entry in near if entry[1] != row][:neighbours])
 
-    votes = np.array([[others(near, row), others(model.index.nearest(vector, neighbours + 1), row), norm]
-                      for row, (near, (vector, norm)) in enumerate(zip(
-                          model.examples.nearest(model.examples.vectors, neighbours + 1), telling, strict=True))]
+    votes = np.array([[others(model.examples.nearest(own, neighbours + 1), row),
+                       others(model.index.nearest(vector, neighbours + 1), row), norm]
+                      for row, (own, (vector, norm)) in enumerate(zip(vectors, telling, strict=True))]
                      ).reshape(-1, 3)
     bare = votes[:, 2] == 0
     model.without_terms = float((weights[bare] @ labels[bare] + 0.5) / (weights[bare].sum() + 1))
     model.slopes, model.offset = fit_logistic(votes[~bare], labels[~bare], weights[~bare])
     (model.plain_slope,), model.plain_offset = fit_logistic(votes[bare, :1], labels[bare], weights[bare])
-    model.__dict__.pop("index", None)  # built anew in each Python worker
     return model

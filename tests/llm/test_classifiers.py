@@ -93,14 +93,15 @@ def test_cosine_index_is_exact():
     texts = [" ".join(f"w{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}"
                       for i in np.minimum(rng.zipf(1.2, 60), 999)) for _ in range(300)]
     counts = [toxicity.all_terms(text) for text in texts]
-    index = toxicity.CosineIndex([(list(c), np.array(list(c.values()))) for c in counts[:200]])
-    assert len(index.number_of) > toxicity.COMMON
+    weights = toxicity.TermWeights([(list(c), np.array(list(c.values()))) for c in counts[:200]])
+    index = toxicity.BlockMaxIndex(weights.of_examples, len(weights.idf))
+    assert len(weights.number_of) > toxicity.LEADING and index.blocks > 2
     having = {term: sum(term in c for c in counts[:200]) for c in counts for term in c}
     full = np.array([[(1 + np.log(c[t])) * (np.log(201 / (1 + n)) + 1) if t in c else 0.0
                       for t, n in having.items()] for c in counts])
     full /= np.linalg.norm(full, axis=1)[:, None]
-    for cosines, near in zip(full[200:] @ full[:200].T, index.nearest([index.vector(c) for c in counts[200:]], 15),
-                             strict=True):
+    for cosines, c in zip(full[200:] @ full[:200].T, counts[200:], strict=True):
+        near = index.nearest(weights.vector(c), 15)
         assert np.allclose([cosine for cosine, _ in near], np.sort(cosines)[::-1][:15])
         assert np.allclose([cosine for cosine, _ in near], cosines[[row for _, row in near]])
 
@@ -108,10 +109,11 @@ def test_cosine_index_is_exact():
 def test_block_max_index_is_exact():
     rng = np.random.default_rng(2)
     rows = [{int(t): float(rng.random()) for t in rng.choice(30, rng.integers(1, 6), replace=False)} for _ in range(700)]
-    index = toxicity.BlockMaxIndex(rows, 30)
-    for query in rows[:60]:
+    vectors = [(np.array(list(row)), np.array(list(row.values()))) for row in rows]
+    index = toxicity.BlockMaxIndex(vectors, 30)
+    for query, vector in zip(rows[:60], vectors, strict=False):
         products = [(-round(sum(w * row.get(t, 0) for t, w in query.items()), 12), i) for i, row in enumerate(rows)]
         expected = [(-p, i) for p, i in sorted(products)[:15] if p < 0]
-        found = index.nearest(query, 15)
+        found = index.nearest(vector, 15)
         assert [i for _, i in found] == [i for _, i in expected] or np.allclose(
             [p for p, _ in found], [p for p, _ in expected])
