@@ -23,7 +23,7 @@ PRE_TOKENS = regex.compile(SPLIT_PATTERN)
 _UNSAFE_SPACE = re.compile(r"\s \s")
 
 #: Words kept per Python worker, and the longest word kept.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 LONGEST_CACHED = 64
 
 #: Texts are encoded in groups of about so many characters.

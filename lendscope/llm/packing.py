@@ -2,31 +2,31 @@
 
 A class holds pieces of one length, and each of its sequences takes the fixed
 number of them that fits. Documents are cut, longest piece first, into lengths
-whose multiples leave next to no room in a sequence. Pieces are numbered within
-(class, bucket of documents) by independent tasks; adding up the few bucket counts
-turns these numbers into sequence ids without gathering a class in one task. Only
+whose multiples leave next to no room in a sequence. Each task numbers the pieces of
+every class where it cuts them and stores them once, so token ids are never shuffled;
+adding up the tasks' few counts turns these numbers into sequence ids. Only
 the pieces that don't fill the last sequence of their class, a number bounded by
 the capacity alone, are placed together, best fit first.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from lendscope.llm.bytelevel import SPLIT_PATTERN, WordCache, pack
 
-PIECES_SCHEMA = "array<struct<start long, length long, ids binary, doc_tokens long>>"
-
-#: Buckets that number a class's pieces independently of each other.
-BUCKETS = 1024
+#: Most rows of bucket counts that every task gets a copy of; more are joined by a shuffle.
+SHARED_BUCKETS = 1_000_000
 
 #: Part of a sequence that the pieces of a class may leave empty.
 WASTE = 1 / 64
@@ -90,24 +90,50 @@ def cut_lengths(total: int, capacity: int) -> list[int]:
     return lengths
 
 
-def document_pieces(text: Column, tokenizer_file: str, capacity: int, end_id: int = 0) -> Column:
-    """Cut each document's ids, closed by ``end_id``, into pieces; null counts as empty."""
-    @F.pandas_udf(PIECES_SCHEMA)
-    def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, closing = load(tokenizer_file), pack([end_id])
-        for texts in batches:
-            rows = []
-            for packed in tokenizer.encode_packed(texts.tolist()):
-                ids, pieces, start = memoryview(packed + closing), [], 0
-                for length in cut_lengths(len(ids) // 4, capacity):
-                    piece = ids[4 * start:4 * (start + length)]
-                    pieces.append({"start": start, "length": length, "ids": bytes(piece),
-                                   "doc_tokens": len(ids) // 4})
+class PieceNumbers:
+    """Numbers the pieces of each length within one task, which is a bucket of its own."""
+
+    def __init__(self) -> None:
+        self.bucket = TaskContext.get().partitionId()
+        self._next: dict[int, int] = defaultdict(int)
+
+    def columns(self, lengths: list[int]) -> list[pa.Array]:
+        """The bucket and the number of each piece."""
+        numbers = []
+        for length in lengths:
+            numbers.append(self._next[length])
+            self._next[length] += 1
+        return [pa.array([self.bucket] * len(numbers), pa.int32()), pa.array(numbers, pa.int64())]
+
+
+NUMBER_SCHEMA = "_pack_bucket int, _pack_number long"
+
+
+def _cut_documents(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0) -> DataFrame:
+    """Numbered pieces of each document's ids, closed by ``end_id``; the columns are a key and the text."""
+    key = documents.schema[0]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer, closing, numbers = load(tokenizer_file), pack([end_id]), PieceNumbers()
+        for batch in batches:
+            rows, starts, lengths, ids, totals = [], [], [], [], []
+            for row, packed in enumerate(tokenizer.encode_packed([t or "" for t in batch.column(1).to_pylist()])):
+                whole, start = memoryview(packed + closing), 0
+                for length in cut_lengths(len(whole) // 4, capacity):
+                    rows.append(row)
+                    starts.append(start)
+                    lengths.append(length)
+                    ids.append(bytes(whole[4 * start:4 * (start + length)]))
+                    totals.append(len(whole) // 4)
                     start += length
-                rows.append(pieces)
-            yield pd.Series(rows, dtype=object)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+                pa.array(lengths, pa.int64()), pa.array(ids, pa.binary()), pa.array(totals, pa.int64()),
+                *numbers.columns(lengths)],
+                [key.name, "start", "length", "ids", "doc_tokens", "_pack_bucket", "_pack_number"])
 
-    return cut(F.coalesce(text, F.lit("")))
+    return documents.mapInArrow(cut, f"`{key.name}` {key.dataType.simpleString()}, start long, length long, "
+                                     f"ids binary, doc_tokens long, {NUMBER_SCHEMA}")
 
 
 def _place_rest(capacity: int, sizes: list[int]) -> list[tuple[int, int]]:
@@ -133,14 +159,25 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFr
     columns stay, except ones named ``sequence_id``, ``offset`` or starting with
     ``_pack``. Sequence ids have no gaps, nor has any sequence. No rows give no rows.
     """
+    kept = pieces.drop("sequence_id", "offset")
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = PieceNumbers()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, *numbers.columns(batch.column("length").to_pylist())],
+                [*batch.schema.names, "_pack_bucket", "_pack_number"])
+
+    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema.fields)
+    return _place(kept.mapInArrow(number, f"{schema}, {NUMBER_SCHEMA}"), capacity, key)
+
+
+def _place(pieces: DataFrame, capacity: int, key: str) -> DataFrame:
+    """Sequences and offsets of pieces that are numbered within their length and bucket."""
     per_sequence = F.floor(F.lit(capacity) / F.col("length"))
-    within = Window.partitionBy("length", "_pack_bucket").orderBy(key, "start")
-    numbered = (pieces.drop("sequence_id", "offset")
-                .withColumn("_pack_bucket", F.pmod(F.xxhash64(key, "start"), F.lit(BUCKETS)))
-                .withColumn("_pack_number", F.row_number().over(within) - 1)
-                .checkpoint())
+    numbered = pieces.checkpoint()
 
-    # One row for each class and bucket, at most capacity x BUCKETS of them.
+    # One row for each class and bucket: at most as many as classes times tasks.
     counts = numbered.groupBy("length", "_pack_bucket").agg(F.count("*").alias("_pack_rows"))
     before = Window.partitionBy("length").orderBy("_pack_bucket").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -155,11 +192,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, key: str = "doc_id") -> DataFr
     full_sequences = classes.agg(F.coalesce(F.sum("_pack_full"), F.lit(0))).first()[0]
 
     index = F.col("_pack_before") + F.col("_pack_number")
-    placed = (numbered.join(F.broadcast(buckets.join(F.broadcast(classes), "length")),
-                            ["length", "_pack_bucket"])
+    buckets = buckets.join(classes, "length").checkpoint()
+    if buckets.count() <= SHARED_BUCKETS:
+        buckets = F.broadcast(buckets)
+    placed = (numbered.join(buckets, ["length", "_pack_bucket"])
               .withColumn("_pack_sequence", F.floor(index / per_sequence))
               .withColumn("offset", (index % per_sequence) * F.col("length")))
-    columns = [*pieces.drop("sequence_id", "offset").columns, "sequence_id", "offset"]
+    columns = [*pieces.drop("_pack_bucket", "_pack_number").columns, "sequence_id", "offset"]
     in_full = F.col("_pack_sequence") < F.col("_pack_full")
     full = placed.where(in_full).withColumn(
         "sequence_id", F.col("_pack_first") + F.col("_pack_sequence")).select(columns)
@@ -188,6 +227,4 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, capacity: int = 10
     Each document ends with id 0, so null and empty texts take one token. Repeated
     rows are packed as often as they occur.
     """
-    cut = document_pieces(F.col(text), tokenizer_file, capacity)
-    pieces = documents.select(key, F.explode(cut).alias("piece")).select(key, "piece.*")
-    return pack_pieces(pieces, capacity, key)
+    return _place(_cut_documents(documents.select(key, text), tokenizer_file, capacity), capacity, key)

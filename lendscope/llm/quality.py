@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.calibration import fit_logistic, logistic
+from lendscope.llm.calibration import fit_logistic
 from lendscope.llm.sampling import sample_keys
 
 #: Bytes compressed at a time, so that the dictionaries keep counting in long texts.
@@ -25,8 +25,7 @@ WINDOW = 2048
 DICTIONARY_BYTES = 112 << 10
 LEVEL = 3
 
-#: Most dictionary samples taken from one text, and their length in characters.
-SAMPLES_PER_TEXT = 4
+#: Characters in the samples that whole texts are cut into for the dictionaries.
 SAMPLE_CHARS = 1000
 
 
@@ -97,16 +96,11 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "quality", key:
     texts = documents.select(F.col(key), F.coalesce("text", F.lit("")).alias("text"))
     learning = texts.join(F.broadcast(chosen), key)
 
-    length = F.length("text")
-    count = F.least(F.lit(SAMPLES_PER_TEXT), F.ceil(length / SAMPLE_CHARS)).cast("int")
-    samples = F.transform(
-        F.sequence(F.lit(0), count - 1),
-        lambda i: F.substring("text", (i * length / count).cast("int") + 1, F.lit(SAMPLE_CHARS)))
-    pieces = (learning.where((F.col("part") % 2 == 1) & (length > 0))
-              .select(label, key, samples.alias("samples")).toPandas()
-              .sort_values(key))
-    bad, good = (build_dictionary([piece.encode() for row in pieces.loc[pieces[label] == value, "samples"]
-                                   for piece in row]) for value in (0, 1))
+    texts_to_cut = (learning.where((F.col("part") % 2 == 1) & (F.col("text") != ""))
+                    .select(label, key, "text").toPandas().sort_values(key))
+    bad, good = (build_dictionary([text[start:start + SAMPLE_CHARS].encode()
+                                   for text in texts_to_cut.loc[texts_to_cut[label] == value, "text"]
+                                   for start in range(0, len(text), SAMPLE_CHARS)]) for value in (0, 1))
     model = QualityModel(bad, good)
     held_back = learning.where(F.col("part") % 2 == 0).select(
         size_difference(F.col("text"), model).alias("raw"), F.col(label).alias("label"),
@@ -115,7 +109,3 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "quality", key:
                                  held_back["weight"].to_numpy(float))
     return QualityModel(bad, good, float(slope), offset)
 
-
-def score_text(text: str, model: QualityModel) -> float:
-    """The score of one text."""
-    return float(logistic(np.array(model.slope * model.size_difference(text) + model.offset)))

@@ -2,7 +2,7 @@
 
 Examples and documents are TF-IDF vectors over all terms of the examples, and nearness
 is the exact cosine. Votes are weighted by similarity. A second vote is taken over the
-few terms that tell the two classes apart: it finds one swear word in a long text, whose
+terms that tell the two classes apart: it finds one swear word in a long text, whose
 other words would hide it. A calibration, fitted on the examples themselves, each left
 out of its own votes, weighs both, and the length of the text's vector over the telling
 terms, since one chance word says less than several. Texts without a telling term are
@@ -235,14 +235,11 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return score(F.coalesce(text, F.lit("")))
 
 
-def select_terms(examples: DataFrame, label: str, most: int, association: float,
-                 support: float) -> pd.DataFrame:
-    """The terms whose presence raises the chance of label 1 most, by the chi-square statistic.
+def select_terms(examples: DataFrame, label: str, association: float) -> pd.DataFrame:
+    """The terms whose presence raises the chance of label 1, with their document frequency.
 
-    ``examples`` has ``text`` and the 0/1 label. Returns at most ``most`` rows of term
-    and document frequency. Terms below ``association``, in under 3 texts or in less
-    than the part ``support`` of the texts with label 1 are left out: a few near copies
-    share chance words.
+    ``examples`` has ``text`` and the 0/1 label. Terms whose chi-square statistic is below
+    ``association`` or that are in under 3 texts are left out.
     """
     @F.pandas_udf("array<string>")
     def distinct_terms(texts: pd.Series) -> pd.Series:
@@ -256,18 +253,14 @@ def select_terms(examples: DataFrame, label: str, most: int, association: float,
     return (examples.select(label, F.explode(distinct_terms("text")).alias("term"))
             .groupBy("term").agg(F.count("*").alias("with_term"), F.sum(label).alias("toxic_with"))
             .where("with_term >= 3").crossJoin(F.broadcast(totals))
-            .where((F.col("toxic_with") * (F.col("texts") - F.col("toxic"))
-                    >= MIN_LIFT * clean_with * F.col("toxic"))
-                   & (F.col("toxic_with") >= support * F.col("toxic")))
+            .where(F.col("toxic_with") * (F.col("texts") - F.col("toxic")) >= MIN_LIFT * clean_with * F.col("toxic"))
             .withColumn("chi_square", F.try_divide(F.col("texts") * F.pow(lift, F.lit(2.0)), spread))
             .where(F.col("chi_square") >= association)
-            .orderBy(F.desc("chi_square"), "term").limit(most)
-            .select("term", "with_term", "texts").toPandas())
+            .select("term", "with_term", "texts").toPandas().sort_values("term", ignore_index=True))
 
 
 def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: str = "doc_id",
-        per_class: int = 3000, terms: int = 512, association: float = 20.0,
-        support: float = 0.01, neighbours: int = 15) -> ToxicityModel:
+        per_class: int = 3000, association: float = 20.0, neighbours: int = 15) -> ToxicityModel:
     """Learn from at most ``per_class`` documents of each class (0 clean, 1 toxic).
 
     ``labelled`` holds the keys and labels to learn from; other labels are ignored.
@@ -279,7 +272,7 @@ def fit(documents: DataFrame, labelled: DataFrame, label: str = "toxic", key: st
                 .join(F.broadcast(chosen), key)
                 .groupBy("text", label).agg(F.min(key).alias(key), F.max("weight").alias("weight"))
                 .checkpoint())
-    selected = select_terms(examples, label, terms, association, support)
+    selected = select_terms(examples, label, association)
 
     @F.pandas_udf("terms string, counts binary")
     def terms_of(texts: pd.Series) -> pd.DataFrame:

@@ -81,13 +81,43 @@ def test_rare_topics_and_copies_of_toxic_examples_are_toxic(spark):
     labels.append((2000, 1, 1, "xx"))
     rows = spark.createDataFrame(texts, "doc_id long, text string, score string")
     model = toxicity.fit(rows, spark.createDataFrame(labels, LABELS))
-    assert not {*rare, *alone.split()} & model.vocabulary.keys()
+    assert not set(alone.split()) & model.vocabulary.keys()
     found = {row.doc_id: row.found for row in rows.where("doc_id >= 1006").select(
         "doc_id", toxicity.toxicity_score(F.col("text"), model).alias("found")).collect()}
     assert len(found) == 6 and all(row.score >= 0.5 for row in found.values())
     assert found[2001].examples[0] == 2000
 
 
+def test_rare_topics_in_long_texts_are_toxic(spark):
+    prepare(spark)
+    texts, labels = made_up()
+    rng = random.Random(4)
+    usual = [word for _, text, _ in texts[:50] for word in text.split() if word not in ("|", "zounds", "egad")]
+    rare = "abra cadabra hocus pocus simsala bim".split()  # stand for a topic that few toxic texts have
+    for key in range(1000, 1024):
+        words = rng.choices(usual, k=400) + rare
+        texts.append((key, " ".join(rng.sample(words, len(words))), ""))
+        labels.append((key, 1, 1, "xx"))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, score string")
+    model = toxicity.fit(rows, spark.createDataFrame(labels, LABELS).where("doc_id < 1012"))
+    found = rows.where("doc_id >= 1012").select(toxicity.toxicity_score(F.col("text"), model)["score"]).collect()
+    assert len(found) == 12 and all(row[0] >= 0.5 for row in found)
+
+
+def test_quality_learns_from_the_ends_of_long_texts(spark):
+    prepare(spark)
+    rng = random.Random(8)
+    words = ["".join(rng.choices("bcdfgaeiou", k=5)) for _ in range(400)]
+    texts = []
+    for key in range(60):  # good and bad texts differ after their first 12,000 signs only
+        half = words[:200] if key % 2 else words[200:]
+        texts.append((key, "- " * 6000 + " ".join(rng.choices(half, k=2000)), key % 2))
+    rows = spark.createDataFrame(texts, "doc_id long, text string, quality int")
+    model = quality.fit(rows, rows.where("doc_id < 40").select("doc_id", "quality"))
+    found = rows.where("doc_id >= 40").select("quality", quality.quality_score(F.col("text"), model)).collect()
+    assert all((score >= 0.5) == (label == 1) for label, score in found)
+
+
 def test_cosine_index_is_exact():
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}"
