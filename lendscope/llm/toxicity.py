@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.llm.calibration import fit_logistic, logistic
@@ -216,9 +216,12 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     Null and empty texts, and texts that share no term with any example, get the share
     of toxic rows among examples without telling terms, and no examples.
     """
+    # Each Python worker keeps one copy of the model for all its tasks.
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.pandas_udf(SCORE_SCHEMA)
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        seen: dict = {}
+        model, seen = shared.value, {}
         for texts in batches:
             rows = []
             for text in texts:
