@@ -7,7 +7,6 @@ at zero, and a temperature fitted on held-back rows calibrates the probabilities
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -26,8 +25,6 @@ PREDICTION_SCHEMA = "lang_pred string, score double"
 DIMENSIONS = 1 << 15
 LONGEST = 3
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 @cache
 def _letters_only() -> np.ndarray:
@@ -65,7 +62,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability."""
-        if not self.languages or not _LETTER.search(text):
+        if not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         chances = softmax(self.margins(*ngram_frequencies(text)) / self.temperature)
         best = int(chances.argmax())

@@ -62,6 +62,11 @@ def test_no_labels_give_even_scores(spark):
     assert [tuple(row) for row in found.distinct().collect()] == [(0.5, 0.5, "und")]
 
 
+def test_signs_that_count_are_no_letters():
+    model = language.LanguageModel(["xx"], np.ones(language.DIMENSIONS), np.zeros((language.DIMENSIONS, 1)), np.zeros(1))
+    assert model.predict("\xbd \xb2 \u2460 \u2167 7_") == ("und", 0.0) and model.predict("\xbd \xe9")[0] == "xx"
+
+
 def test_every_language_is_learnt(spark):
     prepare(spark)
     rows = spark.range(900).selectExpr("id as doc_id", "concat('l', id % 300) as lang",
