@@ -2,8 +2,9 @@
 
 A line's frequency is relative to its site: the pages of a host that contain it,
 divided by all pages of the host. Lines are compared by a 128-bit digest, so only
-digests are shuffled to count them; the few boilerplate digests of each host are
-then joined to its pages.
+digests are shuffled to count them. The page count and the few boilerplate digests of each
+host are stored before they are joined: small ones are then broadcast, so that pages
+aren't shuffled at all, and for larger ones adaptive execution can split a large site.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ def page_lines(html: Column) -> Column:
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, ""), BLOCK_TAGS, "\n"), OTHER_TAGS, "")
     for reference, character in REFERENCES.items():
         text = F.replace(text, F.lit(reference), F.lit(character))
-    lines = F.transform(F.split(text, r"[\r\n]+"), F.trim)
+    # Given F.trim itself, transform would pass each line's position as the characters to trim.
+    lines = F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line))
     return F.coalesce(F.filter(lines, lambda line: line != ""), F.array().cast("array<string>"))
 
 
@@ -49,18 +51,23 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, least_pages: int = 2,
     Returns ``key``, host, text (the lines kept), lines and dropped_lines. A line on
     fewer than ``least_pages`` pages of its host always stays. Pages without a host
     form one site; null pages have no lines; repeated rows count as pages of their own.
+    Very long pages are read whole; without pages there are no rows.
     """
     folder = run_folder(pages.sparkSession, "page-lines")
-    pages.select(F.col(key), host_of(F.col(url)).alias("host"), page_lines(F.col(html)).alias("lines")
-                 ).write.parquet(folder)
-    lined = pages.sparkSession.read.parquet(folder)
-    hosts = lined.groupBy("host").agg(F.count("*").alias("host_pages"))
-    common = (lined.select("host", F.explode(F.array_distinct(F.transform("lines", digest))).alias("line"))
-              .groupBy("host", "line").agg(F.count("*").alias("line_pages"))
-              .where(F.col("line_pages") >= least_pages)
-              .join(hosts, "host").where(F.col("line_pages") > ratio * F.col("host_pages"))
-              # At most (lines of a page on average) / ratio lines of a host get here.
-              .groupBy("host").agg(F.collect_list("line").alias("common")))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return rows.sparkSession.read.parquet(f"{folder}/{name}")
+
+    lined = stored(pages.select(F.col(key), host_of(F.col(url)).alias("host"),
+                                page_lines(F.col(html)).alias("lines")), "lines")
+    hosts = stored(lined.groupBy("host").agg(F.count("*").alias("host_pages")), "hosts")
+    counted = (lined.select("host", F.explode(F.array_distinct(F.transform("lines", digest))).alias("line"))
+               .groupBy("host", "line").agg(F.count("*").alias("line_pages"))
+               .where(F.col("line_pages") >= least_pages))
+    # At most (lines of a page on average) / ratio lines of a host are common.
+    common = stored(counted.join(hosts, "host").where(F.col("line_pages") > ratio * F.col("host_pages"))
+                    .groupBy("host").agg(F.collect_list("line").alias("common")), "common")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains(F.col("common"), digest(line))))
     return (lined.join(common, "host", "left").withColumn("kept", kept)
