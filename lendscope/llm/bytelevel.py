@@ -1,7 +1,8 @@
 """Exact, cached byte-level BPE encoding of whole texts.
 
 Texts are cut at single spaces, where the split pattern always starts a new
-pre-token, so the ids of a text are those of its space-led words in a row. Most
+pre-token, so the ids of a text are those of its space-led words in a row. Texts with
+a space inside or at the end of a run of white space are encoded whole. Most
 words repeat, and a bounded cache keeps their ids as packed bytes; new words are
 encoded together, once for each batch of texts.
 """
@@ -19,8 +20,8 @@ import regex
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 PRE_TOKENS = regex.compile(SPLIT_PATTERN)
 
-#: A space between two other white spaces isn't always where a pre-token starts.
-_UNSAFE_SPACE = re.compile(r"\s \s")
+#: Between two white spaces, or after one at the end, a space needn't start a pre-token.
+_UNSAFE_SPACE = re.compile(r"\s (?:\s|\Z)")
 
 #: Words kept per Python worker, and the longest word kept.
 CACHED_WORDS = 150_000

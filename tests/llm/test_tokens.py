@@ -1,5 +1,7 @@
 """Encoding, packing and their round trips against the tokenizer libraries."""
 
+import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -36,6 +38,31 @@ def test_ranks_equal_tiktoken_and_decode_back():
         assert bpe.decode(ids) == text.encode()
 
 
+def test_runs_of_spaces_stay_whole_in_any_vocabulary():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"  ": 256, b"\n ": 257, b" a": 258, b"   ": 259}
+    expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+    bpe = sentencepiece_bpe.ByteBpe(ranks)
+    for text in map("".join, itertools.product("a \n", repeat=6)):
+        for tail in ("", text[:3]):
+            assert bpe.encode(text + tail) == expected.encode_ordinary(text + tail), repr(text + tail)
+
+
+def test_digests_of_tokens(spark):
+    prepare(spark)
+    texts = [None, "", "It's  two\nlines ", "no end " * 30_000]
+    rows = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    digest = sentencepiece_bpe.token_digest(F.col("text"), RANKS)
+    found = {row.id: row for row in rows.select("id", digest.alias("t")).select("id", "t.*").collect()}
+    expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks=sentencepiece_bpe.read_ranks(RANKS))
+    for i, text in enumerate(texts):
+        ids = expected.encode_ordinary(text or "")
+        assert found[i].n_tokens == len(ids)
+        assert found[i].ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert found[i].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+    assert rows.limit(0).select(digest).count() == 0
+
+
 def test_file_ids_equal_tokenizers():
     reference = Tokenizer.from_file(JSON)
     reference.encode_special_tokens = True
