@@ -4,12 +4,13 @@ Vectors are dealt to shards by a hash of their key. Each shard's graph has layer
 all vectors in the lowest and about a sixteenth of a layer in the next one up. The
 neighbours of a layer are stored as one flat array. A search starts among the few
 vectors of the top layer, walks towards the query on each layer, and the best of all
-shards are merged. Nearness is the largest inner product; an extra coordinate turns
+shards are merged. Each graph stays in one task, and all queries stream past it. Nearness is the largest inner product; an extra coordinate turns
 it into a distance while graphs are built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Vectors in a shard, and queries searched together in it.
+#: Vectors in a shard.
 SHARD_ROWS = 16_384
 
 #: Links of a vector, candidates they are chosen from, and vectors kept during a search.
@@ -87,8 +88,14 @@ def _layer_links(points: np.ndarray) -> np.ndarray:
     return links
 
 
+def _scaled(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Vectors divided by their largest component, so that no product leaves the number range."""
+    return vectors / np.abs(vectors).max(axis=axis, keepdims=True, initial=np.finfo(float).tiny)
+
+
 def build_graph(vectors: np.ndarray) -> Graph:
     """Graph over distinct vectors (rows) in an order that is already random."""
+    original, vectors = vectors, _scaled(vectors)
     squares = np.einsum("nd,nd->n", vectors, vectors)
     extra = np.sqrt(np.maximum(squares.max(initial=0.0) - squares, 0))
     # Moved towards 0: one very long vector would drown the distances of all others.
@@ -96,19 +103,19 @@ def build_graph(vectors: np.ndarray) -> Graph:
     members = [np.arange(len(vectors), dtype=np.int32)]
     while len(members[-1]) > TOP_LAYER:
         members.append(members[-1][:max(1, len(members[-1]) // LAYER_RATIO)])
-    return Graph(vectors, members, [_layer_links(points[layer]) for layer in members[:-1]])
+    return Graph(original, members, [_layer_links(points[layer]) for layer in members[:-1]])
 
 
 def search_graph(graph: Graph, queries: np.ndarray, count: int) -> np.ndarray:
     """For each query (row), ``count`` vectors found with large inner products; -1 fills up."""
-    found = [_search_block(graph, queries[start:start + _BLOCK], count)
+    vectors, queries = _scaled(graph.vectors), _scaled(queries, axis=1)
+    found = [_search_block(graph, vectors, queries[start:start + _BLOCK], count)
              for start in range(0, len(queries), _BLOCK)]
     return np.concatenate([*found, np.zeros((0, count), dtype=np.int64)])
 
 
-def _search_block(graph: Graph, queries: np.ndarray, count: int) -> np.ndarray:
-    vectors, beam = graph.vectors.astype(np.float32), max(BEAM, 2 * count)
-    queries, rows = queries.astype(np.float32), np.arange(len(queries))[:, None]
+def _search_block(graph: Graph, vectors: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
+    beam, rows = max(BEAM, 2 * count), np.arange(len(queries))[:, None]
 
     def best(nodes: np.ndarray, products: np.ndarray, expanded: np.ndarray) -> tuple:
         order = np.argsort(-products, axis=1, kind="stable")[:, :beam]
@@ -131,7 +138,7 @@ def _search_block(graph: Graph, queries: np.ndarray, count: int) -> np.ndarray:
             around = links[np.take_along_axis(nodes, turn, axis=1)[:, 0]].astype(np.int64)
             fresh = active & ~seen[rows, around]
             seen[rows, around] |= active
-            new = np.full(around.shape, -np.inf, dtype=np.float32)
+            new = np.full(around.shape, -np.inf)
             row, column = np.nonzero(fresh)
             new[row, column] = np.einsum("nd,nd->n", queries[row], vectors[around[row, column]])
             nodes, products, expanded = best(
@@ -160,6 +167,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     and score, the product of the original vectors in double precision; ties go to the
     smaller key. A query's own key is no candidate. Vectors that are null, zero or
     partly null or non-finite take no part; vectors of different lengths never meet.
+    Repeated keys are candidates of their own. Without vectors or queries there are no rows.
     """
     def packed(rows: DataFrame) -> DataFrame:
         return rows.where(usable(embedding)).select(
@@ -168,8 +176,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     rows, asked = packed(vectors), packed(queries)
     shards = -(-rows.count() // SHARD_ROWS)
-    blocks = -(-asked.count() // SHARD_ROWS)
-    if not shards or not blocks:
+    if not shards:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
@@ -192,36 +199,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
                   "width int, shard int, vectors binary, nodes binary, keys binary, members array<int>, "
                   "links array<binary>")).checkpoint())
 
-    def search(index: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = [np.zeros((0, 3))]
-        if len(index) and len(block):
-            shard = index.iloc[0]
-            distinct = np.frombuffer(shard["vectors"]).reshape(-1, shard["width"])
-            nodes, keys = np.frombuffer(shard["nodes"], np.int64), np.frombuffer(shard["keys"], np.int64)
-            graph = Graph(distinct, [np.arange(size) for size in shard["members"]],
-                          [np.frombuffer(layer, np.int32).reshape(-1, 2 * LINKS) for layer in shard["links"]])
-            matrix = np.stack(block["vector"].to_numpy())
-            starts, ends = (np.searchsorted(nodes, np.arange(len(distinct)), side) for side in ("left", "right"))
-            for own, query, near in zip(block["key"], matrix, search_graph(graph, matrix, count + 1), strict=True):
-                near = near[near >= 0]
-                scores = (distinct[near] * query).sum(axis=1)
-                answers = [(-score, candidate) for score, node in zip(scores, near, strict=True)
-                           for candidate in keys[starts[node]:ends[node]] if candidate != own]
-                found.append(np.array([(own, candidate, -score) for score, candidate in sorted(answers)[:count]],
-                                      dtype=object).reshape(-1, 3))
-        answers = np.concatenate(found)
-        return pd.DataFrame({"query_id": answers[:, 0].astype(np.int64), "vec_id": answers[:, 1].astype(np.int64),
-                             "score": answers[:, 2].astype(float)})
-
-    def every(number: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
-
-    pairs = ["width", "shard", "block"]
-    indexed = graphs.withColumn("block", every(blocks))
-    blocked = (asked.withColumn("block", F.pmod(F.xxhash64("key", F.lit(1)), F.lit(blocks)).cast("int"))
-               .withColumn("shard", every(shards)))
-    found = indexed.groupBy(*pairs).cogroup(blocked.groupBy(*pairs)).applyInPandas(
-        search, "query_id long, vec_id long, score double")
+    def answers(shard: pd.Series, asked: pd.DataFrame) -> Iterator[tuple]:
+        distinct = np.frombuffer(shard["vectors"]).reshape(-1, int(shard["width"]))
+        nodes, keys = np.frombuffer(shard["nodes"], np.int64), np.frombuffer(shard["keys"], np.int64)
+        graph = Graph(distinct, [np.arange(size) for size in shard["members"]],
+                      [np.frombuffer(layer, np.int32).reshape(-1, 2 * LINKS) for layer in shard["links"]])
+        matrix = np.stack(asked["vector"].to_numpy())
+        starts, ends = (np.searchsorted(nodes, np.arange(len(distinct)), side) for side in ("left", "right"))
+        for own, query, near in zip(asked["key"], matrix, search_graph(graph, matrix, count + 1), strict=True):
+            near = near[near >= 0]
+            scores = (distinct[near] * query).sum(axis=1)
+            found = [(-score, candidate) for score, node in zip(scores, near, strict=True)
+                     for candidate in keys[starts[node]:ends[node]] if candidate != own]
+            yield from ((own, candidate, -score) for score, candidate in sorted(found)[:count])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place = shard = None
+        for batch in batches:
+            for here, part in batch.groupby(["width", "shard"], sort=False):
+                if here != place:
+                    # A shard's graph comes before its queries; a width may have none in a shard.
+                    first = part.iloc[0]
+                    place, shard = here, None if first["vectors"] is None else first
+                asked = part[part["vectors"].isna()]
+                if shard is not None and len(asked):
+                    yield pd.DataFrame(answers(shard, asked), columns=["query_id", "vec_id", "score"])
+
+    everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    found = (graphs.unionByName(everywhere, allowMissingColumns=True)
+             .repartition(shards, "width", "shard")
+             .sortWithinPartitions("width", "shard", F.col("vectors").isNull())
+             .mapInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

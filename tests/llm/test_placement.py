@@ -1,5 +1,6 @@
 """Shards, nearest vectors and boilerplate on small made-up rows."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -57,6 +58,42 @@ def test_one_very_long_vector_leaves_the_others_findable():
     assert np.mean([len(set(a) & set(b)) / 20 for a, b in zip(found, expected, strict=True)]) > 0.9
 
 
+def test_vectors_with_very_large_components_and_repeated_keys(spark):
+    prepare(spark)
+    matrix = np.random.default_rng(3).normal(size=(30, 8)) * 1e20
+    rows = [(i, row.tolist()) for i, row in enumerate(matrix)]
+    vectors = spark.createDataFrame([*rows, rows[7]], "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id = 0"), 20).collect()
+    products = (matrix @ matrix[0]).tolist()
+    expected = sorted([(-products[i], i) for i in [*range(1, 30), 7]])[:20]
+    assert [row.vec_id for row in sorted(found, key=lambda row: row["rank"])] == [i for _, i in expected]
+    assert neighbour_graph.nearest_neighbours(vectors, vectors.limit(0), 20).count() == 0
+
+
+def plain_boilerplate(pages: list[tuple], ratio: float) -> dict:
+    """Lines kept of each page, by counting the pages of every site one by one."""
+    kept = {}
+    for page, site, lines in pages:
+        others = [set(other) for _, host, other in pages if host == site]
+        shares = {line: sum(line in other for other in others) for line in lines}
+        kept[page] = [line for line in lines if shares[line] < 2 or shares[line] <= ratio * len(others)]
+    return kept
+
+
+def test_boilerplate_equals_a_plain_count(spark):
+    prepare(spark)
+    rng = random.Random(5)
+    # One site holds most pages, and one page is very long.
+    pages = [(i, rng.choice(["hot"] * 6 + ["a", "b", "c"]), [f"line {int(rng.expovariate(0.2))}" for _ in range(8)])
+             for i in range(150)]
+    pages.append((150, "hot", [f"line {i}" for i in range(20_000)]))
+    rows = spark.createDataFrame([(i, f"http://{site}/x", "<p>".join(lines)) for i, site, lines in pages],
+                                 "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in boilerplate.drop_boilerplate(rows).collect()}
+    assert found == {page: "\n".join(lines) for page, lines in plain_boilerplate(pages, 0.3).items()}
+    assert boilerplate.drop_boilerplate(rows.limit(0)).count() == 0
+
+
 def test_boilerplate_is_relative_to_its_site(spark):
     prepare(spark)
     page = "<head><title>t</title></head><nav>Menu</nav><p>Text {} &amp; more</p><script>x</script>"
