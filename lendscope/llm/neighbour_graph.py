@@ -106,15 +106,27 @@ def build_graph(vectors: np.ndarray) -> Graph:
     return Graph(original, members, [_layer_links(points[layer]) for layer in members[:-1]])
 
 
+def _directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors of length 1 in single precision, and the lengths, the longest being about 1."""
+    scaled = _scaled(vectors, axis=1)
+    norms = np.sqrt(np.einsum("nd,nd->n", scaled, scaled))
+    largest = np.abs(vectors).max(axis=1, initial=0.0)
+    return (scaled / norms[:, None]).astype(np.float32), norms * (largest / largest.max(initial=0.0))
+
+
 def search_graph(graph: Graph, queries: np.ndarray, count: int) -> np.ndarray:
-    """For each query (row), ``count`` vectors found with large inner products; -1 fills up."""
-    vectors, queries = _scaled(graph.vectors), _scaled(queries, axis=1)
-    found = [_search_block(graph, vectors, queries[start:start + _BLOCK], count)
+    """For each query (row), ``count`` vectors found with large inner products; -1 fills up.
+
+    The walk takes directions in single precision and lengths in double precision.
+    """
+    vectors, queries = _directions(graph.vectors), _directions(queries)[0]
+    found = [_search_block(graph, *vectors, queries[start:start + _BLOCK], count)
              for start in range(0, len(queries), _BLOCK)]
     return np.concatenate([*found, np.zeros((0, count), dtype=np.int64)])
 
 
-def _search_block(graph: Graph, vectors: np.ndarray, queries: np.ndarray, count: int) -> np.ndarray:
+def _search_block(graph: Graph, vectors: np.ndarray, lengths: np.ndarray, queries: np.ndarray,
+                  count: int) -> np.ndarray:
     beam, rows = max(BEAM, 2 * count), np.arange(len(queries))[:, None]
 
     def best(nodes: np.ndarray, products: np.ndarray, expanded: np.ndarray) -> tuple:
@@ -122,7 +134,7 @@ def _search_block(graph: Graph, vectors: np.ndarray, queries: np.ndarray, count:
         return tuple(np.take_along_axis(values, order, axis=1) for values in (nodes, products, expanded))
 
     top = graph.members[-1].astype(np.int64)
-    products = queries @ vectors[top].T
+    products = queries @ vectors[top].T * lengths[top]
     state = best(np.broadcast_to(top, products.shape), products, np.zeros(products.shape, dtype=bool))
     # A layer's members are the first vectors, so node numbers hold on every layer.
     for links in reversed(graph.links):
@@ -140,7 +152,8 @@ def _search_block(graph: Graph, vectors: np.ndarray, queries: np.ndarray, count:
             seen[rows, around] |= active
             new = np.full(around.shape, -np.inf)
             row, column = np.nonzero(fresh)
-            new[row, column] = np.einsum("nd,nd->n", queries[row], vectors[around[row, column]])
+            nearby = around[row, column]
+            new[row, column] = np.einsum("nd,nd->n", queries[row], vectors[nearby]) * lengths[nearby]
             nodes, products, expanded = best(
                 np.concatenate([nodes, np.maximum(around, 0)], axis=1), np.concatenate([products, new], axis=1),
                 np.concatenate([expanded, ~fresh], axis=1))
@@ -206,9 +219,12 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
                       [np.frombuffer(layer, np.int32).reshape(-1, 2 * LINKS) for layer in shard["links"]])
         matrix = np.stack(asked["vector"].to_numpy())
         starts, ends = (np.searchsorted(nodes, np.arange(len(distinct)), side) for side in ("left", "right"))
-        for own, query, near in zip(asked["key"], matrix, search_graph(graph, matrix, count + 1), strict=True):
+        # More than needed, so that exact products choose among those that nearly tie.
+        for own, query, near in zip(asked["key"], matrix, search_graph(graph, matrix, 2 * count + 2), strict=True):
             near = near[near >= 0]
             scores = (distinct[near] * query).sum(axis=1)
+            least = np.sort(scores)[::-1][:count + 1].min(initial=np.inf)
+            near, scores = near[scores >= least], scores[scores >= least]
             found = [(-score, candidate) for score, node in zip(scores, near, strict=True)
                      for candidate in keys[starts[node]:ends[node]] if candidate != own]
             yield from ((own, candidate, -score) for score, candidate in sorted(found)[:count])
@@ -227,7 +243,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
     everywhere = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = (graphs.unionByName(everywhere, allowMissingColumns=True)
-             .repartition(shards, "width", "shard")
+             .repartition(4 * shards, "width", "shard")  # so few shards meet in one task
              .sortWithinPartitions("width", "shard", F.col("vectors").isNull())
              .mapInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
