@@ -23,6 +23,7 @@ JOBS = {
     "income_ratio_by_state": market.income_ratio_by_state,
     "loan_type_mix_by_state": market.loan_type_mix_by_state,
     "tract_income_band_mix": market.tract_income_band_mix,
+    "market_cube": market.market_cube,
     "publish_market_reports": publishing.publish_market_reports,
     "distinct_states": market.distinct_states,
     "distinct_years": market.distinct_years,
@@ -90,6 +91,7 @@ JOBS = {
     "filing_summary": filings.filing_summary,
     "incremental_batch_load": filings.incremental_batch_load,
     "resubmission_changes": filings.resubmission_changes,
+    "register_gaps": filings.register_gaps,
     # approximate versions for very large inputs
     "approx_loan_size_deciles": approx.approx_loan_size_deciles,
     "approx_amount_quartiles_by_state_year": approx.approx_amount_quartiles_by_state_year,

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import percent, round_half_even
 from lendscope.functions.time import days_late, is_late, utc_date
+from lendscope.operators.gaps import number_gaps
 from lendscope.operators.register import RegisterStore, current_batches, load_increment
 from lendscope.operators.shares import amount_total, conforming, non_null
 from lendscope.operators.unique_register import write_unique_register
@@ -186,6 +187,14 @@ def market_revision_history_df(loans: DataFrame, batches: DataFrame) -> DataFram
         F.when(F.row_number().over(months) > 1, F.col("n")).alias("loans_change"))
 
 
+def register_gaps_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
+    """Sequence numbers missing from current registers, and how many of them older files had."""
+    current = current_batches(batches).select("batch_id", F.lit(True).alias("current"))
+    numbers = (loans.select("batch_id", *LOAN_KEY).join(current, "batch_id", "left")
+               .groupBy(*LOAN_KEY).agg(F.max(F.coalesce("current", F.lit(False))).alias("current")))
+    return number_gaps(numbers, FILING_KEY, "sequence_number", "current")
+
+
 # ---- queries over a folder of tables -------------------------------------------------
 
 def _merged_register(spark: SparkSession, base_dir: str, root: str) -> RegisterStore:
@@ -218,6 +227,14 @@ def market_revision_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return market_revision_history_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
 
 
+def register_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of sequence numbers missing from lenders' current registers.
+
+    Numbers that older files had were dropped in a resubmission; the others were never sent.
+    """
+    return register_gaps_df(tables.loans(spark, base_dir), tables.filing_batches(spark, base_dir))
+
+
 def validate_filing_batches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the list of files whose declared row count is missing or wrong, and return it."""
     rejected = validate_filing_batches_df(tables.filing_batches(spark, base_dir),

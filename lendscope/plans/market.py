@@ -7,6 +7,8 @@ whatever states the caller asks for.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ from lendscope.operators.selection import quantile_by
 from lendscope.operators.shares import (
     amount_total, conforming, in_values, non_null, with_running_total, with_share,
 )
+from lendscope.session import run_folder
 from lendscope.sources import tables
+from lendscope.sources.sinks import write_table
 
 PURPOSES = ["Purchase", "Refinance"]
+CUBE_DIMENSIONS = ["as_of_year", "state", "county_name", "loan_purpose_description"]
 
 
 def _state_year(df: DataFrame) -> DataFrame:
@@ -188,6 +193,28 @@ def distinct_years_df(loans: DataFrame) -> DataFrame:
             .groupBy("as_of_year").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def market_cube_df(loans: DataFrame) -> DataFrame:
+    """Conforming loans, amount and lenders for every mix of the dimensions, with all subtotals.
+
+    Null in a dimension means all its values; loans without a value are left out of
+    the mixes that use that dimension only. Loans are counted per lender and mix
+    first, so subtotals are made of those counts and each lender counts once in every mix.
+    """
+    lender = ["respondent_id", "agency_code"]
+    finest = conforming(loans).groupBy(*CUBE_DIMENSIONS, *lender).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("loan_amount_000").alias("amount"))
+    mixes = [[*mix, *lender] for size in range(len(CUBE_DIMENSIONS) + 1)
+             for mix in combinations(CUBE_DIMENSIONS, size)]
+    per_lender = finest.groupingSets(mixes, *CUBE_DIMENSIONS, *lender).agg(
+        F.sum("n").alias("n"), F.sum("amount").alias("amount"),
+        *[F.grouping(name).alias(f"all_{name}") for name in CUBE_DIMENSIONS])
+    for name in CUBE_DIMENSIONS:
+        per_lender = per_lender.where((F.col(f"all_{name}") == 1) | F.col(name).isNotNull())
+    return per_lender.groupBy(*CUBE_DIMENSIONS).agg(
+        F.sum("n").alias("n_loans"), amount_total("amount").alias("total_loan_amount"),
+        F.count(F.lit(1)).alias("n_lenders"))
+
+
 # ---- queries over a folder of tables -------------------------------------------------
 
 def state_volume_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -257,6 +284,12 @@ def tract_income_band_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return tract_income_band_mix_df(tables.loans(spark, base_dir))
 
 
+def market_cube(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the table behind the report menu, every mix of dimensions with subtotals, and return it."""
+    cube = market_cube_df(tables.loans(spark, base_dir))
+    return write_table(cube, f"{out_dir or run_folder(spark, 'market')}/market_cube")
+
+
 def distinct_states(spark: SparkSession, base_dir: str) -> DataFrame:
     """State codes present in the loan data with their row counts."""
     return distinct_states_df(tables.loans(spark, base_dir))
