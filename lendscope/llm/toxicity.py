@@ -16,6 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -33,13 +34,16 @@ SCORE_SCHEMA = "score double, examples array<long>"
 MIN_LIFT = 5
 
 #: Examples in a block of the index.
-BLOCK = 64
+BLOCK = 128
 
 #: Terms by which examples are put in order before they are cut into blocks.
 LEADING = 256
 
 #: Blocks searched first, to learn what the others have to reach.
-FIRST_BLOCKS = 4
+FIRST_BLOCKS = 2
+
+#: If more than this share of the blocks has to be searched, whole posting lists are read in one go.
+WHOLE_LISTS = 0.3
 
 #: From this cosine on, two texts have the same terms in the same proportions.
 SAME = 1 - 1e-9
@@ -62,7 +66,9 @@ def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers from each start to the end that belongs to it."""
     lengths = ends - starts
     upto = np.cumsum(lengths)
-    return np.repeat(starts - upto + lengths, lengths) + np.arange(upto[-1] if len(upto) else 0)
+    numbers = np.arange(upto[-1] if len(upto) else 0)
+    numbers += np.repeat(starts - upto + lengths, lengths)
+    return numbers
 
 
 class BlockMaxIndex:
@@ -116,7 +122,16 @@ class BlockMaxIndex:
             within = chosen[blocks]
             starts, ends = self.cell_start[cells[within]], self.cell_start[cells[within] + 1]
             at = _spans(starts, ends)
-            return np.bincount(self.place[at], self.weight[at] * np.repeat(own[within], ends - starts), self.size)
+            shares = self.weight.take(at)
+            shares *= np.repeat(own[within], ends - starts)
+            return np.bincount(self.place.take(at), shares, self.size)
+
+        def all_products() -> np.ndarray:
+            starts, ends = self.cell_start[first], self.cell_start[last]
+            lists = [slice(*span) for span in zip(starts.tolist(), ends.tolist(), strict=True)]
+            shares = np.concatenate([self.weight[entries] for entries in lists])
+            shares *= np.repeat(weights, ends - starts)
+            return np.bincount(np.concatenate([self.place[entries] for entries in lists]), shares, self.size)
 
         def least(found: np.ndarray) -> float:
             return np.partition(found, -count)[-count] - 1e-12 if count < self.size else 0.0
@@ -125,7 +140,9 @@ class BlockMaxIndex:
         likely[np.argsort(-bounds)[:FIRST_BLOCKS]] = True
         found = products(likely)
         others = (bounds >= least(found)) & ~likely
-        if others.any():
+        if others.sum() > WHOLE_LISTS * self.blocks:
+            found = all_products()
+        elif others.any():
             found += products(others)
         places = np.flatnonzero((found >= least(found)) & (found > 0))
         near, rows = np.round(found[places], 12), self.row_at[places]
@@ -159,7 +176,7 @@ class TermWeights:
     def vector(self, counts: Counter[str]) -> Vector:
         """Term numbers of a text and their weights in its unit vector."""
         unseen = len(self.idf) - 1
-        terms = np.fromiter((self.number_of.get(term, unseen) for term in counts), np.int64, len(counts))
+        terms = np.fromiter(map(self.number_of.get, counts, repeat(unseen)), np.int64, len(counts))
         return self._unit(terms, np.fromiter(counts.values(), float, len(counts)))
 
 
