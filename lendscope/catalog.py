@@ -6,7 +6,9 @@ Each entry is a function of ``(spark, base_dir)`` returning a DataFrame.
 from __future__ import annotations
 
 from lendscope.streaming import queries as streaming
-from lendscope.plans import approx, cleaning, filings, lenders, market, metrics, prepare, publishing, quality
+from lendscope.plans import (
+    approx, cleaning, filings, lenders, local_markets, market, metrics, prepare, publishing, quality, repair,
+)
 
 JOBS = {
     # market size and share
@@ -50,11 +52,16 @@ JOBS = {
     "lender_dimension": lenders.lender_dimension,
     "lender_entry_exit": lenders.lender_entry_exit,
     "lender_state_footprint": lenders.lender_state_footprint,
+    "merger_screen": local_markets.merger_screen,
+    "lender_peer_comparison": local_markets.lender_peer_comparison,
+    "lending_rate_by_county": local_markets.lending_rate_by_county,
     # cleaning and profiling
     "clean_loan_measures": cleaning.clean_loan_measures,
     "coerce_numeric": cleaning.coerce_numeric,
     "coercion_failures": cleaning.coercion_failures,
     "missing_markers": cleaning.missing_markers,
+    "fill_missing_incomes": repair.fill_missing_incomes,
+    "repair_state_and_flag": repair.repair_state_and_flag,
     "numeric_summary": cleaning.numeric_summary_query,
     "null_counts": cleaning.null_counts_query,
     # quality

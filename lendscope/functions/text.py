@@ -40,3 +40,10 @@ def normal_state(c) -> Column:
     """A state code without outer blanks and in upper case; null if nothing is left."""
     text = F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
     return F.when(text != "", text)
+
+
+def clean_code(c: str) -> Column:
+    """A code without outer spaces, tabs and line breaks, a-z in upper case; null if nothing is left."""
+    lower = "abcdefghijklmnopqrstuvwxyz"
+    text = F.translate(F.btrim(F.col(c), F.lit(" \t\r\n")), lower, lower.upper())
+    return F.when(text != "", text)
