@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lendscope.llm import language, quality, toxicity
@@ -123,25 +124,29 @@ def test_quality_learns_from_the_ends_of_long_texts(spark):
     assert all((score >= 0.5) == (label == 1) for label, score in found)
 
 
-def test_cosine_index_is_exact():
+@pytest.mark.parametrize("whole_lists", [0, 1])
+def test_cosine_index_is_exact(monkeypatch, whole_lists):
+    monkeypatch.setattr(toxicity, "WHOLE_LISTS", whole_lists)
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{'abcdefghij'[i // 100]}{'abcdefghij'[i // 10 % 10]}{'abcdefghij'[i % 10]}"
-                      for i in np.minimum(rng.zipf(1.2, 60), 999)) for _ in range(300)]
+                      for i in np.minimum(rng.zipf(1.2, 60), 999)) for _ in range(500)]
     counts = [toxicity.all_terms(text) for text in texts]
-    weights = toxicity.TermWeights([(list(c), np.array(list(c.values()))) for c in counts[:200]])
+    weights = toxicity.TermWeights([(list(c), np.array(list(c.values()))) for c in counts[:400]])
     index = toxicity.BlockMaxIndex(weights.of_examples, len(weights.idf))
     assert len(weights.number_of) > toxicity.LEADING and index.blocks > 2
-    having = {term: sum(term in c for c in counts[:200]) for c in counts for term in c}
-    full = np.array([[(1 + np.log(c[t])) * (np.log(201 / (1 + n)) + 1) if t in c else 0.0
+    having = {term: sum(term in c for c in counts[:400]) for c in counts for term in c}
+    full = np.array([[(1 + np.log(c[t])) * (np.log(401 / (1 + n)) + 1) if t in c else 0.0
                       for t, n in having.items()] for c in counts])
     full /= np.linalg.norm(full, axis=1)[:, None]
-    for cosines, c in zip(full[200:] @ full[:200].T, counts[200:], strict=True):
+    for cosines, c in zip(full[400:] @ full[:400].T, counts[400:], strict=True):
         near = index.nearest(weights.vector(c), 15)
         assert np.allclose([cosine for cosine, _ in near], np.sort(cosines)[::-1][:15])
         assert np.allclose([cosine for cosine, _ in near], cosines[[row for _, row in near]])
 
 
-def test_block_max_index_is_exact():
+@pytest.mark.parametrize("whole_lists", [0, 1])
+def test_block_max_index_is_exact(monkeypatch, whole_lists):
+    monkeypatch.setattr(toxicity, "WHOLE_LISTS", whole_lists)
     rng = np.random.default_rng(2)
     rows = [{int(t): float(rng.random()) for t in rng.choice(30, rng.integers(1, 6), replace=False)} for _ in range(700)]
     vectors = [(np.array(list(row)), np.array(list(row.values()))) for row in rows]
