@@ -52,6 +52,17 @@ def test_equals_a_search_of_all_windows(spark, width, automaton_phrases):
     assert {row[0]: tuple(row[1:]) for row in found.collect()} == brute_force(documents, width)
 
 
+def test_each_text_is_searched_once_however_many_phrases_recur(spark, monkeypatch):
+    prepare(spark)
+    monkeypatch.setattr(repeated_passages, "GROUP_BYTES", 5000)
+    documents = made_up_documents()
+    table = spark.createDataFrame(documents, "doc_id long, text string")
+    few, many = (repeated_passages.drop_repeated_passages(table, automaton_phrases=size) for size in (10, 1_000_000))
+    plans = [found._jdf.queryExecution().executedPlan().toString().count("\n") for found in (few, many)]
+    assert plans[0] == plans[1]
+    assert {row[0]: tuple(row[1:]) for row in few.collect()} == brute_force(documents, 20)
+
+
 def test_words_cut_into_slices_have_the_same_hashes(monkeypatch):
     texts = [b"one two  three", b"", b" four\x0bfive six-and-twenty ", b"one", "\xa0 \xe9".encode()]
     whole = repeated_passages.hash_words(texts)
