@@ -2,8 +2,8 @@
 
 The lender panel and the filing-batch list are far smaller than the loan
 register (one row per lender-year or per file against one row per loan), so
-Spark broadcasts them while they stay below its size thresholds; anything larger
-falls back to a shuffled join, where adaptive execution still splits skewed keys.
+they are broadcast up to a number of rows, which spares the register a shuffle; anything
+larger falls back to a shuffled join, where adaptive execution still splits skewed keys.
 """
 
 from __future__ import annotations
@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 
 from lendscope.sources.schema import FILING_KEY, PANEL_COLUMNS
 
+#: Rows up to which the smaller side of a join is broadcast.
+BROADCAST_ROWS = 1_000_000
+
+
+def small_side(side: DataFrame) -> DataFrame:
+    """``side``, the right and much smaller one of a join, marked so that the other side's rows are never sorted.
+
+    Up to ``BROADCAST_ROWS`` rows are broadcast, unless the session has broadcasts switched off;
+    Spark's guess of a size in bytes would often shuffle the other side. More rows are shuffled and hashed.
+    """
+    allowed = not side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if allowed and side.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return F.broadcast(side)
+    return side.hint("shuffle_hash")
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition where equal values match and a null matches a null."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[k]) for k in keys])
@@ -31,7 +47,7 @@ def enrich_with_lenders(loans: DataFrame, panel: DataFrame,
     right = panel.select(*[F.col(k).alias(f"_p_{k}") for k in FILING_KEY], *panel_columns)
     cond = reduce(lambda a, b: a & b,
                   [loans[k].eqNullSafe(right[f"_p_{k}"]) for k in FILING_KEY])
-    joined = loans.join(right, cond, "left")
+    joined = loans.join(small_side(right), cond, "left")
     return joined.select(*[loans[c] for c in loans.columns], *[right[c] for c in panel_columns])
 
 
