@@ -116,15 +116,15 @@ def export_state_selection(spark: SparkSession, base_dir: str,
 
 
 def export_loans_json_by_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the conforming enriched loans as JSON per state, and return the manifest."""
+    """Export the conforming enriched loans as gzipped JSON Lines per state, and return the manifest."""
     enriched = enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir))
-    _, manifest = export.export_json_by_state(enriched, out_dir or run_folder(spark, "export"))
+    _, manifest = export.export_json_by_state(enriched, out_dir or run_folder(spark, "export"), compression="gzip")
     return manifest
 
 
 def export_loans_json_selected(spark: SparkSession, base_dir: str,
                                states: str = " va, md ,XX, Tx,va", out_dir: str | None = None) -> DataFrame:
-    """Export every enriched loan (no conforming filter) of the states in an argument string.
+    """Export every enriched loan (no conforming filter) of the states in an argument string, gzipped.
 
     The argument is split on commas, trimmed and upper-cased; codes that are
     not stored states are ignored. Returns the manifest of rows written per
@@ -133,5 +133,5 @@ def export_loans_json_selected(spark: SparkSession, base_dir: str,
     enriched = enriched_with_classes(tables.loans(spark, base_dir), tables.institutions(spark, base_dir),
                                      export.parse_state_argument(states))
     _, manifest = export.export_json_by_state(enriched, out_dir or run_folder(spark, "export"), states=states,
-                                              conforming_only=False)
+                                              conforming_only=False, compression="gzip")
     return manifest

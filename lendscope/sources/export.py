@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.shares import conforming
+from lendscope.sources.sinks import unsorted_writes
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -67,13 +68,13 @@ ROWS_PER_FILE = 1_000_000
 
 def export_json_by_state(loans: DataFrame, out_dir: str, states=None,
                          conforming_only: bool = True, run_id: str | None = None,
-                         rows_per_file: int = ROWS_PER_FILE) -> tuple[str, DataFrame]:
+                         rows_per_file: int = ROWS_PER_FILE, compression: str = "none") -> tuple[str, DataFrame]:
     """Write rows as JSON Lines under ``<out_dir>/<run_id>/state_key=<state>/``.
 
     Valid states are the distinct non-null states of all rows of ``loans``;
     ``states`` (None for all, or a string or list of codes) narrows them.
     Only ``conforming_only=True`` filters rows to the conforming market.
-    Rows with a null state are never written.
+    Rows with a null state are never written. Files are compressed as ``compression`` says.
 
     Spark gathers each state's rows and splits those of large states over
     several tasks, by their size in bytes. Returns the run folder and the manifest
@@ -85,9 +86,10 @@ def export_json_by_state(loans: DataFrame, out_dir: str, states=None,
         rows = rows.where(F.col("state").isin(parse_state_argument(states)))
     selected = F.col("conventional_conforming_flag") == "Y" if conforming_only else F.lit(True)
     written = conforming(rows) if conforming_only else rows
-    (written.select(*sorted(loans.columns), F.col("state").alias("state_key"))
-     .hint("rebalance", F.col("state_key"))
-     .write.mode("errorifexists").options(**JSON_OPTIONS).option("maxRecordsPerFile", rows_per_file)
-     .partitionBy("state_key").json(target))
+    with unsorted_writes(loans.sparkSession):
+        (written.select(*sorted(loans.columns), F.col("state").alias("state_key"))
+         .hint("rebalance", F.col("state_key"))
+         .write.mode("errorifexists").options(**JSON_OPTIONS, compression=compression)
+         .option("maxRecordsPerFile", rows_per_file).partitionBy("state_key").json(target))
     manifest = rows.groupBy("state").agg(F.count_if(selected).cast("long").alias("n_rows"))
     return target, manifest
