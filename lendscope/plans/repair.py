@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.numeric import parse_number
 from lendscope.functions.text import clean_code
+from lendscope.operators.joins import small_side
 from lendscope.operators.shares import non_null
-from lendscope.session import run_folder
+from lendscope.session import checkpoint_root, run_folder
 from lendscope.sources import tables
 from lendscope.sources.schema import LOAN_KEY
 from lendscope.sources.sinks import write_table
@@ -31,9 +32,10 @@ INCOME_GROUPS = {
 
 def _with_group_value(rows: DataFrame, groups: DataFrame, keys: list[str], value: str) -> DataFrame:
     """``rows`` with the column ``value`` that ``groups`` has for their keys, else null."""
-    found = groups.select(*[F.col(k).alias(f"_{k}") for k in keys], value)
+    checkpoint_root(rows.sparkSession)
+    found = groups.select(*[F.col(k).alias(f"_{k}") for k in keys], value).checkpoint()
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return rows.join(found, same, "left").drop(*[f"_{k}" for k in keys])
+    return rows.join(small_side(found), same, "left").drop(*[f"_{k}" for k in keys])
 
 
 def _told_state(cleaned: DataFrame, keys: list[str], name: str) -> DataFrame:
