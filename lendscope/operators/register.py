@@ -32,8 +32,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lendscope.operators.joins import small_side
 from lendscope.session import checkpoint_root
 from lendscope.sources.schema import FILING_KEY, LOAN_COLUMNS, LOAN_RECORDS
+from lendscope.sources.sinks import unsorted_writes
 from lendscope.sources.tables import read_if_written
 
 LEDGER_COLUMNS = ["batch_id", *FILING_KEY, "submission_no", "received_at"]
@@ -98,12 +100,14 @@ class RegisterStore:
         ``batches`` tells which submissions are current; without it the ledger does.
         """
         current = current_batches(self.ledger() if batches is None else batches).select("batch_id")
-        return self.stored_rows(self.live_increments()).join(current, "batch_id", "left_semi").select(*LOAN_COLUMNS)
+        rows = self.stored_rows(self.live_increments())
+        return rows.join(small_side(current), "batch_id", "left_semi").select(*LOAN_COLUMNS)
 
     def write_rows(self, rows: DataFrame, increment: str) -> None:
         """Store the rows of a new increment; they count once it is committed."""
-        (rows.select(*LOAN_COLUMNS).write.mode("errorifexists").partitionBy("as_of_year")
-         .parquet(f"{self.rows_path}/increment={increment}"))
+        with unsorted_writes(rows.sparkSession):
+            (rows.select(*LOAN_COLUMNS).write.mode("errorifexists").partitionBy("as_of_year")
+             .parquet(f"{self.rows_path}/increment={increment}"))
 
     def commit(self, batches: DataFrame, increment: str, replaces: list[str] | None = None) -> None:
         """Enter the processed ``batches`` into the ledger, which commits the increment.
@@ -142,7 +146,7 @@ class RegisterStore:
         if not chosen:
             return 0
         increment = new_increment_id()
-        self.write_rows(self.stored_rows(chosen).join(superseded, "batch_id", "left_anti"), increment)
+        self.write_rows(self.stored_rows(chosen).join(small_side(superseded), "batch_id", "left_anti"), increment)
         self.commit(entries.where(F.col("increment").isin(chosen) & F.col("stale").isNull())
                     .select(*LEDGER_COLUMNS).dropDuplicates(["batch_id"]), increment, chosen)
         return len(chosen)
@@ -168,7 +172,7 @@ def load_increment(store: RegisterStore, loans: DataFrame, batches: DataFrame,
     known = store.ledger().select(*FILING_KEY, "submission_no", F.lit(None).cast("bigint").alias("batch_id"))
     current = current_batches(known.unionByName(chosen.select(*known.columns))).select("batch_id")
     increment = new_increment_id()
-    store.write_rows(loans.where(F.col("batch_id").between(first, last)).join(current, "batch_id", "left_semi"),
-                     increment)
+    arrived = loans.where(F.col("batch_id").between(first, last))
+    store.write_rows(arrived.join(small_side(current), "batch_id", "left_semi"), increment)
     store.commit(chosen, increment)
     return n

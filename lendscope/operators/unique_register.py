@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lendscope.session import checkpoint_root
 from lendscope.sources.schema import LOAN_COLUMNS, LOAN_KEY, LOAN_RECORDS
+from lendscope.sources.sinks import unsorted_writes
 from lendscope.sources.tables import read_if_written
 
 # Partition column that separates the register, the quarantine and rows still to be compared.
@@ -43,12 +44,14 @@ def write_unique_register(current: DataFrame, folder: str) -> DataFrame:
     """
     spark = current.sparkSession
     checkpoint_root(spark)
-    (_tagged(current, _repeated_keys(current), REPEATED, OK)
-     .write.mode("errorifexists").partitionBy(STATUS, "as_of_year").parquet(folder))
+    with unsorted_writes(spark):
+        (_tagged(current, _repeated_keys(current), REPEATED, OK)
+         .write.mode("errorifexists").partitionBy(STATUS, "as_of_year").parquet(folder))
     different = (read_if_written(spark, f"{folder}/{STATUS}={REPEATED}", LOAN_RECORDS)
                  .select(*LOAN_COLUMNS).distinct().checkpoint())
-    (_tagged(different, _repeated_keys(different), QUARANTINE, OK)
-     .write.mode("append").partitionBy(STATUS, "as_of_year").parquet(folder))
+    with unsorted_writes(spark):
+        (_tagged(different, _repeated_keys(different), QUARANTINE, OK)
+         .write.mode("append").partitionBy(STATUS, "as_of_year").parquet(folder))
     return read_unique_register(spark, folder)
 
 

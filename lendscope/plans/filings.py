@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lendscope.functions.numeric import percent, round_half_even
 from lendscope.functions.time import days_late, is_late, utc_date
 from lendscope.operators.gaps import number_gaps
+from lendscope.operators.joins import small_side
 from lendscope.operators.register import RegisterStore, current_batches, load_increment
 from lendscope.operators.shares import amount_total, conforming, non_null
 from lendscope.operators.unique_register import write_unique_register
@@ -38,7 +39,8 @@ def with_actual_rows(batches: DataFrame, loans: DataFrame) -> DataFrame:
 
 def apply_resubmissions_df(loans: DataFrame, batches: DataFrame) -> DataFrame:
     """Loan rows that belong to a current submission, unchanged; older and unknown batches left out."""
-    return loans.join(current_batches(batches).select("batch_id"), "batch_id", "left_semi").select(*loans.columns)
+    return loans.join(small_side(current_batches(batches).select("batch_id")), "batch_id",
+                      "left_semi").select(*loans.columns)
 
 
 def validate_filing_batches_df(batches: DataFrame, loans: DataFrame) -> DataFrame:
