@@ -74,9 +74,11 @@ def _csv_file_groups(spark: SparkSession, path: str) -> list[tuple[list[str], bo
         "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
         F.monotonically_increasing_id().alias("at"))
     quotes = F.length("value") - F.length(F.replace(F.col("value"), F.lit('"'), F.lit("")))
+    # Collecting the remainders lets Spark hash by file; with bool_or it would sort all lines first.
     files = (lines.groupBy("file")
              .agg(F.min_by("value", F.when(F.col("start") == 0, F.col("at"))).alias("header"),
-                  F.bool_or(quotes % 2 == 1).alias("spans")))
+                  F.collect_set(quotes % 2).alias("remainders"))
+             .select("file", "header", F.array_contains("remainders", 1).alias("spans")))
     groups: dict[tuple[str, bool], list[str]] = {}
     for row in files.orderBy("file").collect():
         groups.setdefault((row.header, row.spans), []).append(_reader_path(row.file))

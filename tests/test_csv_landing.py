@@ -7,7 +7,7 @@ import tempfile
 import pytest
 
 from lendscope.plans import prepare
-from lendscope.sources import ingest
+from lendscope.sources import ingest, tables
 
 # Made-up registers and panels, with the slips that such files hold.
 LOANS_2012 = '''\
@@ -81,6 +81,21 @@ def test_the_panel_lands_by_the_same_rules(spark, landed):
     assert [row.unreadable_cells for row in aside] == [["agency_code=x"]]
 
 
+def test_lines_are_not_sorted_to_find_the_headers(spark, tmp_path, monkeypatch):
+    (tmp_path / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "b.csv").write_text('x,y\n1,"2\n3"\n')
+    plans, order_by = [], type(spark.range(0)).orderBy
+
+    def noted(files, *columns):
+        plans.append(files._jdf.queryExecution().executedPlan().toString())
+        return order_by(files, *columns)
+
+    monkeypatch.setattr(type(spark.range(0)), "orderBy", noted)
+    groups = tables._csv_file_groups(spark, str(tmp_path))
+    assert sorted(spans for _, spans in groups) == [False, True]
+    assert len(plans) == 1 and "Sort" not in plans[0]
+
+
 def test_an_empty_folder_lands_as_an_empty_table(spark):
     folder = tempfile.mkdtemp(dir="/tmp")
     for name in ("loan_records", "institutions"):
