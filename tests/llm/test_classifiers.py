@@ -157,3 +157,19 @@ def test_block_max_index_is_exact(monkeypatch, whole_lists):
         found = index.nearest(vector, 15)
         assert [i for _, i in found] == [i for _, i in expected] or np.allclose(
             [p for p, _ in found], [p for p, _ in expected])
+
+
+@pytest.mark.parametrize("whole_lists", [0, 1])
+def test_queries_searched_together_each_find_their_nearest_rows(monkeypatch, whole_lists):
+    monkeypatch.setattr(toxicity, "WHOLE_LISTS", whole_lists)
+    rng = np.random.default_rng(9)
+    full = np.where(rng.random((500, 600)) < 0.03, rng.random((500, 600)), 0.0)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in full]
+    nothing = (np.zeros(0, np.int64), np.zeros(0))
+    index = toxicity.BlockMaxIndex(vectors[:300], 600)
+    found = index.nearest_of_each([*vectors[300:], nothing], 15)
+    assert len(found) == 201 > 2 * toxicity.TOGETHER and found[-1] == []
+    for near, products in zip(found, full[300:] @ full[:300].T, strict=False):
+        assert [row for _, row in near] == np.argsort(-products)[:15].tolist()
+        assert np.allclose([product for product, _ in near], np.sort(products)[::-1][:15])
+    assert toxicity.BlockMaxIndex([], 600).nearest_of_each(vectors[:2], 15) == [[], []]
