@@ -47,6 +47,19 @@ def test_runs_of_spaces_stay_whole_in_any_vocabulary():
             assert bpe.encode(text + tail) == expected.encode_ordinary(text + tail), repr(text + tail)
 
 
+def test_new_words_are_encoded_together():
+    bpe = sentencepiece_bpe.load(RANKS)
+    words = [" ab", " it's", " \xe9t\xe9!?", "ab", " a\nb", " ", " a b", "", " x\u3000", " 12th", " \U0001f600\x00", "\n\n"]
+    single = [word for word in words if sentencepiece_bpe.is_single_word(word)]
+    assert single == [" ab", " it's", " \xe9t\xe9!?", " 12th"]
+    expected = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, special_tokens={},
+                                 mergeable_ranks=sentencepiece_bpe.read_ranks(RANKS))
+    found = [np.frombuffer(packed, "<u4").tolist() for packed in bpe._encode_words(words)]
+    assert found == [expected.encode_ordinary(word) for word in words]
+    assert sentencepiece_bpe.all_as_letters(words[:3]) == [sentencepiece_bpe.as_letters(word.encode()) for word in words[:3]]
+    assert bpe.decimals([0, 17, 50_000]) == "0,17,50000"
+
+
 def test_digests_of_tokens(spark):
     prepare(spark)
     texts = [None, "", "It's  two\nlines ", "no end " * 30_000]
