@@ -85,6 +85,16 @@ def test_file_ids_equal_tokenizers():
         assert np.frombuffer(packed, "<u4").tolist() == expected, repr(text)
 
 
+def test_packing_encodes_each_text_in_one_go(monkeypatch):
+    tokenizer = packing.FileTokenizer(JSON)
+    encode, encoded = tokenizer._encoding.encode_ordinary, []
+    monkeypatch.setattr(tokenizer._encoding, "encode_ordinary", lambda text: encoded.append(text) or encode(text))
+    texts = ["many words that are seldom seen again", "", "two\nlines here"]
+    packed = tokenizer.encode_packed(texts)
+    assert encoded == texts
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [encode(text) for text in texts]
+
+
 def test_arrays_round_trip_in_spark(spark):
     prepare(spark)
     rows = spark.createDataFrame([("ab cd",), (None,), ("",)], "text string")
