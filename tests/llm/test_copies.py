@@ -49,6 +49,22 @@ def test_drop_copies_keeps_columns_and_one_row(spark):
     assert sorted(row.doc_id for row in left.collect()) == [4, 5, 6, 8, 9, 10]
 
 
+def test_drop_copies_computes_each_digest_once(spark):
+    prepare(spark)
+    left = exact_dedup.drop_copies(spark.createDataFrame(ROWS, SCHEMA))
+    # One pass for the texts that occur once, one for those of repeated rows.
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 2
+
+
+def test_directory_is_made_without_python_workers(spark):
+    digests = spark.createDataFrame([("00" * 32, 3), ("ff" * 32, 4)], "digest string, bytes long")
+    cells, depth = exact_dedup.directory(digests, capacity=5)
+    assert "PythonRDD" not in cells._jdf.queryExecution().toRdd().toDebugString()
+    half = 1 << depth - 1
+    assert {(row.cell, row.bucket) for row in cells.collect()} == {
+        (cell, cell // half * half) for cell in range(1 << depth)}
+
+
 def brute_fingerprint(text, shingle):
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered(text))
     parts = [" ".join(words[i:i + shingle]) for i in range(max(1, len(words) - shingle + 1))] if words else []
